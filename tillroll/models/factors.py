@@ -1,0 +1,44 @@
+"""Matrix factorization of implicit feedback. The factors stay distributed throughout."""
+
+from __future__ import annotations
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.session import shuffle_partitions
+from tillroll.sources.literals import literal_rows
+from tillroll.sources.scratch import checkpoint
+
+_RATINGS_PER_BLOCK = 50_000
+# ALS cuts the matrix into the square of this number of pieces.
+_MAX_BLOCKS = 2000
+
+
+def factorize(
+    ratings: DataFrame, rank: int, iterations: int, penalty: float, confidence: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Factors, as `id` and `features`, for the integer columns `user` and `item` of the ratings."""
+    spark = ratings.sparkSession
+    ratings = checkpoint(ratings.select("user", "item", "rating"))
+    size = ratings.count()
+    if not size:
+        nothing = literal_rows(spark, [], "id int, features array<float>")
+        return nothing, nothing
+    blocks = min(1 + size // _RATINGS_PER_BLOCK, shuffle_partitions(spark), _MAX_BLOCKS)
+    model = ALS(
+        rank=rank,
+        maxIter=iterations,
+        regParam=penalty,
+        implicitPrefs=True,
+        alpha=confidence,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=seed,
+    ).fit(ratings)
+    return checkpoint(model.userFactors), checkpoint(model.itemFactors)
+
+
+def dot(left: str, right: str, rank: int) -> Column:
+    """The inner product of two arrays of known length, written out so that it is compiled."""
+    return F.expr(" + ".join(f"double({left}[{axis}]) * {right}[{axis}]" for axis in range(rank)))

@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from urllib.parse import urlparse
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.session import is_local
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Where that is unset, a local session gets a temporary folder. A cluster gets an error, because
+    its machines would not see each other's files.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if current and (not configured or urlparse(configured).path.strip("./") in current):
+        return current
+    if not configured and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, for a result that is read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a written table, whose true size Spark knows.
+
+    That is what a join needs to decide on a broadcast, and it keeps size estimates from
+    compounding over the passes of a loop.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
