@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
+from tests.odd_shop import write_odd_shop
+from tests.support import settings, write_shop
 from tillroll.session import HOT_KEY_ROWS, PAIR_TILE_SIZE, build_session
 
 
@@ -27,6 +28,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    return write_odd_shop(tmp_path_factory.mktemp("odd-shop"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty-shop"))
+
+
 @pytest.fixture
 def everything_hot(spark):
     """Treat tiny keys as hot and tiny baskets as oversized, so small rows take the large paths."""

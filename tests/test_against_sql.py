@@ -2,11 +2,31 @@
 
 import pytest
 
-from tests.support import assert_rows, duck, rows
+from tests.support import assert_rows, duck, rows, settings
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.equivalents import equivalent_names, equivalent_sql
 
-pytestmark = pytest.mark.parametrize("name", equivalent_names())
+# The queries that have a plan of their own for hot keys or oversized baskets.
+SPLITTING = [
+    "also_bought",
+    "also_bought_backtest",
+    "approx_frequent_pairs",
+    "basket_pairs",
+    "bought_together_report",
+    "cross_sell_rules",
+    "customer_pair_recommendations",
+    "event_transitions",
+    "frequent_itemsets",
+    "last_event_before_purchase",
+    "linked_accounts",
+    "product_groups",
+    "product_pagerank",
+    "product_pair_counts",
+    "session_funnel",
+    "similar_products",
+    "stream_pair_counts",
+    "topic_store_reconciliation",
+]
 
 
 def assert_matches_sql(spark, name, data_dir):
@@ -16,5 +36,25 @@ def assert_matches_sql(spark, name, data_dir):
     assert_rows(result, rows(expected))
 
 
+@pytest.mark.parametrize("name", equivalent_names())
 def test_on_the_sample_shop(spark, data_root, name):
     assert_matches_sql(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", equivalent_names())
+def test_on_odd_rows_in_another_time_zone(spark, odd_shop, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        assert_matches_sql(spark, name, odd_shop)
+
+
+@pytest.mark.parametrize("name", SPLITTING)
+def test_when_every_key_is_hot(spark, odd_shop, everything_hot, name):
+    assert_matches_sql(spark, name, odd_shop)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(spark, empty_shop, name):
+    if name in equivalent_names():
+        assert_matches_sql(spark, name, empty_shop)
+    else:
+        assert all_queries()[name](spark, empty_shop).collect() == []

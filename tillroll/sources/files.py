@@ -27,6 +27,12 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last components of the paths that match a glob, from the highest down."""
     system, location = _locate(spark, pattern)

@@ -32,6 +32,10 @@ class AppendTable:
         """Whether the batch with this tag has been appended."""
         return files.exists(spark, f"{self.path}/batch={tag}")
 
+    def batches(self, spark: SparkSession) -> int:
+        """The number of batches appended so far."""
+        return files.count_matches(spark, f"{self.path}/batch=*")
+
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add a batch, unless it has been added before."""
         if not self.holds(rows.sparkSession, tag):

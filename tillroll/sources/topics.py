@@ -63,7 +63,7 @@ class FolderTopic:
         AppendTable(self.path, schemas.MESSAGE).append(stamped, tag)
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not any(files.names_descending(spark, f"{self.path}/[!_.]*")):
+        if not files.count_matches(spark, f"{self.path}/[!_.]*"):
             return 0
         return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
 
