@@ -17,7 +17,7 @@ ODD_IDS = ["", " a", "A", "a", "é", "é", "x" * 400, 'say "hi"\\', "～", "\U0
 USERS = [*ODD_IDS, *(f"u{n}" for n in range(25))]
 SESSIONS = [*ODD_IDS[:4], *(f"s{n}" for n in range(150))]
 PRODUCTS = [*ODD_IDS, *(f"p{n}" for n in range(40))]
-NAMES = ["PageVisited"] * 4 + ["AddedBasket"] * 4 + ["CheckedProductReviews", "addedbasket", "", None]
+NAMES = ["PageVisited", "AddedBasket"] * 4 + ["CheckedProductReviews", "addedbasket", "", None]
 PAYMENTS = ["CreditCard", "CreditCard", "Paypal", "paypal ", "", None]
 TOTALS = [0.1, 0.2, 0.3, 25.0, 2519.3500000000004, 5000.0, 9999.99, 10000.0, 10000.01, 25000.5]
 MOMENTS = [
@@ -124,7 +124,7 @@ class OddShop:
         if not isinstance(value, dict):
             return value
         keys = self.random.sample(list(value), len(value) - self.sometimes(0.02))
-        return {key.lower() if self.sometimes(0.005) else key: self.damaged(value[key]) for key in keys}
+        return {k.lower() if self.sometimes(0.005) else k: self.damaged(value[k]) for k in keys}
 
     def payload(self, doc):
         layout = {"ensure_ascii": self.sometimes(0.5), "indent": self.pick([None, None, 1])}
@@ -141,7 +141,7 @@ class OddShop:
         orders = [self.order() for _ in range(300)]
         late = at("2025-06-29 23:30")
         not_finite = [
-            ("o1", "u1", "s7", late, NAN, "Paypal", [("p1", 1, NAN, 0.0), ("only", None, 1.0, 0.0)]),
+            ("o1", "u1", "s7", late, NAN, None, [("p1", 1, NAN, 0.0), ("only", None, 1.0, 0.0)]),
             ("o1", "u2", "s8", late, INF, "Paypal", [("p2", 2**31 - 1, INF, 0.0)] * 2),
         ]
         events = self.with_copies([self.event() for _ in range(700)])

@@ -81,10 +81,8 @@ def event_doc(product="p", **changes):
 
 def numbered(payloads, first=1, time=NOON):
     """Message or request rows. Text and None are taken as they are, anything else as JSON."""
-    return [
-        (number, time, payload if payload is None or isinstance(payload, str) else json.dumps(payload))
-        for number, payload in enumerate(payloads, first)
-    ]
+    texts = (item if isinstance(item, str | None) else json.dumps(item) for item in payloads)
+    return [(number, time, text) for number, text in enumerate(texts, first)]
 
 
 def arrow_table(table_rows, schema):
@@ -132,6 +130,7 @@ def write_shop(data_dir, **tables):
 def duck(data_dir):
     """DuckDB with the tables of a data folder."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for table in TABLE_SCHEMAS:
         connection.from_arrow(pq.read_table(shop.table_path(str(data_dir), table))).create(table)
     return connection
@@ -174,6 +173,8 @@ def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(left, tuple | list) and isinstance(right, tuple | list):
+        return len(left) == len(right) and all(map(_same, left, right))
     return left == right
 
 
@@ -181,5 +182,5 @@ def assert_rows(result, expected):
     """The same rows as often, in any order; doubles may differ by the order they were added in."""
     found, wanted = rows(result), sorted(map(tuple, expected), key=_sort_key)
     for have, want in zip(found, wanted):
-        assert len(have) == len(want) and all(map(_same, have, want)), f"{have} != {want}"
+        assert _same(have, want), f"{have} != {want}"
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])

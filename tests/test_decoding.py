@@ -102,7 +102,8 @@ def test_one_bad_order_rejects_the_whole_request(spark):
     good, no_array = order_doc(), (False, None, None, None, 0)
     cases = [
         ([], (True, 0, 0, None, 0)),
-        ([counted(2.0), counted("3"), order_doc(TotalPrice=-5, Products=[])], (True, 3, 0, None, 3)),
+        ([counted(2.0), counted("3")], (True, 2, 0, None, 2)),
+        ([order_doc(TotalPrice=-5, Products=[])], (True, 1, 0, None, 1)),
         ([good, counted(1.5), counted(True), counted("1.5")], (False, 4, 3, 1, 0)),
         ([None, good], (False, 2, 1, 0, 0)),
         ([good, 5, [good], json.dumps(good), counted("2")], (False, 5, 3, 1, 0)),

@@ -124,7 +124,8 @@ def test_order_ingest_fills_each_table_once_despite_crashes(spark, tmp_path, mon
     retried(lambda: ingest(spark, job, tmp_path, tmp_path / "checkpoint"))
 
     assert rows(job.batch_counts.read(spark).drop("batch_tag")) == [(7, 3, 2, 2)]
-    assert [table.read(spark).count() for table in (job.valid, job.invalid, job.rejected)] == [3, 2, 4]
+    sizes = [table.read(spark).count() for table in (job.valid, job.invalid, job.rejected)]
+    assert sizes == [3, 2, 4]
     text = "🚨 Büyük Alışveriş Uyarısı!\nKullanıcı: u\nSipariş ID: o\nTutar: 10618.65 TL"
     assert rows(job.alerts.read(spark).select("msg_offset", "message")) == [(1, text), (2, text)]
     assert pq.read_table(job.valid.path)["products"].to_pylist()[0][0]["product_id"] == "p"

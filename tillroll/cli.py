@@ -18,7 +18,7 @@ from tillroll.operators.events import RUN_INTERVAL
 from tillroll.operators.quality import HIGH_VALUE_THRESHOLD
 from tillroll.queries.catalog import all_queries
 from tillroll.session import build_session
-from tillroll.sources import files, stores
+from tillroll.sources import files, logs, stores
 from tillroll.sources.jdbc import Database
 from tillroll.sources.topics import Topic, open_topic, with_topic_names
 from tillroll.streaming import activity, customers, orders, sales
@@ -115,7 +115,7 @@ def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stores.stream_requests(spark, args.requests, args.batch_size)
+    return logs.stream_requests(spark, args.requests, args.batch_size)
 
 
 def _database(args: Namespace) -> Database:
@@ -165,8 +165,8 @@ def count_events(spark: SparkSession, args: Namespace) -> None:
 def order_flow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Carry new purchase requests through topic and store into the product sales table."""
     history = stores.scan_purchases(spark, args.history) if args.history else None
-    topic = _topic(args, args.order_topic)
-    return flows.run_order_flow(_requests(spark, args), topic, args.output, args.checkpoint, history)
+    requests, topic = _requests(spark, args), _topic(args, args.order_topic)
+    return flows.run_order_flow(requests, topic, args.output, args.checkpoint, history)
 
 
 @_command("--requests", "--event-topic", *_RESUMABLE, *_RESULT)

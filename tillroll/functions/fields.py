@@ -45,7 +45,8 @@ def is_complete(value: Column, shape: DataType) -> Column:
     if isinstance(shape, StructType):
         return reduce(and_, (is_complete(value[field.name], field.dataType) for field in shape))
     if isinstance(shape, ArrayType):
-        return value.isNotNull() & F.forall(value, lambda item: is_complete(item, shape.elementType))
+        all_complete = F.forall(value, lambda element: is_complete(element, shape.elementType))
+        return value.isNotNull() & all_complete
     return value.isNotNull()
 
 

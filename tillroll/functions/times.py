@@ -16,7 +16,9 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 def parse_time(text: Column) -> Column:
     """Read ISO-8601 text as an instant: UTC unless it has an offset, null if it is unreadable."""
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
+    # Looking up a zone for every value triples the cost, and a session in UTC has no need to.
+    suffix = F.expr("if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')")
+    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, suffix)).when(
         text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), text
     )
     return zoned.try_cast("timestamp")

@@ -1,50 +1,70 @@
-"""Product vectors, learned from the sessions and baskets that products appear in together."""
+"""Product vectors, learned from the sessions and baskets that products appear in together.
+
+This is iterated random projection, as in FastRP (Chen et al., 2019). Every product starts from a
+random vector and repeatedly takes the weighted mean of its neighbours', so products with the same
+surroundings converge. No vocabulary or matrix is ever held in one place.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.factors import dot, factorize
 from tillroll.operators.lines import products_by
-from tillroll.plans.ids import numbered
+from tillroll.plans.ids import Codes
+from tillroll.plans.pairs import Sets, affinities, both_ways
 from tillroll.plans.skew import HotKeys
 from tillroll.sources.scratch import checkpoint
 
+# Larger contexts, such as a crawler's session, join their products through a hub and not in pairs.
+_PAIRED_UP_TO = 16
+# The weight of a product's own vector beside all of its neighbours'.
+_INERTIA = 0.5
+
 
 def product_embeddings(
     events: DataFrame,
     purchases: DataFrame,
     dimensions: int = 32,
-    iterations: int = 5,
-    penalty: float = 0.1,
-    confidence: float = 100.0,
+    iterations: int = 3,
     seed: int = 42,
 ) -> DataFrame:
     """A unit-length `embedding` per product, and the number of `contexts` it was learned from.
 
-    The inner product of two embeddings says how related the products are. The matrix of contexts
-    and products is factorized as it is, so the products of a context are never paired, and a
-    crawler's session counts for little because a context's weight is shared among its products.
+    The inner product of two embeddings says how related the products are.
     """
     browsed = events.select("session_id", "attributes.product_id").dropna()
-    # Contexts need integer ids but no names. Two that share a hash only add a little noise.
     appearances = checkpoint(
-        browsed.selectExpr("hash('session', session_id) AS user", "product_id")
-        .union(products_by(purchases, F.expr("hash('basket', order_id) AS user")))
+        browsed.selectExpr("xxhash64('session', session_id) AS set_id", "product_id")
+        .union(products_by(purchases, F.expr("xxhash64('basket', order_id) AS set_id")))
         .distinct()
     )
-    counts = appearances.groupBy("product_id").agg(F.expr("count(*) AS contexts"))
-    products = checkpoint(numbered(counts, ["product_id"], "item"))
-    weights = appearances.groupBy("user").agg(F.expr("1 / count(*) AS rating"))
-    ratings = HotKeys.find(appearances, ["product_id"]).join(
-        HotKeys.find(appearances, ["user"]).join(appearances, weights), products
+    products = checkpoint(appearances.groupBy("product_id").agg(F.expr("count(*) AS contexts")))
+    code = Codes.fit(products, "product_id").of("product_id")
+    contexts = Sets.gather(appearances.withColumn("member", code), _PAIRED_UP_TO)
+    arcs = checkpoint(both_ways(affinities(contexts)))
+    hubs = HotKeys.find(arcs, ["a"])
+
+    nodes = checkpoint(
+        arcs.select("a", "weight")
+        .union(products.select(code, F.lit(1.0)))
+        .groupBy("a")
+        .agg(F.expr("sum(weight) AS degree"))
     )
-    _, factors = factorize(ratings, dimensions, iterations, penalty, confidence, seed)
-    return (
-        products.join(factors.toDF("item", "factor"), "item")
-        .withColumn("length", F.sqrt(dot("factor", "factor", dimensions)))
-        .selectExpr(
-            "product_id",
-            "contexts",
-            "transform(factor, value -> coalesce(try_divide(value, length), 0)) AS embedding",
+    loops = nodes.selectExpr("a", "a AS b", f"{_INERTIA} * degree AS weight")
+    axes = [f"x{axis}" for axis in range(dimensions)]
+    vectors = nodes.selectExpr("*", *(f"signum(xxhash64(a, {seed}, '{x}')) AS {x}" for x in axes))
+    length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
+    for _ in range(iterations):
+        # Popular products are damped, or everything would drift towards them.
+        sent = vectors.selectExpr("a", *axes, f"try_divide(1, {length} * sqrt(degree)) AS scale")
+        vectors = (
+            hubs.join(arcs.union(loops), sent)
+            .groupBy(F.col("b").alias("a"))
+            .agg(
+                F.expr("sum(weight) AS degree"),
+                *(F.expr(f"sum(weight * scale * {x}) AS {x}") for x in axes),
+            )
         )
+    unit = vectors.selectExpr("*", f"{length} AS length").selectExpr(
+        "a", f"transform(array({', '.join(axes)}), x -> nvl(try_divide(x, length), 0)) AS embedding"
     )
+    return products.withColumn("a", code).join(unit, "a").drop("a")

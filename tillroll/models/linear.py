@@ -19,25 +19,35 @@ from tillroll.sources.scratch import checkpoint
 def predicted_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The chance that the label is true; a smoothed base rate if only one outcome was seen."""
     examples = _examples(training, features, label)
-    size, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    size, positives = examples.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    model = LogisticRegression(regParam=_penalty(size), tol=1e-5).fit(examples)
-    return 1 / (1 + F.exp(-_margin(model, features)))
+    learner = LogisticRegression(weightCol="weight", regParam=_penalty(size), tol=1e-5)
+    return 1 / (1 + F.exp(-_margin(learner.fit(examples), features)))
 
 
 def predicted_value(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The expected label; null if there was no variation to learn from."""
     examples = _examples(training, features, label)
-    size, varies = examples.selectExpr("count(*)", "min(label) < max(label)").first()
+    size, varies = examples.selectExpr("sum(weight)", "min(label) < max(label)").first()
     if not varies:
         return F.lit(None).cast("double")
-    return _margin(LinearRegression(regParam=_penalty(size)).fit(examples), features)
+    learner = LinearRegression(weightCol="weight", regParam=_penalty(size))
+    return _margin(learner.fit(examples), features)
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({f})' for f in features)})"))
-    return checkpoint(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
+    """All rows, with those that agree to a tenth in every feature merged into one of more weight.
+
+    Features are flags, shares and logarithms, so few distinct rows are left for the solver to
+    iterate over, however many there were.
+    """
+    names = [f"x{position}" for position in range(len(features))]
+    rounded = [f"rint(10 * double({text})) / 10 AS {name}" for text, name in zip(features, names)]
+    examples = rows.selectExpr(*rounded, f"double({label}) AS label")
+    merged = examples.groupBy(*examples.columns).agg(F.expr("count(*) AS weight"))
+    vector = array_to_vector(F.array(*names)).alias("features")
+    return checkpoint(merged.select(vector, "label", "weight"))
 
 
 def _penalty(examples: int) -> float:

@@ -65,7 +65,7 @@ def repeat_buyer_prediction(
     training = _customers_at(purchases, cutoff, -horizon, horizon)
     probability = predicted_probability(training, _CUSTOMER_FEATURES, "came_back")
     return _customers_at(purchases, cutoff, timedelta(), horizon).select(
-        "user_id", F.col("orders").alias("past_orders"), "came_back", probability.alias("probability")
+        "user_id", F.expr("orders AS past_orders"), "came_back", probability.alias("probability")
     )
 
 
@@ -107,10 +107,11 @@ def product_demand_forecast(purchases: DataFrame, target_week: date, weeks: int
         raise ValueError("a forecast needs at least two weeks of history")
     training = sales.selectExpr(f"inline(array({', '.join(rehearsals)}))").where("log_mean > 0")
     expected = F.coalesce(predicted_value(training, _DEMAND_FEATURES, "log1p(units)"), "mean_log")
+    forecast = F.greatest(F.expm1(expected), F.lit(0.0))
     return (
         sales.selectExpr("product_id", f"week_{weeks - 1}", f"inline(array({_outlook(weeks)}))")
         .where("log_mean > 0")
-        .select("product_id", f"week_{weeks - 1}", "units", F.greatest(F.expm1(expected), F.lit(0.0)))
+        .select("product_id", f"week_{weeks - 1}", "units", forecast)
         .toDF("product_id", "last_week_units", "actual_units", "forecast_units")
     )
 

@@ -1,71 +1,95 @@
 """Personal recommendations, in two stages.
 
-Scoring every product for every customer would be quadratic. So each customer gets candidates, the
-products bought along with theirs and the most popular that they lack, and learned tastes rank them.
+Scoring every product for every customer would be quadratic. So each customer gets candidates: the
+products most often bought along with theirs, and the most popular that they lack. Tastes learned
+by implicit-feedback matrix factorization then rank those.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import instant
-from tillroll.models.factors import dot, factorize
-from tillroll.operators.baskets import partner_candidates
 from tillroll.operators.lines import products_by
 from tillroll.plans.ids import numbered
+from tillroll.plans.pairs import Sets, top_partners
 from tillroll.plans.ranking import top_per_group
-from tillroll.plans.skew import HotKeys
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.skew import HotKeys, skew_join
+from tillroll.session import shuffle_partitions
+from tillroll.sources.literals import literal_rows
+from tillroll.sources.scratch import checkpoint, materialize, materialize_counting
 
+_PARTNERS = 4
 _RANKS_PER_ROW = 1000
+_RATINGS_PER_BLOCK = 50_000
+# ALS cuts the matrix into the square of this number of pieces.
+_MAX_BLOCKS = 2000
+_RESULT = "user_id string, rank int, product_id string, score double"
 
 
 def learned_recommendations(
-    purchases: DataFrame,
-    cutoff: datetime,
-    n: int = 10,
-    rank: int = 16,
-    iterations: int = 6,
-    penalty: float = 1.0,
-    confidence: float = 10.0,
-    seed: int = 42,
+    purchases: DataFrame, cutoff: datetime, n: int = 10, factors: int = 16, seed: int = 42
 ) -> DataFrame:
     """For each customer with orders before the cut-off, `n` products that are new to them."""
     history = purchases.where(F.col("order_time") < instant(cutoff))
     owned = checkpoint(products_by(history, "user_id").groupBy("user_id", "product_id").count())
-    hot_users, hot_products = HotKeys.find(owned, ["user_id"]), HotKeys.find(owned, ["product_id"])
-
+    # Products are numbered by popularity, so the first k numbers are the k most popular.
     popularity = owned.groupBy("product_id").agg(F.expr("count(*) AS buyers"))
-    products = checkpoint(numbered(popularity, [F.desc("buyers"), "product_id"], "item"))
+    products = materialize(numbered(popularity, [F.desc("buyers"), "product_id"], "item"))
     breadth = owned.groupBy("user_id").agg(F.expr("count(*) AS owns"))
-    users = checkpoint(numbered(breadth, ["user_id"], "user"))
+    users = materialize(numbered(breadth, ["user_id"], "user"))
 
-    ratings = hot_products.join(hot_users.join(owned, users), products)
-    tastes, traits = factorize(
-        ratings.withColumn("rating", F.log1p("count")), rank, iterations, penalty, confidence, seed
-    )
-    tastes = users.join(tastes.toDF("user", "taste"), "user").select("user_id", "taste")
-    traits = products.join(traits.toDF("item", "trait"), "item").select("product_id", "trait")
-
-    candidates = checkpoint(
-        _most_popular(users, products, n)
-        .union(partner_candidates(history, n).select("user_id", "product_id"))
-        .distinct()
-        .join(owned, ["user_id", "product_id"], "left_anti")
+    coded = skew_join(skew_join(owned, users, ["user_id"]), products, ["product_id"], probe=owned)
+    ratings, size, _ = materialize_counting(
+        coded.selectExpr("user", "item", "log1p(count) AS rating")
     )
-    described = HotKeys.find(candidates, ["product_id"]).join(candidates, traits)
-    scored = hot_users.join(described, tastes).select(
-        "user_id", "product_id", dot("taste", "trait", rank).alias("score")
+    if not size:
+        return literal_rows(purchases.sparkSession, [], _RESULT)
+    model = _factorize(ratings, size, factors, seed)
+    tastes = users.join(model.userFactors.toDF("user", "taste"), "user")
+    traits = products.join(model.itemFactors.toDF("item", "trait"), "item")
+
+    popular = _most_popular(users, n)
+    hot_items = HotKeys.find(popular.union(ratings.select("user", "item")), ["item"])
+    related = hot_items.join(ratings, _partners(history, products)).select("user", "partner")
+    candidates = (
+        popular.union(related)
+        .withColumn("owned", F.lit(False))
+        .union(ratings.selectExpr("user", "item", "true"))
+        .groupBy("user", "item")
+        .agg(F.expr("any(owned) AS owned"))
+        .where("NOT owned")
     )
+    described = HotKeys.find(ratings, ["user"]).join(hot_items.join(candidates, traits), tastes)
+    match = " + ".join(f"double(taste[{axis}]) * trait[{axis}]" for axis in range(factors))
+    scored = described.selectExpr("user_id", "product_id", f"{match} AS score")
     return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], n)
 
 
-def _most_popular(users: DataFrame, products: DataFrame, n: int) -> DataFrame:
-    """For each user, enough of the top products to leave `n` even if they own all the rest."""
-    ranks = users.selectExpr(
-        "user_id", f"owns + {n} AS depth", f"explode(sequence(1, owns + {n}, {_RANKS_PER_ROW})) AS low"
-    ).selectExpr("user_id", f"explode(sequence(low, least(low + {_RANKS_PER_ROW - 1}, depth))) AS item")
-    return HotKeys.find(ranks, ["item"]).join(ranks, products).select("user_id", "product_id")
+def _factorize(ratings: DataFrame, size: int, factors: int, seed: int) -> ALSModel:
+    tasks = shuffle_partitions(ratings.sparkSession)
+    blocks = min(1 + size // _RATINGS_PER_BLOCK, tasks, _MAX_BLOCKS)
+    learner = ALS(rank=factors, maxIter=6, regParam=1.0, implicitPrefs=True, alpha=10.0, seed=seed)
+    return learner.setNumBlocks(blocks).fit(ratings)
+
+
+def _partners(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Each `item` with the few that share most baskets with it, as `partner`."""
+    lines = skew_join(products_by(history, "order_id"), products, ["product_id"])
+    baskets = Sets.gather(checkpoint(lines.selectExpr("order_id AS set_id", "item AS member")))
+    return top_partners(baskets, _PARTNERS).selectExpr("a AS item", "b AS partner")
+
+
+def _most_popular(users: DataFrame, n: int) -> DataFrame:
+    """For each user, enough of the top items to leave `n` even if they own all the others.
+
+    The numbers are produced in runs, so that no row grows with what a user owns.
+    """
+    depth = f"owns + {n}"
+    runs = users.selectExpr("*", f"explode(sequence(1, {depth}, {_RANKS_PER_ROW})) AS first")
+    items = f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, {depth}))) AS item"
+    return runs.selectExpr("user", items)

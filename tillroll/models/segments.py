@@ -7,14 +7,13 @@ put. Those few exact passes serve any number of values of k at once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import is_finite
@@ -157,11 +156,16 @@ def fit_segments(features: DataFrame, ks: Sequence[int], seed: int = 42) -> dict
         raise ValueError("there must be at least one segment")
     scaling = Scaling.fit(features)
     cells = checkpoint(_grid_cells(features, scaling))
-    if cells.isEmpty():
+    cell_count = cells.count()
+    if not cell_count:
         return {k: Fit(SegmentModel(scaling, ()), ()) for k in ks}
     with ThreadPoolExecutor(len(ks)) as pool:
-        pending = dict(zip(ks, pool.map(lambda k: _rough_model(cells, scaling, k, seed), ks)))
+        rough = pool.map(lambda k: _rough_model(cells, scaling, min(k, cell_count), seed), ks)
+    return _refine(features, dict(zip(ks, rough)))
 
+
+def _refine(features: DataFrame, pending: dict[int, SegmentModel]) -> dict[int, Fit]:
+    """Lloyd's iteration over all customers, for each k until its centres have settled."""
     done: dict[int, Fit] = {}
     earlier: dict[int, Fit] = {}
     for _ in range(_MAX_PASSES):
@@ -175,7 +179,7 @@ def fit_segments(features: DataFrame, ks: Sequence[int], seed: int = 42) -> dict
             earlier[k] = fit
         pending = {k: model for k, model in pending.items() if k not in done}
         if not pending:
-            return {k: done[k] for k in ks}
+            return dict(sorted(done.items()))
     raise RuntimeError(f"k-means did not converge for k in {sorted(pending)}")
 
 
@@ -229,14 +233,19 @@ def _measure(features: DataFrame, models: Mapping[int, SegmentModel]) -> dict[in
     )
     clusters: dict[int, list[Cluster]] = {k: [] for k in models}
     for row in sorted(rows):
-        ranges = list(zip(row.low, row.high))
-        varies = any(d and low < high for d, (low, high) in zip(models[row.k].scaling.deviations, ranges))
-        mean = tuple(min(max(value, low), high) for value, (low, high) in zip(row.mean, ranges))
-        outpost = tuple(row.farthest) if varies else None
-        clusters[row.k].append(Cluster(row.customers, mean, row.squared_error, outpost))
+        clusters[row.k].append(_cluster(row, models[row.k].scaling))
     return {k: Fit(models[k], tuple(clusters[k])) for k in models}
 
 
+def _cluster(measured: Row, scaling: Scaling) -> Cluster:
+    ranges = list(zip(measured.low, measured.high))
+    varies = any(low < high for (low, high), spread in zip(ranges, scaling.deviations) if spread)
+    # Rounding can put the average of equal values just beside them.
+    mean = tuple(min(max(value, low), high) for value, (low, high) in zip(measured.mean, ranges))
+    outpost = tuple(measured.farthest) if varies else None
+    return Cluster(measured.customers, mean, measured.squared_error, outpost)
+
+
 def _confirms(fit: Fit, earlier: Fit) -> bool:
     """Whether one more step from an almost centred fit has changed next to nothing."""
     if len(fit.clusters) != len(earlier.clusters):

@@ -107,28 +107,26 @@ def frequent_itemsets(
     )
 
 
-def partner_candidates(purchases: DataFrame, partners: int = 10) -> DataFrame:
-    """The partners of a customer's products that they don't own, scored by the baskets shared."""
+def customer_pair_recommendations(
+    purchases: DataFrame, n: int = 10, partners: int = 10
+) -> DataFrame:
+    """For each customer, the new products most often bought with those they already have.
+
+    Each owned product votes for its best `partners`, with the number of baskets they share.
+    """
     lines = products_by(purchases, "user_id")
     best = also_bought(purchases, partners).groupBy("product_id")
     lists = best.agg(F.expr("collect_list(struct(partner_id, pair_count)) AS partners"))
-    owned = HotKeys.find(lines, ["product_id"]).join(lines.distinct(), lists)
+    owned = skew_join(lines.distinct(), lists, ["product_id"], probe=lines)
     # An owned product votes for itself with a null, which strikes it from the candidates.
     own_vote = "struct(product_id AS partner_id, bigint(NULL) AS pair_count)"
-    return (
+    candidates = (
         owned.selectExpr("user_id", f"inline(array_append(partners, {own_vote}))")
         .groupBy("user_id", F.col("partner_id").alias("product_id"))
         .agg(F.expr("sum(pair_count) AS score"), F.expr("any(pair_count IS NULL) AS owned"))
         .where("NOT owned")
         .drop("owned")
     )
-
-
-def customer_pair_recommendations(
-    purchases: DataFrame, n: int = 10, partners: int = 10
-) -> DataFrame:
-    """For each customer, the new products most often bought with those they already have."""
-    candidates = partner_candidates(purchases, partners)
     return top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], n)
 
 
@@ -140,12 +138,14 @@ def also_bought_backtest(
     A basket is dated by its earliest row. Each product of a later basket with several is a trial.
     """
     is_later = (F.min("order_time") >= instant(cutoff)).alias("is_later")
-    dates = purchases.groupBy(F.col("order_id").alias("set_id")).agg(is_later).dropna()
-    hot_orders = HotKeys.find(purchases, ["order_id"]).under("set_id")
-    dated = checkpoint(hot_orders.join(basket_members(purchases).distinct(), dates))
+    dates = purchases.groupBy("order_id").agg(is_later).dropna()
+    contents = purchases.selectExpr("order_id", "array_compact(products.product_id) AS members")
+    dated = checkpoint(skew_join(contents, dates, ["order_id"])).selectExpr(
+        "order_id AS set_id", "explode(members) AS member", "is_later"
+    )
 
     partners = pairs.top_partners(Sets.gather(dated.where("NOT is_later")), max(ks))
-    later = dated.where("is_later").select("set_id", "member")
+    later = checkpoint(dated.where("is_later").select("set_id", "member").distinct())
     best_ranks = (
         skew_join(later.toDF("set_id", "a"), partners, ["a"])
         .join(later.toDF("set_id", "b"), ["set_id", "b"], "left_semi")

@@ -49,7 +49,8 @@ def message_field_census(messages: DataFrame) -> DataFrame:
     )
     shape = "topic", "messages", "first_offset"
     field, value = F.col("field"), F.col("value")
-    lines = F.transform(F.from_json(value, "array<string>"), lambda line: _entries(line, "Products."))
+    elements = F.from_json(value, "array<string>")
+    lines = F.transform(elements, lambda line: _entries(line, "Products."))
     nested = F.when(field == "Attributes", _entries(value, "Attributes.")).when(
         field == "Products", F.flatten(lines)
     )

@@ -140,10 +140,12 @@ def weekly_cohort_retention(purchases: DataFrame) -> DataFrame:
 def product_repurchase_intervals(purchases: DataFrame) -> DataFrame:
     """Per product: its buyers, those who come back on another day, and the median gap in days."""
     # The window sees one row per calendar day, and the median one counter per distinct gap.
-    days = products_by(purchases, "user_id", utc_date("order_time").alias("day")).dropna().distinct()
+    lines = products_by(purchases, "user_id", utc_date("order_time").alias("day")).dropna()
     in_turn = "OVER (PARTITION BY user_id, product_id ORDER BY day)"
-    visits = days.selectExpr(
-        "product_id", f"row_number() {in_turn} AS visit", f"datediff(day, lag(day) {in_turn}) AS gap"
+    visits = lines.distinct().selectExpr(
+        "product_id",
+        f"row_number() {in_turn} AS visit",
+        f"datediff(day, lag(day) {in_turn}) AS gap",
     )
     return visits.groupBy("product_id").agg(
         F.expr("count_if(visit = 1) AS buyers"),

@@ -17,7 +17,8 @@ def order_lines(purchases: DataFrame, fields: Sequence[str], *keep: Column | str
     which it would not if the structs were exploded.
     """
     narrow = purchases.select(*keep, *(F.expr(f"products.{name} AS {name}") for name in fields))
-    return narrow.selectExpr(*narrow.columns[: len(keep)], f"inline(arrays_zip({','.join(fields)}))")
+    kept = narrow.columns[: len(keep)]
+    return narrow.selectExpr(*kept, f"inline(arrays_zip({', '.join(fields)}))")
 
 
 def products_by(purchases: DataFrame, *keep: Column | str) -> DataFrame:

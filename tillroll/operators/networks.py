@@ -10,7 +10,6 @@ from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.ids import Codes
 from tillroll.plans.pagerank import pagerank
-from tillroll.plans.pairs import Sets
 from tillroll.plans.skew import skew_join
 from tillroll.sources.scratch import checkpoint
 
@@ -60,12 +59,13 @@ def product_pagerank(
 def product_communities(purchases: DataFrame, seed: int = 42) -> DataFrame:
     """Each product's community in the bought-together network, named after its smallest product.
 
-    A product that shares no basket is a community of its own.
+    Ties are weighted so that a bulk order counts no more for a product than a small one. A product
+    that shares no basket is a community of its own.
     """
     sets = baskets(purchases).reusable()
     products = checkpoint(sets.members().select("member").distinct())
     codes = Codes.fit(products, "member")
-    labels = louvain(_affinities(sets.shared_only().mapped(codes.of)), seed=seed)
+    labels = louvain(pairs.affinities(sets.mapped(codes.of)), seed=seed)
     placed = checkpoint(
         products.withColumn("node", codes.of("member"))
         .join(labels, "node", "left")
@@ -77,18 +77,6 @@ def product_communities(purchases: DataFrame, seed: int = 42) -> DataFrame:
     return skew_join(placed, named, ["community"]).drop("community")
 
 
-def _affinities(sets: Sets) -> DataFrame:
-    """Edges on which each product spreads a weight of 1 per basket, so bulk orders can't dominate.
-
-    An oversized basket is a node of its own, tied to each of its products.
-    """
-    by_weight = sets.ordinary.selectExpr("1 / (size(members) - 1) AS set_id", "members")
-    edges = pairs.pairs(Sets(by_weight, None)).groupBy("a", "b").agg(F.expr("sum(set_id) AS weight"))
-    if sets.oversized is None:
-        return edges
-    return edges.union(sets.oversized.selectExpr("xxhash64('basket', set_id)", "member", "1D"))
-
-
 def similar_products(
     purchases: DataFrame, threshold: float = 0.3, min_buyers: int = 3
 ) -> DataFrame:

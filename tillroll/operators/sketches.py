@@ -77,10 +77,10 @@ def order_value_quantiles(
         F.expr("count(*) AS order_count"),
         F.expr("count_if(NOT isnan(total_price)) AS numbers"),
         F.expr("max(total_price) FILTER (WHERE NOT isnan(total_price)) AS highest"),
-        F.lit(list(percentiles)).alias("percentile"),
-        F.percentile_approx(orderable, fractions, _QUANTILE_ACCURACY).alias("value"),
+        F.percentile_approx(orderable, fractions, _QUANTILE_ACCURACY).alias("estimates"),
     )
-    rows = summaries.selectExpr("* EXCEPT (percentile, value)", "inline(arrays_zip(percentile, value))")
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    rows = summaries.select("*", F.explode(by_percentile).alias("percentile", "value"))
     value = "if(percentile * order_count > 100 * numbers, double('NaN'), least(value, highest))"
     return rows.selectExpr("payment_type", "percentile", "order_count", f"{value} AS order_value")
 

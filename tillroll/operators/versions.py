@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import is_valid
-from tillroll.plans.skew import HotKeys, skew_join
+from tillroll.plans.skew import skew_join
 from tillroll.schemas import ORDER
 from tillroll.sources.scratch import checkpoint, materialize
 
@@ -63,7 +63,7 @@ def reconcile(parsed: DataFrame, purchases: DataFrame) -> DataFrame:
     known_ids = held.selectExpr("version.order_id", "true AS known").distinct()
     known_versions = held.selectExpr("version", "true AS equal")
     compared = skew_join(valid, known_versions, ["version"], "left").drop("version")
-    compared = HotKeys.find(valid, ["order_id"]).join(compared, known_ids, "left")
+    compared = skew_join(compared, known_ids, ["order_id"], "left", probe=valid)
     status = "CASE WHEN equal THEN 'stored' WHEN known THEN 'changed' ELSE 'missing' END AS status"
     invalid = messages.where("version IS NULL").selectExpr("msg_offset", "order_id", "'invalid'")
     return compared.selectExpr("msg_offset", "order_id", status).union(invalid)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.pairs import both_ways
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_counting
 
 # If all nodes moved at once, neighbours would swap places for ever.
 _MOVING_PERCENT = 70
@@ -41,11 +41,12 @@ def _move_nodes(
     arcs: DataFrame, hubs: HotKeys, total: float, sweeps: int, seed: int
 ) -> tuple[DataFrame, bool]:
     """Each node's community after some sweeps, and whether any node wanted to move at all."""
-    degrees = arcs.groupBy(F.col("a").alias("node")).agg(F.expr("sum(weight) AS degree"))
-    labels, changed = degrees.withColumn("community", F.col("node")), False
+    degrees = arcs.groupBy("a").agg(F.expr("sum(weight) AS degree"))
+    outward = materialize(hubs.join(arcs.where("a != b"), degrees))
+    labels, changed = degrees.selectExpr("a AS node", "degree", "a AS community"), False
     for sweep in range(sweeps):
-        labels = materialize(_sweep(arcs, hubs, labels, total, seed + sweep))
-        nodes, restless = labels.select(F.count("*"), F.count_if("restless")).first()
+        swept = _sweep(outward, hubs, labels, total, seed + sweep)
+        labels, nodes, restless = materialize_counting(swept, "restless")
         changed = changed or restless > 0
         if restless <= _SETTLED_SHARE * nodes:
             break
@@ -55,27 +56,27 @@ def _move_nodes(
 def _sweep(arcs: DataFrame, hubs: HotKeys, labels: DataFrame, total: float, seed: int) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     placed = labels.join(volumes, "community")
-    neighbours = hubs.under("b").join(
-        arcs.where("a != b"), placed.selectExpr("node AS b", "community", "volume")
-    )
+    elsewhere = hubs.under("b").join(arcs, placed.selectExpr("node AS b", "community", "volume"))
     # A node's own community is always on offer, measured without the node itself.
-    offers = neighbours.selectExpr("a AS node", "community", "weight", "volume").union(
-        placed.selectExpr("node", "community", "0 AS weight", "volume - degree AS volume")
-    )
-    options = offers.groupBy("node", "community").agg(
-        F.expr("sum(weight) AS weight"), F.expr("min(volume) AS volume")
-    )
-    gain = F.round(F.col("weight") - F.col("degree") * F.col("volume") / F.lit(total), 9)
+    offers = placed.selectExpr(
+        "node", "degree", "community", "0D AS weight", "volume - degree AS volume", "true AS is_own"
+    ).union(elsewhere.selectExpr("a", "degree", "community", "weight", "volume", "false"))
+    gain = F.sum("weight") - F.max("degree") * F.min("volume") / F.lit(total)
+    # Far smaller than any real gain and far larger than rounding: it settles ties, for staying put.
+    nudge = F.expr("1e-9 * if(any(is_own), 2, hash(community) / 2147483648)")
     return (
-        hubs.under("node")
-        .join(options, labels.selectExpr("node", "degree", "community AS own"))
-        .withColumn("gain", gain)
-        .groupBy("node", "degree", "own")
-        .agg(F.expr("max_by(community, (gain, community = own, community)) AS best"))
+        offers.groupBy("node", "community")
+        .agg((gain + nudge).alias("gain"), F.expr("max(if(is_own, degree, NULL)) AS own_degree"))
+        .groupBy("node")
+        .agg(
+            F.expr("max(own_degree) AS degree"),
+            F.expr("max_by(community, own_degree) AS own"),
+            F.expr("max_by(community, gain) AS best"),
+        )
         .selectExpr(
             "node",
             "degree",
-            f"if(pmod(xxhash64(node, {seed}), 100) < {_MOVING_PERCENT}, best, own) AS community",
+            f"if(pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}, best, own) AS community",
             "best != own AS restless",
         )
     )

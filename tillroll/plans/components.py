@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.skew import HotKeys
 from tillroll.session import hot_key_rows
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_counting
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,20 +18,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` joins nodes `a` and `b`, in either direction and any number of times.
     """
-    pointing_down = edges.where("a != b").selectExpr(
-        "greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved"
-    )
-    links = materialize(pointing_down.distinct())
-    while True:
-        size, moved = links.select(F.count("*"), F.count_if("moved")).first()
-        hubs = _hubs(links, size)
-        if not moved:
-            return _label(nodes, links, hubs)
-        links = materialize(_shorten(links, hubs))
+    pointing_down = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links, size, moved = materialize_counting(pointing_down.where("node != parent").distinct())
+    while moved:
+        links, size, moved = materialize_counting(_shorten(links, _hubs(links, size)), "moved")
+    return _label(nodes, links, _hubs(links, size))
 
 
 def _hubs(links: DataFrame, size: int) -> HotKeys:
-    if size <= hot_key_rows(links.sparkSession):
+    if size <= hot_key_rows(links.sparkSession, size):
         return HotKeys(["end"])
     return HotKeys.find(links.selectExpr("explode(array(node, parent)) AS end"), ["end"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.pairs import Sets, pairs
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_counting
 
 
 def frequent_sets(rows: DataFrame, support: int) -> DataFrame:
@@ -28,10 +28,11 @@ def frequent_sets(rows: DataFrame, support: int) -> DataFrame:
     while True:
         sets = gather(extensions).shared_only().reusable()
         found = pairs(sets).select("set_id.*", "a", "b")
-        frequent = materialize(found.groupBy("prefix", "a", "b").count().where(is_frequent))
+        counts = found.groupBy("prefix", "a", "b").count()
+        frequent, size, _ = materialize_counting(counts.where(is_frequent))
         levels.append(frequent.selectExpr("prefix || array(a, b) AS members", "count AS sets"))
         # The next level's sets have one subset on this level per member.
-        if frequent.count() < len(levels) + 2:
+        if size < len(levels) + 2:
             return reduce(DataFrame.union, levels)
         extensions = found.join(frequent, ["prefix", "a", "b"], "left_semi").selectExpr(
             "struct(basket, prefix || array(a) AS prefix) AS set_id", "b AS member"

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll.plans.ordered import running_sums
 from tillroll.plans.ranking import top_per_group
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.session import pair_tile_size
 from tillroll.sources.scratch import checkpoint
 
 
@@ -114,9 +113,8 @@ class _PrefixIndex:
             y.size,
             least(x.rest, y.rest) + least(x.slack, y.slack),
             (x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) DIV 2)"""
-        busy = HotKeys.find(seekers, ["member"], above=pair_tile_size(seekers.sparkSession))
         return (
-            busy.join(seekers, partners)
+            skew_join(seekers, partners, ["member"])
             .where(f"{self._suffices(most_overlap, 'x.size', 'y.size')} AND {eligible}")
             .selectExpr("x.set_id AS a", "y.set_id AS b", "x.size + y.size AS sizes", "x", "y")
             .groupBy("a", "b", "sizes", F.expr("least(x.slack, y.slack) AS slack"))

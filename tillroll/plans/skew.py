@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import hot_key_rows, shuffle_partitions
 
-_BUCKET_BITS = 16
-_TIMES_THE_MEAN = 4
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BUCKET_BITS)
+_BUCKETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -24,30 +19,31 @@ class HotKeys:
 
     keys: Sequence[str]
     buckets: Sequence[int] = ()
+    bits: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], above: int | None = None) -> HotKeys:
-        """Count rows in 65,536 hash buckets and keep those far above the mean.
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows in a few hash buckets per task, and keep the overfull buckets.
 
-        This reads the key columns only, and neither shuffles nor returns more than one count per
-        bucket and task. `above` overrides the session's floor on the rows of a hot key.
+        This reads the key columns only. The number of counts that it shuffles and returns depends
+        on the number of tasks, not on the data.
         """
-        floor = hot_key_rows(rows.sparkSession) if above is None else above
-        counts = rows.groupBy(_bucket(keys)).count()
-        full = counts.where(F.col("count") > floor).collect()
-        mean = sum(count for _, count in full) / 2**_BUCKET_BITS
-        return cls(keys, sorted(bucket for bucket, count in full if count > _TIMES_THE_MEAN * mean))
+        spark = rows.sparkSession
+        grid = cls(keys, bits=(_BUCKETS_PER_TASK * shuffle_partitions(spark)).bit_length())
+        counts = rows.groupBy(grid._bucket()).count().collect()
+        limit = hot_key_rows(spark, sum(count for _, count in counts))
+        return replace(grid, buckets=sorted(bucket for bucket, count in counts if count > limit))
 
     def __bool__(self) -> bool:
         return bool(self.buckets)
 
     def under(self, *keys: str) -> HotKeys:
         """The same hot values in columns of other names."""
-        return HotKeys(keys, self.buckets)
+        return replace(self, keys=keys)
 
     def matches(self) -> Column:
         """Whether a row has a hot key, or one that shares a bucket with a hot key."""
-        return _bucket(self.keys).isin(*self.buckets)
+        return self._bucket().isin(*self.buckets)
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, which scatters a hot key's rows the same way on every retry."""
@@ -68,9 +64,19 @@ class HotKeys:
         joined = self.salted(rows).join(self.replicated(lookup), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def _bucket(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - self.bits)
+
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join, salting the keys that are hot in `rows`, which should be cheap to read twice."""
-    return HotKeys.find(rows, keys).join(rows, lookup, how)
+    """Join, salting the keys that are hot in `rows`.
+
+    They are found by reading `rows` once more, or `probe` if a cheaper table has the same keys.
+    """
+    return HotKeys.find(rows if probe is None else probe, keys).join(rows, lookup, how)

@@ -12,7 +12,9 @@ from tillroll.sources import shop
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct products of each order, as a count and as text."""
     return baskets.order_baskets(shop.purchases(spark, data_dir)).selectExpr(
-        "order_id", "size(product_set) AS basket_size", "array_join(product_set, ',') AS product_set"
+        "order_id",
+        "size(product_set) AS basket_size",
+        "array_join(product_set, ',') AS product_set",
     )
 
 
@@ -26,9 +28,14 @@ def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_pair_counts(shop.purchases(spark, data_dir))
 
 
+def top_product_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The product pairs most often bought together."""
+    return baskets.top_product_pairs(shop.purchases(spark, data_dir), n)
+
+
 def bought_together_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The product pairs most often bought together, labelled for a chart."""
-    return baskets.label_product_pairs(baskets.top_product_pairs(shop.purchases(spark, data_dir), n))
+    """The twenty top pairs, labelled for a chart."""
+    return baskets.label_product_pairs(top_product_pairs(spark, data_dir, n))
 
 
 def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:

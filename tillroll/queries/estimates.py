@@ -18,7 +18,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The users each product has reached. The raw store is read only if `output` has no sketches."""
+    """The users each product has reached. Sketches already in `output` are used again."""
     sketch_path = f"{output or scratch_path(spark, 'product-reach')}/sketches"
     if not files.exists(spark, sketch_path):
         upkeep.store_reach_sketches(shop.user_events(spark, data_dir), sketch_path)

@@ -9,7 +9,6 @@ from tillroll.operators import lines, reports, sales
 from tillroll.queries.period import REPORT_TIME
 from tillroll.sources import shop
 from tillroll.sources.jdbc import session_database
-from tillroll.sources.scratch import checkpoint
 
 
 def sales_report(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -24,15 +23,12 @@ def dashboard_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the SQL table of units per product, and rank the ten best sellers from it."""
-    with session_database(spark) as database:
-        return checkpoint(exports.export_product_sales(shop.purchases(spark, data_dir), database))
+    return exports.export_product_sales(shop.purchases(spark, data_dir), session_database(spark))
 
 
 def repeat_purchase_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the SQL table of repeat purchases, and rank its ten most bought products."""
-    purchases = shop.purchases(spark, data_dir)
-    with session_database(spark) as database:
-        return checkpoint(exports.export_repeat_purchases(purchases, database))
+    return exports.export_repeat_purchases(shop.purchases(spark, data_dir), session_database(spark))
 
 
 def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +36,11 @@ def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_items(shop.purchases(spark, data_dir))
 
 
+def explode_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line as a struct, with its customer and order."""
+    return lines.explode_products(shop.purchases(spark, data_dir))
+
+
 def order_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and the product of every line."""
     return lines.order_product_ids(shop.purchases(spark, data_dir))

@@ -5,6 +5,6 @@ WITH amounts AS (
 SELECT
     order_id,
     total_price,
-    CASE WHEN list_count(parts) = len(parts) THEN coalesce(list_sum(parts), 0) END AS computed_total,
+    if(list_count(parts) = len(parts), coalesce(list_sum(parts), 0), NULL) AS computed_total,
     abs(total_price - computed_total) < 0.005 AS matches
 FROM amounts

@@ -21,9 +21,9 @@ WITH documents AS (
 SELECT
     *,
     make_timestamp(epoch_us(TRY_CAST(CASE
-        WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
+        WHEN regexp_full_match(event_time, '[\d-]{10}T[\d:]{8}(\.\d+)?')
         THEN event_time || 'Z'
-        WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        WHEN regexp_full_match(event_time, '[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)')
         THEN event_time
     END AS TIMESTAMPTZ))) AS seen_at
 FROM fields

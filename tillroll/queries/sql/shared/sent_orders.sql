@@ -34,9 +34,9 @@ WITH documents AS (
 SELECT
     * EXCLUDE (stamp),
     make_timestamp(epoch_us(TRY_CAST(CASE
-        WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
+        WHEN regexp_full_match(stamp, '[\d-]{10}T[\d:]{8}(\.\d+)?')
         THEN stamp || 'Z'
-        WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        WHEN regexp_full_match(stamp, '[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)')
         THEN stamp
     END AS TIMESTAMPTZ))) AS order_time,
     session_id IS NOT NULL AND user_id IS NOT NULL AND order_id IS NOT NULL

@@ -66,7 +66,7 @@ INGESTED_EVENT = StructType([StructField("msg_offset", LongType()), *EVENT])
 
 EVENT_COUNT = record(user_id=StringType(), event_name=StringType(), event_count=LongType())
 
-# The JSON fields of payloads. They line up with ORDER_LINE, ORDER and EVENT, so a cast renames them.
+# The JSON fields of payloads, in the order of the stored columns, so that a cast renames them.
 ORDER_LINE_JSON = record(
     ProductId=StringType(),
     ItemCount=IntegerType(),

@@ -49,9 +49,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "25000"))
+def hot_key_rows(spark: SparkSession, total_rows: int) -> float:
+    """The rows above which a key is split: by default a task's fair share, if that is worth it."""
+    configured = spark.conf.get(HOT_KEY_ROWS, None)
+    return int(configured) if configured else max(25_000, total_rows / shuffle_partitions(spark))
 
 
 def pair_tile_size(spark: SparkSession) -> int:

@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,15 +56,7 @@ def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (
         raise OSError(f"could not move {staging} to {path}")
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the rows of a Parquet file, or of the files that are and will be under a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file."""
     system, location = _locate(spark, path)
-    if system.isFile(location):
-        # The file source takes folders and globs only.
-        path = f"{system.makeQualified(location).getParent().toString()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return system.isFile(location)

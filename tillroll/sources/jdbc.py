@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ JDBC_URL = "spark.tillroll.jdbc.url"
 
 _SHARD = "read_shard"
 _SHARDS = 1024
-_DATABASE_DROPPED = "08006"
+_IN_PROCESS_URL = "jdbc:derby:memory:tillroll;create=true"
 
 
 @dataclass(frozen=True)
@@ -55,29 +52,17 @@ def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
     return split.drop(_SHARD)
 
 
-@contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
+def session_database(spark: SparkSession) -> Database:
     """The database at `spark.tillroll.jdbc.url`.
 
-    A local session without that setting gets a Derby database in its own memory, which lasts
-    until the block ends. Executors in other processes could not see such a database.
+    A local session without that setting gets a Derby database in its own memory. Executors in
+    other processes could not see such a database, so on a cluster the setting is required.
     """
     configured = spark.conf.get(JDBC_URL, None)
     if configured:
-        yield Database(configured)
-        return
+        return Database(configured)
     if not is_local(spark):
         raise RuntimeError(f"set {JDBC_URL} to a database that every executor can reach")
-    java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    url = f"jdbc:derby:memory:{uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(url)
-    finally:
-        try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as error:
-            # Derby reports a successful drop as an exception.
-            if error.java_exception.getSQLState() != _DATABASE_DROPPED:
-                raise
+    # Derby would otherwise leave a log in the working directory.
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+    return Database(_IN_PROCESS_URL)

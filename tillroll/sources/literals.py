@@ -12,7 +12,9 @@ from pyspark.sql.types import ArrayType, StructType
 from tillroll.schemas import as_struct
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Rows of JSON-compatible values. Unlike `createDataFrame`, this starts no Python worker."""
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -6,7 +6,8 @@ import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import is_local
 
@@ -48,3 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, flag: str = "true") -> tuple[DataFrame, int, int]:
+    """`materialize`, and from the same pass the number of rows and of those where `flag` holds."""
+    tally = Observation()
+    counts = F.expr("count(*) AS size"), F.expr(f"count_if({flag}) AS flagged")
+    table = materialize(rows.observe(tally, *counts))
+    return table, tally.get["size"], tally.get["flagged"]

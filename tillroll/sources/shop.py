@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import stores
+from tillroll.sources import logs, stores
 from tillroll.sources.topics import FolderTopic
 
 PURCHASES = "purchases"
@@ -36,22 +36,22 @@ def stored_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """API calls that each carry one event."""
-    return stores.scan_requests(spark, table_path(data_dir, EVENT_REQUESTS))
+    return logs.read_requests(spark, table_path(data_dir, EVENT_REQUESTS))
 
 
 def purchase_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """API calls that each carry an array of orders."""
-    return stores.scan_requests(spark, table_path(data_dir, PURCHASE_REQUESTS))
+    return logs.read_requests(spark, table_path(data_dir, PURCHASE_REQUESTS))
 
 
 def event_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event requests as a stream."""
-    return stores.stream_requests(spark, table_path(data_dir, EVENT_REQUESTS))
+    return logs.stream_requests(spark, table_path(data_dir, EVENT_REQUESTS))
 
 
 def purchase_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase requests as a stream."""
-    return stores.stream_requests(spark, table_path(data_dir, PURCHASE_REQUESTS))
+    return logs.stream_requests(spark, table_path(data_dir, PURCHASE_REQUESTS))
 
 
 def event_topic(data_dir: str) -> FolderTopic:

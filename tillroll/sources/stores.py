@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.times import utc_date
-from tillroll.sources.files import stream_parquet
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,13 +37,3 @@ def scan_events(spark: SparkSession, path: str) -> DataFrame:
 def scan_event_counts(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet table of counts per user and event name."""
     return scan(spark, path, schemas.EVENT_COUNT)
-
-
-def scan_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Logged API calls, before any check."""
-    return scan(spark, path, schemas.REQUEST)
-
-
-def stream_requests(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Logged API calls as a stream."""
-    return stream_parquet(spark, path, schemas.REQUEST, files_per_batch)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.sources import files
-from tillroll.sources.stores import scan
+from tillroll.sources import files, logs
 from tillroll.sources.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
@@ -45,10 +44,10 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan(spark, self.path, schemas.MESSAGE)
+        return logs.read(spark, self.path, schemas.MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return files.stream_parquet(spark, self.path, schemas.MESSAGE, self.files_per_batch)
+        return logs.stream(spark, self.path, schemas.MESSAGE, self.files_per_batch)
 
     def create(self, spark: SparkSession) -> None:
         files.ensure_folder(spark, self.path)

@@ -121,10 +121,10 @@ class BasketToOrder:
 
     def _additions(self, messages: DataFrame) -> DataFrame:
         """Each addition in its own slot and in the next, where its order may fall."""
-        adds = parse_events(messages).where(IS_ADD)
+        adds = parse_events(messages).where(IS_ADD).withColumnRenamed("msg_offset", "event_offset")
         slot = slot_number("seen_at", self.within)
         return (
-            timed_events(adds, F.expr("msg_offset AS event_offset"), "session_id", "attributes.product_id")
+            timed_events(adds, "event_offset", "session_id", "attributes.product_id")
             .withColumn("slot", F.explode(F.array(slot, slot + 1)))
             .withColumn("lane", F.pmod(F.hash("event_offset"), F.lit(self.lanes)))
         )

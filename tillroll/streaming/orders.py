@@ -12,7 +12,7 @@ from tillroll.operators.decoding import parse_purchases
 from tillroll.schemas import ORDER
 from tillroll.sources.literals import literal_rows
 from tillroll.sources.tables import AppendTable
-from tillroll.streaming.runner import append_to_folder, first_seen, for_each_batch
+from tillroll.streaming import runner
 
 ALERT = "msg_offset bigint, user_id string, order_id string, total_price double, message string"
 REJECTION = "msg_offset bigint, reasons string, payload string"
@@ -55,18 +55,20 @@ class OrderIngest:
         """Ingest a stream of order messages."""
         parsed = parse_purchases(messages)
         needed = parsed if self.keep_payloads else parsed.drop("payload")
-        return for_each_batch(needed, self._process, checkpoint, every)
+        return runner.for_each_batch(needed, self._process, checkpoint, every)
 
     def _process(self, parsed: DataFrame, tag: str) -> None:
         counts = quality.batch_quality_counts(parsed, threshold=self.threshold).first()
+        appends = []
         if counts.valid_count:
-            self.valid.append(quality.valid_purchases(parsed), tag)
+            appends.append((self.valid, quality.valid_purchases(parsed)))
         if counts.invalid_count:
-            self.invalid.append(quality.invalid_purchases(parsed), tag)
+            appends.append((self.invalid, quality.invalid_purchases(parsed)))
         if counts.invalid_count and self.keep_payloads:
-            self.rejected.append(quality.rejected_with_reasons(parsed), tag)
+            appends.append((self.rejected, quality.rejected_with_reasons(parsed)))
         if counts.high_value_count:
-            self.alerts.append(quality.high_value_alerts(parsed, self.threshold), tag)
+            appends.append((self.alerts, quality.high_value_alerts(parsed, self.threshold)))
+        runner.append_side_by_side(appends, tag)
         record = literal_rows(parsed.sparkSession, [(tag, *counts)], _BATCH_COUNTS)
         self.batch_counts.append(record, tag)
 
@@ -83,7 +85,7 @@ class AlertOutbox:
     ) -> StreamingQuery:
         """Alert on a stream of order messages."""
         alerts = quality.high_value_alerts(parse_purchases(messages), self.threshold)
-        return append_to_folder(alerts, self.table.path, checkpoint, every)
+        return runner.append_to_folder(alerts, self.table.path, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The alerts so far."""
@@ -105,8 +107,8 @@ class DistinctOrders:
         self, messages: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Deduplicate a stream of order messages."""
-        orders = first_seen(valid_orders(messages), self.IDENTITY).drop("msg_offset")
-        return append_to_folder(orders, self.table.path, checkpoint, every)
+        orders = runner.first_seen(valid_orders(messages), self.IDENTITY).drop("msg_offset")
+        return runner.append_to_folder(orders, self.table.path, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The orders let through so far."""
