@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_shop import write_odd_shop
-from tests.support import settings, write_shop
-from tillroll.session import HOT_KEY_ROWS, PAIR_TILE_SIZE, build_session
+from tests.support import EVERYTHING_HOT, settings, write_shop
+from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +40,8 @@ def empty_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def everything_hot(spark):
-    """Treat tiny keys as hot and tiny baskets as oversized, so small rows take the large paths."""
-    with settings(spark, {HOT_KEY_ROWS: "2", PAIR_TILE_SIZE: "3"}):
+    """Make small tables take the plans that are meant for large, skewed ones."""
+    with settings(spark, EVERYTHING_HOT):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll import schemas
+from tillroll.session import HOT_KEY_ROWS, PAIR_TILE_SIZE
 from tillroll.sources import shop
 
 TABLE_SCHEMAS = {
@@ -24,6 +26,13 @@ TABLE_SCHEMAS = {
     shop.PURCHASE_REQUESTS: schemas.REQUEST,
 }
 
+# Tiny keys count as hot, tiny baskets as oversized and no table as small enough to broadcast.
+EVERYTHING_HOT = {
+    HOT_KEY_ROWS: "2",
+    PAIR_TILE_SIZE: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -148,6 +157,17 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def run_side_by_side(request, check):
+    """The outcome of `check(name)` for each selected test that uses the requesting fixture.
+
+    A query on small tables leaves most cores idle, so several are run at a time.
+    """
+    chosen = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in chosen]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

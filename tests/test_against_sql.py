@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, duck, rows, settings
+from tests.support import EVERYTHING_HOT, assert_rows, duck, rows, run_side_by_side, settings
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.equivalents import equivalent_names, equivalent_sql
 
@@ -29,32 +29,55 @@ SPLITTING = [
 ]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    result = all_queries()[name](spark, str(data_dir))
-    expected = duck(data_dir).sql(equivalent_sql(name))
-    assert result.columns == expected.columns
-    assert_rows(result, rows(expected))
+def compare_with_sql(request, spark, data_dir):
+    def compare(name):
+        result = all_queries()[name](spark, str(data_dir))
+        expected = duck(data_dir).sql(equivalent_sql(name))
+        assert result.columns == expected.columns
+        assert_rows(result, rows(expected))
 
+    return run_side_by_side(request, compare)
 
-@pytest.mark.parametrize("name", equivalent_names())
-def test_on_the_sample_shop(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.01")
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, data_root):
+    return compare_with_sql(request, spark, data_root / "sf0.01")
 
 
 @pytest.mark.parametrize("name", equivalent_names())
-def test_on_odd_rows_in_another_time_zone(spark, odd_shop, name):
+def test_on_the_sample_shop(sample_comparisons, name):
+    sample_comparisons[name].result()
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_shop):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(spark, name, odd_shop)
+        return compare_with_sql(request, spark, odd_shop)
+
+
+@pytest.mark.parametrize("name", equivalent_names())
+def test_on_odd_rows_in_another_time_zone(odd_comparisons, name):
+    odd_comparisons[name].result()
+
+
+@pytest.fixture(scope="module")
+def hot_comparisons(request, spark, odd_shop):
+    with settings(spark, EVERYTHING_HOT):
+        return compare_with_sql(request, spark, odd_shop)
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_when_every_key_is_hot(spark, odd_shop, everything_hot, name):
-    assert_matches_sql(spark, name, odd_shop)
+def test_when_every_key_is_hot(hot_comparisons, name):
+    hot_comparisons[name].result()
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_shop):
+    return run_side_by_side(request, lambda name: rows(all_queries()[name](spark, empty_shop)))
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, empty_shop, name):
-    if name in equivalent_names():
-        assert_matches_sql(spark, name, empty_shop)
-    else:
-        assert all_queries()[name](spark, empty_shop).collect() == []
+def test_on_empty_tables(empty_results, empty_shop, name):
+    has_sql = name in equivalent_names()
+    expected = rows(duck(empty_shop).sql(equivalent_sql(name))) if has_sql else []
+    assert empty_results[name].result() == expected

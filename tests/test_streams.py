@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tests.support import (
     numbered,
     order_doc,
     rows,
+    run_side_by_side,
     write_shop,
 )
 from tillroll.queries import events, intake, live
@@ -68,14 +70,19 @@ def instalments(source, data_dir, parts):
         yield part
 
 
-def crash_after_every_write(monkeypatch):
-    write = files.write_new_folder
+@pytest.fixture(scope="module")
+def unlucky_folders():
+    """A job dies right after each write under the folders that are in this list."""
+    folders, write = [], files.write_new_folder
 
-    def write_and_crash(*args):
-        write(*args)
-        raise Crash
+    def write_and_maybe_crash(table, path):
+        write(table, path)
+        if path.startswith(tuple(folders)):
+            raise Crash
 
-    monkeypatch.setattr(files, "write_new_folder", write_and_crash)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_new_folder", write_and_maybe_crash)
+        yield folders
 
 
 def retried(run):
@@ -88,39 +95,46 @@ def retried(run):
             assert isinstance(error, Crash) or "Crash" in str(error)
 
 
-def run_through_trouble(spark, query, source, folder, monkeypatch):
-    """Three runs, in the second of which the job dies after each folder that it writes."""
-    data_dir, output = str(folder / "data"), str(folder / "output")
-    for part in instalments(source, data_dir, 3):
-        with monkeypatch.context() as patch:
-            if part == 1:
-                crash_after_every_write(patch)
-            result = retried(lambda: query(spark, data_dir, output))
-    return result
+@pytest.fixture(scope="module")
+def troubled_results(request, spark, odd_shop, tmp_path_factory, unlucky_folders):
+    """Results after three runs, in the second of which the job dies after each of its writes."""
+    root = tmp_path_factory.mktemp("troubled")
 
+    def run(name):
+        data_dir, output = str(root / name / "data"), str(root / name / "output")
+        job = partial(all_queries()[name], spark, data_dir, output)
+        arrivals = instalments(odd_shop, data_dir, 3)
+        next(arrivals)
+        job()
+        next(arrivals)
+        unlucky_folders.append(output)
+        retried(job)
+        unlucky_folders.remove(output)
+        next(arrivals)
+        return job()
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_replays_change_nothing(spark, odd_shop, tmp_path, monkeypatch, name):
-    result = run_through_trouble(spark, all_queries()[name], odd_shop, tmp_path, monkeypatch)
-    assert_rows(result, rows(duck(odd_shop).sql(equivalent_sql(name))))
+    return run_side_by_side(request, run)
 
 
-def test_restarts_and_replays_change_no_segment(spark, odd_shop, tmp_path, monkeypatch):
-    query = live.stream_segment_scoring
-    result = run_through_trouble(spark, query, odd_shop, tmp_path, monkeypatch)
-    assert_rows(result, rows(query(spark, odd_shop)))
+@pytest.mark.parametrize("name", [*STREAMS, "stream_segment_scoring"])
+def test_restarts_and_replays_change_nothing(spark, odd_shop, troubled_results, name):
+    if name in STREAMS:
+        expected = duck(odd_shop).sql(equivalent_sql(name))
+    else:
+        expected = all_queries()[name](spark, odd_shop)
+    assert_rows(troubled_results[name].result(), rows(expected))
 
 
 def ingest(spark, job, data_dir, checkpoint):
     job.start(shop.order_topic(str(data_dir)).stream(spark), str(checkpoint)).awaitTermination()
 
 
-def test_order_ingest_fills_each_table_once_despite_crashes(spark, tmp_path, monkeypatch):
+def test_order_ingest_fills_each_table_once_despite_crashes(spark, tmp_path, unlucky_folders):
     large, free = order_doc(TotalPrice=10618.65), order_doc(TotalPrice=0)
     payloads = [large, large, order_doc(TotalPrice=10000), free, free, "not json", '{"OrderId":']
     write_shop(tmp_path, purchase_messages=numbered(payloads))
     job = OrderIngest(str(tmp_path / "out"), keep_payloads=True)
-    crash_after_every_write(monkeypatch)
+    unlucky_folders.append(str(tmp_path))
     retried(lambda: ingest(spark, job, tmp_path, tmp_path / "checkpoint"))
 
     assert rows(job.batch_counts.read(spark).drop("batch_tag")) == [(7, 3, 2, 2)]
