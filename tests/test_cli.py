@@ -79,21 +79,21 @@ def test_whole_flows(run, read):
 
 
 @pytest.mark.parametrize(
-    ("line", "topics", "folder"),
+    ("line", "topics"),
     [
-        ("follow-orders pair-counts", ["order"], "out/table"),
-        ("follow-orders distinct-orders", ["order"], "out"),
-        ("follow-product-sales --store @purchases.parquet", ["order"], "out/table"),
-        ("follow-segments --store @purchases.parquet", ["order"], "out/table"),
-        ("follow-activity", ["event"], "out/table"),
-        ("match-baskets", ["event", "order"], "out"),
-        ("watch-topics", ["event", "order"], "out/table"),
+        ("follow-orders pair-counts", ["order"]),
+        ("follow-orders distinct-orders", ["order"]),
+        ("follow-product-sales --store @purchases.parquet", ["order"]),
+        ("follow-segments --store @purchases.parquet", ["order"]),
+        ("follow-activity", ["event"]),
+        ("match-baskets", ["event", "order"]),
+        ("watch-topics", ["event", "order"]),
     ],
 )
-def test_live_tables(run, read, line, topics, folder):
+def test_live_tables(run, read, line, topics):
     sources = " ".join(f"--{topic}-topic @{TOPICS[topic]}.parquet" for topic in topics)
-    run(f"{line} {sources} --output @out --checkpoint @checkpoint")
-    assert read(folder).count() > 0
+    run(f"{line} {sources} --output @out --checkpoint @checkpoint --save @result")
+    assert read("result").count() > 0
 
 
 def test_results_are_printed_unless_saved(run, capsys):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows, settings
-from tillroll.plans import pairs, similarity
+from tillroll.plans import lookups, pairs, similarity
 from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.itemsets import frequent_sets
@@ -51,6 +51,19 @@ def test_a_salted_join_equals_a_plain_one(spark, everything_hot, how):
     assert hot and rows(hot.join(left, lookup, how)) == rows(left.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("limit", [2, 1])
+def test_wanted_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, capsys, limit):
+    monkeypatch.setattr(lookups, "_MAX_BROADCAST_KEYS", limit)
+    # The first two keys have the same hash.
+    keys = [("a", None), (None, "a"), (None, None), ("a", "b")]
+    table = frame(spark, keys, "x string, y string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = lookups.rows_with_keys(table, table.where("y IS NULL"))
+        picked.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit == 2)
+    assert rows(picked) == [("a", None), (None, None)]
+
+
 def test_running_sums_over_a_whole_table(spark):
     values = random.Random(1).sample(range(-500, 500), 300)
     table = frame(spark, [(value,) for value in values], "value int")

@@ -211,6 +211,13 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     assert rows(job.read(spark)) == [("u", "PageVisited", 2)]
 
 
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, odd_shop, tmp_path):
+    before = spark.conf.getAll
+    live.stream_hourly_revenue(spark, odd_shop, str(tmp_path))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_intake_keeps_a_receipt_of_every_request(spark, tmp_path):
     payloads = [[order_doc(), order_doc()], [order_doc(), None], [], order_doc()]
     data_dir = write_shop(tmp_path / "data", purchase_requests=numbered(payloads))

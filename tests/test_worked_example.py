@@ -21,7 +21,7 @@ from tests.support import (
 from tillroll import schemas
 from tillroll.jobs import upkeep
 from tillroll.operators import baskets, customers, decoding, quality, sales
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 
 
 def sent(order_id, user, time, total, payment, *lines):

@@ -86,6 +86,7 @@ _ARGUMENTS: dict[str, dict] = {
 }
 _RESUMABLE = "--output", "--checkpoint", "--batch-size", "--kafka-option"
 _STREAM = *_RESUMABLE, "--every"
+_LIVE = *_STREAM, "--save"
 _RESULT = "--save", "--preview"
 _DATABASE = "--url", "--jdbc-option", "--password-env", "--connections"
 
@@ -126,7 +127,10 @@ def _database(args: Namespace) -> Database:
 
 
 def _run(job, args: Namespace, *streams: DataFrame) -> None:
+    """Run a stream. If it ends, `--save` takes a plain Parquet copy of its table."""
     job.start(*streams, args.checkpoint, args.every).awaitTermination()
+    if getattr(args, "save", None):
+        files.write_new_folder(job.read(streams[0].sparkSession), args.save)
 
 
 @_command("--requests", "--event-topic", *_STREAM)
@@ -150,7 +154,7 @@ def ingest_orders(spark: SparkSession, args: Namespace) -> None:
     _run(job, args, _orders(spark, args))
 
 
-@_command("--event-topic", *_STREAM, "--stored-events", "--stored-counts")
+@_command("--event-topic", *_LIVE, "--stored-events", "--stored-counts")
 def count_events(spark: SparkSession, args: Namespace) -> None:
     """Store event messages and keep the counts per user and event name."""
     job = EventCounter(args.output)
@@ -176,13 +180,13 @@ def event_flow(spark: SparkSession, args: Namespace) -> DataFrame:
     return flows.run_event_flow(_requests(spark, args), topic, args.output, args.checkpoint)
 
 
-@_command("view", "--order-topic", *_STREAM)
+@_command("view", "--order-topic", *_LIVE)
 def follow_orders(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of the order topic current."""
     _run(_ORDER_FOLLOWERS[args.view](args.output), args, _orders(spark, args))
 
 
-@_command("--store", "--order-topic", *_STREAM)
+@_command("--store", "--order-topic", *_LIVE)
 def follow_product_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep units per product current, starting from the stored orders."""
     job = sales.LiveProductSales(args.output)
@@ -190,7 +194,7 @@ def follow_product_sales(spark: SparkSession, args: Namespace) -> None:
     _run(job, args, _orders(spark, args))
 
 
-@_command("--store", "--order-topic", *_STREAM, "--k", "--seed")
+@_command("--store", "--order-topic", *_LIVE, "--k", "--seed")
 def follow_segments(spark: SparkSession, args: Namespace) -> None:
     """Keep customers' segments current, under a model trained once on the stored orders."""
     job = customers.LiveSegments(args.output, args.k, args.seed)
@@ -198,19 +202,19 @@ def follow_segments(spark: SparkSession, args: Namespace) -> None:
     _run(job, args, _orders(spark, args))
 
 
-@_command("--event-topic", *_STREAM)
+@_command("--event-topic", *_LIVE)
 def follow_activity(spark: SparkSession, args: Namespace) -> None:
     """Keep users' spells of activity current."""
     _run(activity.LiveActivitySpells(args.output), args, _events(spark, args))
 
 
-@_command("--event-topic", "--order-topic", *_STREAM)
+@_command("--event-topic", "--order-topic", *_LIVE)
 def match_baskets(spark: SparkSession, args: Namespace) -> None:
     """Match basket additions with the orders that follow within an hour."""
     _run(activity.BasketToOrder(args.output), args, _events(spark, args), _orders(spark, args))
 
 
-@_command("--event-topic", "--order-topic", *_STREAM)
+@_command("--event-topic", "--order-topic", *_LIVE)
 def watch_topics(spark: SparkSession, args: Namespace) -> None:
     """Count unparseable, undated, late and future-dated messages per hour."""
     both = with_topic_names(_events(spark, args), _orders(spark, args))

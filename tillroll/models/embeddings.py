@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.lines import products_by
 from tillroll.plans.ids import Codes
 from tillroll.plans.pairs import Sets, affinities, both_ways
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys
-from tillroll.sources.scratch import checkpoint
 
 # Larger contexts, such as a crawler's session, join their products through a hub and not in pairs.
 _PAIRED_UP_TO = 16

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 
 
 def predicted_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:

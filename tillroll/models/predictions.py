@@ -15,7 +15,7 @@ from tillroll.functions.times import DAY, instant, parse_time, seconds_between,
 from tillroll.models.linear import predicted_probability, predicted_value
 from tillroll.operators.journeys import IS_ADD, IS_REVIEW, IS_VISIT
 from tillroll.operators.lines import order_lines
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 
 _SESSION_FEATURES = (
     "adds > 0",

@@ -18,10 +18,10 @@ from tillroll.operators.lines import products_by
 from tillroll.plans.ids import numbered
 from tillroll.plans.pairs import Sets, top_partners
 from tillroll.plans.ranking import top_per_group
+from tillroll.plans.scratch import checkpoint, materialize, materialize_counting
 from tillroll.plans.skew import HotKeys, skew_join
 from tillroll.session import shuffle_partitions
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.scratch import checkpoint, materialize, materialize_counting
 
 _PARTNERS = 4
 _RANKS_PER_ROW = 1000

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import is_finite
 from tillroll.operators.lines import order_lines
 from tillroll.plans.ranking import top_per_group
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import skew_join
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.scratch import checkpoint
 
 FEATURES = ("total_spending", "order_count")
 
@@ -30,6 +30,8 @@ Point = tuple[float, float]
 
 # Grid cells are about 1.5% wide in each feature.
 _CELLS_PER_E_FOLD = 64
+# MLlib seeds per partition, so the same segments need the same number on any cluster.
+_GRID_PARTITIONS = 4
 _MAX_PASSES = 300
 # A centre has settled within this many standard deviations, and this share of its own value.
 _TOLERANCE = 0.004
@@ -197,7 +199,8 @@ def _grid_cells(features: DataFrame, scaling: Scaling) -> DataFrame:
     cells = features.groupBy(*cell).agg(
         array_to_vector(mean).alias("features"), F.expr("double(count(*)) AS weight")
     )
-    return cells.repartition(1).sortWithinPartitions(*cells.columns[: len(cell)])
+    position = cells.columns[: len(cell)]
+    return cells.repartition(_GRID_PARTITIONS, *position).sortWithinPartitions(*position)
 
 
 def _rough_model(cells: DataFrame, scaling: Scaling, k: int, seed: int) -> SegmentModel:

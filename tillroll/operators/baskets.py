@@ -18,8 +18,8 @@ from tillroll.plans import pairs
 from tillroll.plans.itemsets import frequent_sets
 from tillroll.plans.pairs import Sets
 from tillroll.plans.ranking import top_per_group
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.sources.scratch import checkpoint
 
 
 def basket_members(purchases: DataFrame) -> DataFrame:

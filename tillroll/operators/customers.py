@@ -13,7 +13,7 @@ from tillroll.functions.times import HOUR, instant, micros, slot_number, utc_dat
 from tillroll.operators.lines import products_by
 from tillroll.operators.quality import HIGH_VALUE_THRESHOLD
 from tillroll.plans.ordered import running_sums
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 
 _GRADES = 5
 

@@ -10,8 +10,8 @@ from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.ids import Codes
 from tillroll.plans.pagerank import pagerank
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import skew_join
-from tillroll.sources.scratch import checkpoint
 
 
 def product_groups(purchases: DataFrame, min_baskets: int = 2, one_in: int = 20) -> DataFrame:
@@ -34,17 +34,13 @@ def linked_accounts(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     seen = events.select("session_id", "user_id").union(purchases.select("session_id", "user_id"))
     visits = checkpoint(seen.where("user_id != ''").distinct())
+    in_sessions = visits.where("session_id != ''")
     # A session's users are each linked to its first one, not to one another.
-    shared = (
-        visits.where("session_id != ''")
-        .groupBy("session_id")
-        .count()
-        .where("count > 1")
-        .select("session_id")
+    firsts = in_sessions.groupBy("session_id").agg(
+        F.expr("min(user_id) AS b"), F.expr("count(*) > 1 AS shared")
     )
-    sharers = checkpoint(skew_join(visits.where("session_id != ''"), shared, ["session_id"]))
-    firsts = sharers.groupBy("session_id").agg(F.expr("min(user_id) AS b"))
-    links = skew_join(sharers, firsts, ["session_id"]).selectExpr("user_id AS a", "b")
+    sharers = skew_join(in_sessions, firsts.where("shared"), ["session_id"])
+    links = sharers.selectExpr("user_id AS a", "b")
     users = visits.selectExpr("user_id AS node").distinct()
     return connected_components(users, links).withColumnRenamed("node", "user_id")
 

@@ -17,7 +17,7 @@ from tillroll.operators.lines import order_lines
 from tillroll.operators.quality import HIGH_VALUE_THRESHOLD, is_high_value
 from tillroll.plans.ordered import running_sums
 from tillroll.plans.ranking import top, top_per_group
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 
 _UNITS = ["product_id", "item_count"]
 
@@ -59,7 +59,7 @@ def payment_type_share(purchases: DataFrame) -> DataFrame:
         .agg(F.expr("sum(array_size(products.item_count)) AS line_count"))
         .where("line_count > 0")
     )
-    # Whole numbers round an exact half up, which a double may miss.
+    # In whole numbers an exact half always goes up, whereas a double may fall just short of it.
     percent = "((2000 * line_count + all_lines) DIV (2 * all_lines)) / 10D AS percent"
     with_total = counts.withColumn("all_lines", counts.select(F.sum("line_count")).scalar())
     return with_total.selectExpr("payment_type", "line_count", percent)

@@ -11,7 +11,7 @@ from tillroll.functions.times import utc_date
 from tillroll.operators.baskets import baskets
 from tillroll.operators.journeys import timed_events
 from tillroll.plans import pairs
-from tillroll.sources.scratch import materialize
+from tillroll.plans.scratch import materialize
 
 REACH_SKETCH = "product_id string, users binary"
 

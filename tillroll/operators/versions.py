@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.quality import is_valid
+from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import skew_join
 from tillroll.schemas import ORDER
-from tillroll.sources.scratch import checkpoint, materialize
 
 
 def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.pairs import both_ways
+from tillroll.plans.scratch import materialize, materialize_counting
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.sources.scratch import materialize, materialize_counting
 
 # If all nodes moved at once, neighbours would swap places for ever.
 _MOVING_PERCENT = 70

@@ -8,9 +8,9 @@ of any length collapses in a logarithmic number of passes into a star around its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.scratch import materialize_counting
 from tillroll.plans.skew import HotKeys
 from tillroll.session import hot_key_rows
-from tillroll.sources.scratch import materialize_counting
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

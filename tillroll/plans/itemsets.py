@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.pairs import Sets, pairs
-from tillroll.sources.scratch import materialize, materialize_counting
+from tillroll.plans.scratch import materialize, materialize_counting
 
 
 def frequent_sets(rows: DataFrame, support: int) -> DataFrame:

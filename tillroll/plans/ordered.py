@@ -12,9 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import checkpoint
 
 
 def running_sums(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.ids import Codes
 from tillroll.plans.pairs import Sets, both_ways, pair_counts
+from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import HotKeys
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import checkpoint, materialize
 
 _STEPS_PER_PLAN = 5
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import top, top_per_group
+from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import skew_join
 from tillroll.session import pair_tile_size, shuffle_partitions
-from tillroll.sources.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def pair_counts(sets: Sets, at_least: int = 1) -> DataFrame:
     if at_least > 1 and sets.oversized is not None:
         counts = _pruned_counts(sets, at_least)
     else:
-        counts = _count(pairs(sets))
+        counts = pairs(sets).groupBy("a", "b").agg(F.count("*").alias("shared"))
     return counts.where(F.col("shared") >= at_least)
 
 
@@ -131,6 +131,7 @@ def affinities(sets: Sets) -> DataFrame:
     Members must be 64-bit codes. An oversized set is a node of its own, tied to each member.
     """
     sets = sets.shared_only()
+    # Pairs carry their set's id along, and all that matters of a set here is its size.
     sized = Sets(sets.ordinary.withColumn("set_id", F.expr("struct(size(members) AS size)")), None)
     edges = pairs(sized).groupBy("a", "b").agg(F.expr("sum(1 / (set_id.size - 1)) AS weight"))
     if sets.oversized is None:
@@ -144,10 +145,6 @@ def both_ways(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", *others)
 
 
-def _count(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("a", "b").agg(F.count("*").alias("shared"))
-
-
 def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("set_id").agg(F.count("*").alias("size"))
 

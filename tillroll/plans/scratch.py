@@ -6,8 +6,7 @@ import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import is_local
 
@@ -52,8 +51,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, flag: str = "true") -> tuple[DataFrame, int, int]:
-    """`materialize`, and from the same pass the number of rows and of those where `flag` holds."""
-    tally = Observation()
-    counts = F.expr("count(*) AS size"), F.expr(f"count_if({flag}) AS flagged")
-    table = materialize(rows.observe(tally, *counts))
-    return table, tally.get["size"], tally.get["flagged"]
+    """`materialize`, with the number of rows and the number of those for which `flag` holds."""
+    table = materialize(rows)
+    return table, *table.selectExpr("count(*)", f"count_if({flag})").first()

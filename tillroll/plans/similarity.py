@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.ordered import running_sums
 from tillroll.plans.ranking import top_per_group
+from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.sources.scratch import checkpoint
 
 
 def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:

@@ -19,7 +19,7 @@ class HotKeys:
 
     keys: Sequence[str]
     buckets: Sequence[int] = ()
-    bits: int = 1
+    tasks: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -29,7 +29,7 @@ class HotKeys:
         on the number of tasks, not on the data.
         """
         spark = rows.sparkSession
-        grid = cls(keys, bits=(_BUCKETS_PER_TASK * shuffle_partitions(spark)).bit_length())
+        grid = cls(keys, tasks=shuffle_partitions(spark))
         counts = rows.groupBy(grid._bucket()).count().collect()
         limit = hot_key_rows(spark, sum(count for _, count in counts))
         return replace(grid, buckets=sorted(bucket for bucket, count in counts if count > limit))
@@ -47,14 +47,14 @@ class HotKeys:
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, which scatters a hot key's rows the same way on every retry."""
-        ways = F.lit(shuffle_partitions(rows.sparkSession))
         # The partition number keeps identical rows from all going to one place.
-        scatter = F.pmod(F.hash(*rows.columns) + F.spark_partition_id().cast("long"), ways)
-        return rows.withColumn("_salt", F.when(self.matches(), scatter.cast("int")).otherwise(0))
+        scatter = F.hash(*rows.columns) + F.spark_partition_id().cast("long")
+        salt = F.pmod(scatter, F.lit(self.tasks)).cast("int")
+        return rows.withColumn("_salt", F.when(self.matches(), salt).otherwise(0))
 
     def replicated(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, repeating a hot key's rows once for every value that it can take."""
-        last = F.when(self.matches(), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+        last = F.when(self.matches(), self.tasks - 1).otherwise(0)
         return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,7 +65,8 @@ class HotKeys:
         return joined.drop("_salt")
 
     def _bucket(self) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - self.bits)
+        bits = (_BUCKETS_PER_TASK * self.tasks).bit_length()
+        return F.shiftrightunsigned(F.xxhash64(*self.keys), 64 - bits)
 
 
 def skew_join(

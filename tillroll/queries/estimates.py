@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import upkeep
 from tillroll.operators import sketches
+from tillroll.plans.scratch import scratch_path
 from tillroll.sources import files, shop
-from tillroll.sources.scratch import scratch_path
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_product_reach(
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of order values per payment type, to judge the large-order threshold."""
+    """The spread of order values per payment type, to help set the large-order threshold."""
     return sketches.order_value_quantiles(shop.purchases(spark, data_dir))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import upkeep
 from tillroll.operators import decoding, events
+from tillroll.plans.scratch import scratch_path
 from tillroll.sources import shop
-from tillroll.sources.scratch import scratch_path
 from tillroll.streaming.events import EventCounter, EventDrain
 
 _FLAT_EVENT = "user_id", "session_id", "event_name", "event_time", "attributes.*"

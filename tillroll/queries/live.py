@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.scratch import scratch_path
 from tillroll.sources import shop
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.topics import with_topic_names
 from tillroll.streaming import activity, customers, sales
 from tillroll.streaming.live import LiveTable

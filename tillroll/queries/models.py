@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import anomalies, embeddings, predictions, recommender, segments
+from tillroll.plans.scratch import checkpoint
 from tillroll.queries.customers import customer_features
 from tillroll.queries.period import FORECAST_WEEK, HOLDOUT_START, RETURN_CUTOFF
 from tillroll.sources import shop
-from tillroll.sources.scratch import checkpoint
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.times import HOUR, slot_start
 from tillroll.jobs import upkeep
 from tillroll.operators import census, decoding, lines, quality, versions
+from tillroll.plans.scratch import scratch_path
 from tillroll.sources import shop
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.topics import with_topic_names
 from tillroll.streaming.orders import AlertOutbox, DistinctOrders, OrderIngest
 

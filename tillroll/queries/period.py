@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 REPORT_TIME = datetime(2025, 6, 30, tzinfo=UTC)
 
-# Models learn from what lies before these moments, and are judged on the rest of the period.
+# Models learn from what lies before these moments, and are evaluated on the rest of the period.
 HOLDOUT_START = datetime(2025, 6, 16, tzinfo=UTC)
 RETURN_CUTOFF = datetime(2025, 6, 2, tzinfo=UTC)
 FORECAST_WEEK = date(2025, 6, 23)

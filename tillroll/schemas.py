@@ -1,5 +1,7 @@
 """The shapes of requests, messages and stored rows, and the names the shop's clients use."""
 
+from functools import cache
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -20,6 +22,8 @@ PAGE_VISITED = "PageVisited"
 ADDED_BASKET = "AddedBasket"
 CHECKED_REVIEWS = "CheckedProductReviews"
 
+_parse_ddl = cache(StructType.fromDDL)
+
 
 def record(**fields: DataType) -> StructType:
     """A struct of nullable fields, in the order given."""
@@ -28,7 +32,7 @@ def record(**fields: DataType) -> StructType:
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema that may be given as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parse_ddl(schema) if isinstance(schema, str) else schema
 
 
 REQUEST = record(request_id=LongType(), received_at=TimestampType(), payload=StringType())

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 PAIR_TILE_SIZE = "spark.tillroll.pairTileSize"
 
-# No result depends on these. Stream state never expires, so it is kept on disk, not on the heap;
-# microsecond timestamps carry the statistics that let Parquet skip row groups.
-_RECOMMENDED = {
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these. Microsecond timestamps carry the statistics by which Parquet skips
+# row groups.
+_SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Stream state never expires, so it is kept on disk and not on the heap.
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING_A_STREAM = Lock()
 
 
 def build_session(name: str = "tillroll", config: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,20 +41,40 @@ def build_session(name: str = "tillroll", config: Mapping[str, str] | None = Non
         .config(map=dict(config or {}))
         .getOrCreate()
     )
-    for key, value in _RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _SESSION_DEFAULTS)
     return spark
 
 
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for a stream while it starts, which is when it takes its own copy."""
+    with _STARTING_A_STREAM:
+        tasks = {_SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        filled = _fill_in(spark, {**_STREAM_DEFAULTS, **tasks})
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the rows of a hot key are spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to spread work over: the session's, or an untuned local one's cores."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def hot_key_rows(spark: SparkSession, total_rows: int) -> float:

@@ -9,12 +9,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.scratch import checkpoint
 from tillroll.session import is_local
 
 JDBC_URL = "spark.tillroll.jdbc.url"
 
 _SHARD = "read_shard"
 _SHARDS = 1024
+_WRITE_ATTEMPTS = 3
 _IN_PROCESS_URL = "jdbc:derby:memory:tillroll;create=true"
 
 
@@ -30,14 +32,25 @@ class Database:
     connections: int = 8
 
 
-def write_jdbc(rows: DataFrame, database: Database, table: str, mode: str = "overwrite") -> None:
-    """Replace a table with the rows, or add them to it with `mode="append"`.
+def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
+    """Replace a table with the rows, plus an evenly spread number by which reads are split.
 
-    The table gets one more column, an evenly spread number by which reads are split.
+    A task whose executor is lost just after its commit runs again and inserts its rows twice. So
+    the table is counted afterwards, and written anew if the count is off.
     """
-    sharded = rows.withColumn(_SHARD, F.pmod(F.hash(*rows.columns), F.lit(_SHARDS)))
+    sharded = checkpoint(rows.withColumn(_SHARD, F.pmod(F.hash(*rows.columns), F.lit(_SHARDS))))
+    expected = sharded.count()
     options = {"numPartitions": str(database.connections), "batchsize": "10000", **database.options}
-    sharded.write.jdbc(database.url, table, mode, options)
+    for _ in range(_WRITE_ATTEMPTS):
+        sharded.write.jdbc(database.url, table, "overwrite", options)
+        if _row_count(rows.sparkSession, database, table) == expected:
+            return
+    raise RuntimeError(f"{table} does not hold the {expected} rows written to it")
+
+
+def _row_count(spark: SparkSession, database: Database, table: str) -> int:
+    query = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
+    return spark.read.jdbc(database.url, query, properties=dict(database.options)).first()[0]
 
 
 def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:

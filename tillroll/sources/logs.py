@@ -9,6 +9,9 @@ from tillroll import schemas
 from tillroll.sources import files
 from tillroll.sources.stores import scan
 
+# A backlog is worked off in batches, so that a failure repeats only a part of it.
+_FILES_PER_BATCH = 1000
+
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a file or folder. The schema's first column must number them."""
@@ -25,9 +28,7 @@ def stream(
         # The file source takes only folders and globs.
         folder, slash, name = path.rpartition("/")
         return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH).parquet(path)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

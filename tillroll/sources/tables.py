@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.plans.lookups import rows_with_keys
 from tillroll.schemas import as_struct
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
@@ -85,10 +86,6 @@ class KeyedTable:
     keys: Sequence[str]
     fan_in: int = 8
 
-    def holds(self, spark: SparkSession, tag: str) -> bool:
-        """Whether the write with this tag is among the latest, which are all a retry can repeat."""
-        return any(version.tag == tag for version in self._current(spark))
-
     def is_created(self, spark: SparkSession) -> bool:
         """Whether anything has been written."""
         return bool(self._current(spark))
@@ -103,12 +100,11 @@ class KeyedTable:
 
         Rows are picked before versions are merged, so only the picked ones are shuffled.
         """
-        spark = wanted.sparkSession
-        probe = wanted.select(F.struct(*wanted.columns).alias("_wanted"))
-        matches = F.struct(*wanted.columns) == F.col("_wanted")
-        parts = self._parts(spark, self._current(spark))
-        picked = [part.join(probe, matches, "left_semi") for part in parts]
-        return self._merge(picked) if picked else literal_rows(spark, [], self.schema)
+        parts = self._parts(wanted.sparkSession, self._current(wanted.sparkSession))
+        if not parts:
+            return literal_rows(wanted.sparkSession, [], self.schema)
+        picked = rows_with_keys(self._stack(parts), wanted)
+        return self._collapse(picked) if len(parts) > 1 else picked.drop("_age")
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Write rows with distinct keys over those stored; other keys keep their rows."""
@@ -162,10 +158,17 @@ class KeyedTable:
     def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
             return newest_first[0]
+        return self._collapse(self._stack(newest_first))
+
+    def _stack(self, newest_first: list[DataFrame]) -> DataFrame:
         names = as_struct(self.schema).names
         aged = (part.selectExpr(*names, f"{age} AS _age") for age, part in enumerate(newest_first))
+        return reduce(DataFrame.union, aged)
+
+    def _collapse(self, stacked: DataFrame) -> DataFrame:
+        names = as_struct(self.schema).names
         values = [self._combine(name).alias(name) for name in names if name not in self.keys]
-        return reduce(DataFrame.union, aged).groupBy(*self.keys).agg(*values).selectExpr(*names)
+        return stacked.groupBy(*self.keys).agg(*values).selectExpr(*names)
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
         names = as_struct(self.schema).names

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.sources import files, logs
-from tillroll.sources.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
+_MESSAGES_PER_BATCH = 50_000_000
 _PARTITION_BITS = 16
+_OFFSET_DIGITS = 19
 
 
 class Topic(Protocol):
@@ -53,18 +54,28 @@ class FolderTopic:
         files.ensure_folder(spark, self.path)
 
     def publish(self, messages: DataFrame, tag: str) -> None:
-        start = self._next_offset(messages.sparkSession)
+        spark = messages.sparkSession
+        if files.count_matches(spark, f"{self.path}/batch={'?' * _OFFSET_DIGITS}-{tag}"):
+            return
+        start = self._next_offset(spark)
         stamped = messages.select(
             (F.monotonically_increasing_id() + start).alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "payload",
         )
-        AppendTable(self.path, schemas.MESSAGE).append(stamped, tag)
+        files.write_new_folder(stamped, f"{self.path}/batch={start:0{_OFFSET_DIGITS}d}-{tag}")
 
     def _next_offset(self, spark: SparkSession) -> int:
-        if not files.count_matches(spark, f"{self.path}/[!_.]*"):
+        """A batch's folder is named after its first offset, so only the latest has to be read."""
+        latest = next(files.names_descending(spark, f"{self.path}/batch=*"), None)
+        if latest:
+            tail, start = f"{self.path}/{latest}", int(latest.partition("=")[2][:_OFFSET_DIGITS])
+        elif files.count_matches(spark, f"{self.path}/[!_.]*"):
+            tail, start = self.path, 0
+        else:
             return 0
-        return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        highest = logs.read(spark, tail, schemas.MESSAGE).select(F.max("msg_offset")).first()[0]
+        return 1 + (start if highest is None else highest)
 
 
 @dataclass(frozen=True)
@@ -94,15 +105,14 @@ class KafkaTopic:
 
     def reader_options(self) -> dict[str, str]:
         """Start at the earliest message, and carry on if retention has removed unread ones."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch or _MESSAGES_PER_BATCH),
+            **self.options,
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return {**options, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

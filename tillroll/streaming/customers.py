@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.models.segments import FEATURES, SegmentModel, fit_segment_model
 from tillroll.operators.customers import customer_features
 from tillroll.operators.lines import products_by
+from tillroll.plans.scratch import checkpoint
 from tillroll.sources import files
-from tillroll.sources.scratch import checkpoint
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.orders import valid_orders
 from tillroll.streaming.runner import first_seen

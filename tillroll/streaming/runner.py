@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.times import micros
+from tillroll.session import stream_defaults
 from tillroll.sources.tables import AppendTable
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -43,14 +44,16 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run)
+    return _start(stream, writer, checkpoint, every)
 
 
 def append_to_folder(
     stream: DataFrame, path: str, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
     """Append the rows to Parquet exactly once, for readers that go through Spark."""
-    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _start(stream, writer, checkpoint, every)
 
 
 def append_side_by_side(appends: Sequence[tuple[AppendTable, DataFrame]], tag: str) -> None:
@@ -75,9 +78,12 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{micros(every)} microseconds")
-    return writer.option("checkpointLocation", checkpoint).start()
+    with stream_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -8,9 +8,10 @@ from tillroll.functions.times import HOUR, slot_start
 from tillroll.operators.baskets import basket_members
 from tillroll.operators.lines import order_lines
 from tillroll.operators.sales import product_sales
+from tillroll.plans.lookups import rows_with_keys
 from tillroll.plans.pairs import Sets, pairs
 from tillroll.plans.ranking import top_per_group
-from tillroll.sources.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint
 from tillroll.sources.tables import AppendTable, CounterTable
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.orders import valid_orders
@@ -31,7 +32,7 @@ class LiveProductSales(LiveTable):
         return order_lines(valid_orders(messages), ["product_id", "item_count"])
 
     def _apply(self, lines: DataFrame, tag: str) -> None:
-        before = self.table.lookup(lines.select("product_id").distinct())
+        before = self.table.lookup(lines.select("product_id"))
         totals = before.union(lines).groupBy("product_id").agg(F.sum("total_sold"))
         self.table.upsert(totals.toDF(*before.columns), tag)
 
@@ -79,7 +80,7 @@ class LiveTopCustomers(LiveTable):
         )
 
     def _apply(self, totals: DataFrame, tag: str) -> None:
-        leaders = self.table.lookup(totals.select("window_start").distinct()).drop("rank")
+        leaders = self.table.lookup(totals.select("window_start")).drop("rank")
         contenders = (
             totals.union(leaders)
             .groupBy("window_start", "user_id")
@@ -109,7 +110,7 @@ class LivePairCounts(LiveTable):
 
     def _apply(self, arrived: DataFrame, tag: str) -> None:
         stored = self.items.read(arrived.sparkSession).toDF("set_id", "member")
-        known = stored.join(arrived.select("set_id").distinct(), "set_id", "left_semi")
+        known = rows_with_keys(stored, arrived.select("set_id"))
         items = checkpoint(
             known.selectExpr("*", "false AS is_new")
             .union(arrived.selectExpr("*", "true"))
