@@ -143,8 +143,10 @@ def test_communities_recover_loosely_joined_cliques(spark, either_path):
 
 
 @pytest.fixture
-def overlapping_sets():
+def overlapping_sets(monkeypatch):
     """Variations of a few themes, tiny to large, with copies and two very common members."""
+    # About half of the members then count as common.
+    monkeypatch.setattr(similarity, "_RARE_UP_TO", 10)
     dice = random.Random(5)
     themes = [dice.sample(range(300), size) for size in (3, 4, 4, 6, 10, 25, 60, 150)]
     sets = []

@@ -18,6 +18,8 @@ from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys, skew_join
 
+_RARE_UP_TO = 50
+
 
 def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets `a` < `b` at or above the threshold, with `shared` and `similarity`.
@@ -26,7 +28,7 @@ def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame
     """
     index = _PrefixIndex(rows, threshold, min_size)
     candidates = index.candidates(
-        index.short_prefixes(), index.prefixes, "(x.size, x.set_id) < (y.size, y.set_id)"
+        index.short_prefixes(), index.prefixes, "(a_size, a) < (b_size, b)"
     )
     return index.verified(candidates).selectExpr(
         "least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity"
@@ -40,11 +42,16 @@ def most_similar(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
     sets give two million pairs and not half a trillion.
     """
     index = _PrefixIndex(rows, threshold, min_size)
-    candidates = index.candidates(index.prefixes, index.representatives(), "x.set_id != y.set_id")
+    candidates = index.candidates(index.prefixes, index.representatives(), "a != b")
     best = top_per_group(index.verified(candidates), ["a"], [F.desc("similarity"), "b"], 1)
     return best.drop("rank")
 
 
+def _octave(size: str) -> str:
+    """SQL for a size class. The few sets that hold a rare member are not worth classifying."""
+    return f"if(frequency > {_RARE_UP_TO}, int(log2({size})), 0)"
+
+
 class _PrefixIndex:
     """The leading members of each set, with what the filters need to know about them.
 
@@ -79,9 +86,9 @@ class _PrefixIndex:
         placed = running_sums(
             described, [F.desc("frequency"), "member"], from_common_end, self.hot_sets
         )
-        smallest_partner = f"greatest({min_size}, (size * {part} + {whole - 1}) DIV {whole})"
+        self.smallest_partner = f"greatest({min_size}, (size * {part} + {whole - 1}) DIV {whole})"
         self.prefixes = checkpoint(
-            placed.where(self._suffices("rest + slack", "size", smallest_partner))
+            placed.where(self._suffices("rest + slack", "size", self.smallest_partner))
         )
 
     def _suffices(self, overlap: str, size: str, other_size: str) -> str:
@@ -105,24 +112,41 @@ class _PrefixIndex:
 
     def candidates(self, seekers: DataFrame, partners: DataFrame, eligible: str) -> DataFrame:
         """The pairs of a seeker `a` and a partner `b` that no filter rules out."""
-        facts = "struct(set_id, size, slack, bitmap, rest)"
-        seekers = seekers.selectExpr("member", f"{facts} AS x")
-        partners = partners.selectExpr("member", f"{facts} AS y")
-        most_overlap = """least(
-            x.size,
-            y.size,
-            least(x.rest, y.rest) + least(x.slack, y.slack),
-            (x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) DIV 2)"""
+        slack = "least(a_slack, b_slack)"
+        most_overlap = f"""least(
+            a_size,
+            b_size,
+            least(a_rest, b_rest) + {slack},
+            (a_size + b_size - bit_count(a_bitmap ^ b_bitmap)) DIV 2)"""
+        meetings = skew_join(
+            self._side(seekers, "a", "b"),
+            self._side(partners, "b", "a"),
+            ["member", "a_octave", "b_octave"],
+        )
         return (
-            skew_join(seekers, partners, ["member"])
-            .where(f"{self._suffices(most_overlap, 'x.size', 'y.size')} AND {eligible}")
-            .selectExpr("x.set_id AS a", "y.set_id AS b", "x.size + y.size AS sizes", "x", "y")
-            .groupBy("a", "b", "sizes", F.expr("least(x.slack, y.slack) AS slack"))
+            meetings.where(f"{self._suffices(most_overlap, 'a_size', 'b_size')} AND {eligible}")
+            .groupBy("a", "b", F.expr("a_size + b_size AS sizes"), F.expr(f"{slack} AS slack"))
             .count()
             .where("count > slack")
             .select("a", "b", "sizes")
         )
 
+    def _side(self, prefixes: DataFrame, own: str, other: str) -> DataFrame:
+        """Each prefix row, once per doubling of size in which it can still find a partner.
+
+        Common members come late in a set, where only the smallest partners are still in reach.
+        """
+        part, whole = self.ratio.as_integer_ratio()
+        largest_partner = f"least(rest + slack, size) * {part + whole} DIV {part} - size"
+        octaves = f"sequence({_octave(self.smallest_partner)}, {_octave(largest_partner)})"
+        return prefixes.selectExpr(
+            "member",
+            f"set_id AS {own}",
+            *(f"{fact} AS {own}_{fact}" for fact in ("size", "slack", "bitmap", "rest")),
+            f"{_octave('size')} AS {own}_octave",
+            f"explode({octaves}) AS {other}_octave",
+        )
+
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, with their exact overlap."""
         return (
