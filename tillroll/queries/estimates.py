@@ -19,8 +19,9 @@ def approx_product_reach(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The users each product has reached. Sketches already in `output` are used again."""
-    sketch_path = f"{output or scratch_path(spark, 'product-reach')}/sketches"
-    if not files.exists(spark, sketch_path):
+    output = output or scratch_path(spark, "product-reach")
+    sketch_path = f"{output}/sketches"
+    if not files.is_written(spark, output, "sketches"):
         upkeep.store_reach_sketches(shop.user_events(spark, data_dir), sketch_path)
     return upkeep.reach_with_messages(sketch_path, shop.event_topic(data_dir).read(spark))
 

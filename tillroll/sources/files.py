@@ -1,12 +1,16 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Folders on any file system that Spark can reach. No data is ever deleted or overwritten."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STAGING = "_staging"
+_READY = ".ready"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Make a folder at the path unless something is there already."""
     system, location = _locate(spark, path)
@@ -41,22 +51,46 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet so that the folder appears whole or not at all.
+    """Write Parquet so that the folder appears only once all its files have been written.
 
-    The files are written under a hidden name beside the target, which readers skip, and are
-    then renamed in one step.
+    They go to a hidden folder beside the target, which is then renamed. An object store renames
+    file by file, so a note lies there meanwhile, by which `finish_writes` can complete the move.
     """
     spark = rows.sparkSession
     system, target = _locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    staging = f"{system.makeQualified(target).getParent().toString()}/_staging-{uuid4().hex}"
+    parent = system.makeQualified(target).getParent().toString()
+    staging = f"{parent}/{_STAGING}/{uuid4().hex}-{quote(target.getName())}"
     rows.write.parquet(staging, partitionBy=list(partition_by) or None)
-    if system.exists(target) or not system.rename(_locate(spark, staging)[1], target):
-        raise OSError(f"could not move {staging} to {path}")
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names one file."""
-    system, location = _locate(spark, path)
-    return system.isFile(location)
+    if system.exists(target):
+        raise FileExistsError(f"another writer made {path} in the meantime")
+    _, note = _locate(spark, staging + _READY)
+    system.mkdirs(note)
+    _move(spark, staging, path)
+    system.delete(note, False)
+
+
+def finish_writes(spark: SparkSession, parent: str) -> None:
+    """Complete the moves into a folder that a crash cut short. Only its writer may call this."""
+    for note in names_descending(spark, f"{parent}/{_STAGING}/*{_READY}"):
+        attempt = note.removesuffix(_READY)
+        staging, name = f"{parent}/{_STAGING}/{attempt}", unquote(attempt.partition("-")[2])
+        if exists(spark, staging):
+            _move(spark, staging, f"{parent}/{name}")
+
+
+def is_written(spark: SparkSession, parent: str, name: str) -> bool:
+    """Whether an earlier `write_new_folder` got far enough to count; if so, it is now complete."""
+    finish_writes(spark, parent)
+    return exists(spark, f"{parent}/{name}")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename, or move over what the target still lacks."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        for name in names_descending(spark, f"{source}/*"):
+            _move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")

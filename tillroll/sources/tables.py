@@ -30,8 +30,8 @@ class AppendTable:
     schema: StructType | str
 
     def holds(self, spark: SparkSession, tag: str) -> bool:
-        """Whether the batch with this tag has been appended."""
-        return files.exists(spark, f"{self.path}/batch={tag}")
+        """For the writer: whether the batch with this tag has been appended."""
+        return files.is_written(spark, self.path, f"batch={tag}")
 
     def batches(self, spark: SparkSession) -> int:
         """The number of batches appended so far."""
@@ -87,8 +87,8 @@ class KeyedTable:
     fan_in: int = 8
 
     def is_created(self, spark: SparkSession) -> bool:
-        """Whether anything has been written."""
-        return bool(self._current(spark))
+        """For the writer: whether anything has been written."""
+        return bool(self._settled(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -109,7 +109,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Write rows with distinct keys over those stored; other keys keep their rows."""
         spark = rows.sparkSession
-        current = self._current(spark)
+        current = self._settled(spark)
         if any(version.tag == tag for version in current):
             return
         absorbed = self._due_for_merge(current)
@@ -119,7 +119,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make these rows the whole table. Until that succeeds, readers see the previous one."""
-        current = self._current(rows.sparkSession)
+        current = self._settled(rows.sparkSession)
         if all(version.tag != tag for version in current):
             self._write(rows, _Version(current[0].number + 1 if current else 0, 0, tag))
 
@@ -144,6 +144,10 @@ class KeyedTable:
                     break
         return current
 
+    def _settled(self, spark: SparkSession) -> list[_Version]:
+        files.finish_writes(spark, self.path)
+        return self._current(spark)
+
     def _due_for_merge(self, current: list[_Version]) -> list[_Version]:
         taken, writes, peers = 0, 1, self.fan_in - 1
         while [version.writes for version in current[taken : taken + peers]] == [writes] * peers:

@@ -55,6 +55,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, tag: str) -> None:
         spark = messages.sparkSession
+        files.finish_writes(spark, self.path)
         if files.count_matches(spark, f"{self.path}/batch={'?' * _OFFSET_DIGITS}-{tag}"):
             return
         start = self._next_offset(spark)

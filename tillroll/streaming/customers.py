@@ -69,7 +69,7 @@ class LiveSegments(LiveTable):
         if self.table.is_created(spark):
             return
         features = checkpoint(customer_features(purchases))
-        if not files.exists(spark, self.model_path):
+        if not files.is_written(spark, self.output, "model"):
             fit_segment_model(features, self.k, self.seed).save(spark, self.model_path)
         segments = self.model(spark).assign(features)
         self.table.replace(segments.withColumn("rescored", F.lit(False)), "adopted")
