@@ -102,6 +102,16 @@ def test_pair_counts_are_exact_with_oversized_sets(spark, mixed_sets, at_least):
     assert_rows(found, [(*pair, shared) for pair, shared in counts if shared >= at_least])
 
 
+@pytest.mark.parametrize("n", [1, 2, 30])
+def test_top_pairs_are_found_also_outside_the_commonest_members(spark, either_path, n):
+    # Fifty members that only come alone crowd out the pair (1, 2), which wins its tie with (8, 9).
+    loners = [[member] for member in range(100, 150)] * 4
+    sets = [*loners, *[[8, 9]] * 3, *[[8], [9]] * 5, *[[1, 2]] * 3, [2, 3, 8, 100]]
+    ranked = sorted(count_subsets(sets, 2).items(), key=lambda item: (-item[1], item[0]))
+    expected = [(rank, *pair, shared) for rank, (pair, shared) in enumerate(ranked[:n], 1)]
+    assert_rows(pairs.top_pairs(memberships(spark, sets), n), expected)
+
+
 def test_best_partners_of_a_huge_set_are_found_without_its_billions_of_pairs(spark):
     huge = spark.range(100_000).selectExpr("-1 AS set_id", "int(id) AS member")
     sets = Sets.gather(huge.union(memberships(spark, [[70_000, 90_000]])))

@@ -28,7 +28,7 @@ def test_the_time_filter_reaches_the_scan(plan_of):
 
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
-    assert "TakeOrderedAndProject" in plan_of("bought_together_report")
+    assert "TakeOrderedAndProject" in plan_of("top_products")
     for name in ("daily_top_products", "also_bought"):
         assert "row_number(), 10, Partial" in plan_of(name)
 

@@ -18,7 +18,7 @@ def customers(spark, points):
 
 def squared_distances(points, centres, population):
     deviations = np.std(population, axis=0)
-    scale = np.divide(1, deviations, out=np.zeros(2), where=deviations > 0)
+    scale = np.divide(1, deviations, out=np.zeros(2), where=np.ptp(population, axis=0) > 0)
     return (((np.array(points)[:, None] - np.array(centres)[None]) * scale) ** 2).sum(axis=2)
 
 

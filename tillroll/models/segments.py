@@ -8,8 +8,8 @@ put. Those few exact passes serve any number of values of k at once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +21,7 @@ from tillroll.operators.lines import order_lines
 from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import skew_join
+from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
 
@@ -161,9 +162,8 @@ def fit_segments(features: DataFrame, ks: Sequence[int], seed: int = 42) -> dict
     cell_count = cells.count()
     if not cell_count:
         return {k: Fit(SegmentModel(scaling, ()), ()) for k in ks}
-    with ThreadPoolExecutor(len(ks)) as pool:
-        rough = pool.map(lambda k: _rough_model(cells, scaling, min(k, cell_count), seed), ks)
-    return _refine(features, dict(zip(ks, rough)))
+    rough = (partial(_rough_model, cells, scaling, min(k, cell_count), seed) for k in ks)
+    return _refine(features, dict(zip(ks, side_by_side(features.sparkSession, rough))))
 
 
 def _refine(features: DataFrame, pending: dict[int, SegmentModel]) -> dict[int, Fit]:

@@ -50,7 +50,7 @@ def product_pair_counts(purchases: DataFrame) -> DataFrame:
 
 def top_product_pairs(purchases: DataFrame, n: int = 10) -> DataFrame:
     """The pairs most often bought together, by `rank`."""
-    best = pairs.top_pairs(baskets(purchases), n)
+    best = pairs.top_pairs(basket_members(purchases), n)
     return best.toDF("rank", "product_a", "product_b", "pair_count")
 
 

@@ -17,6 +17,8 @@ from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import skew_join
 from tillroll.session import pair_tile_size, shuffle_partitions
 
+_LEADERS_PER_PAIR = 20
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -115,9 +117,27 @@ def pair_counts(sets: Sets, at_least: int = 1) -> DataFrame:
     return counts.where(F.col("shared") >= at_least)
 
 
-def top_pairs(sets: Sets, n: int) -> DataFrame:
-    """The `n` pairs in most sets, with their `rank`; ties go to the smaller pair."""
-    return top(_counts_for_top(sets, n), [F.desc("shared"), "a", "b"], n)
+def top_pairs(rows: DataFrame, n: int) -> DataFrame:
+    """The `n` pairs in most sets, the smaller first on a tie, from rows as for `Sets.gather`.
+
+    A pair is in no more sets than either member has rows. So the commonest members are paired
+    first, and the others only if they could still equal the weakest of the pairs found.
+    """
+    order = [F.desc("shared"), "a", "b"]
+    frequencies = rows.groupBy("member").count()
+    width = min(_LEADERS_PER_PAIR * n, pair_tile_size(rows.sparkSession))
+    leaders = checkpoint(top(frequencies, [F.desc("count"), "member"], width + 1))
+    led = rows.join(F.broadcast(leaders.where(F.col("rank") <= width)), "member", "left_semi")
+    best = checkpoint(top(pair_counts(Sets.gather_ordinary(led)), order, n))
+
+    weakest = best.where(F.col("rank") == n).first()
+    runner_up = leaders.where(F.col("rank") > width).first()
+    needed = weakest["shared"] if weakest else 1
+    if runner_up is None or runner_up["count"] < needed:
+        return best
+    contenders = materialize(frequencies.where(F.col("count") >= needed))
+    sets = Sets.gather(rows.join(contenders, "member", "left_semi"))
+    return top(_counts_for_top(sets, n), order, n)
 
 
 def top_partners(sets: Sets, n: int) -> DataFrame:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 PAIR_TILE_SIZE = "spark.tillroll.pairTileSize"
 
@@ -65,6 +70,16 @@ def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps that each start Spark jobs at once, and wait for all of them.
+
+    The steps inherit the caller's job group, so whatever cancels the caller cancels them.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs in the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

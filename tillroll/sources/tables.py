@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.plans.lookups import rows_with_keys
 from tillroll.schemas import as_struct
+from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
 from tillroll.sources.stores import scan
@@ -51,6 +52,13 @@ class AppendTable:
         return scan(spark, self.path, schema)
 
 
+def append_all(appends: Sequence[tuple[AppendTable, DataFrame]], tag: str) -> None:
+    """Append to several tables at once, so that a batch waits for the slowest and not for each."""
+    if appends:
+        steps = (partial(table.append, rows, tag) for table, rows in appends)
+        side_by_side(appends[0][1].sparkSession, steps)
+
+
 class _Version(NamedTuple):
     """A folder that holds the effect of the writes numbered `first` to `number`."""
 
@@ -86,6 +94,10 @@ class KeyedTable:
     keys: Sequence[str]
     fan_in: int = 8
 
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("a merge needs at least two folders")
+
     def is_created(self, spark: SparkSession) -> bool:
         """For the writer: whether anything has been written."""
         return bool(self._settled(spark))

@@ -11,8 +11,8 @@ from tillroll.operators import quality
 from tillroll.operators.decoding import parse_purchases
 from tillroll.schemas import ORDER
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.tables import AppendTable
-from tillroll.streaming import runner
+from tillroll.sources.tables import AppendTable, append_all
+from tillroll.streaming.runner import append_to_folder, first_seen, for_each_batch
 
 ALERT = "msg_offset bigint, user_id string, order_id string, total_price double, message string"
 REJECTION = "msg_offset bigint, reasons string, payload string"
@@ -55,7 +55,7 @@ class OrderIngest:
         """Ingest a stream of order messages."""
         parsed = parse_purchases(messages)
         needed = parsed if self.keep_payloads else parsed.drop("payload")
-        return runner.for_each_batch(needed, self._process, checkpoint, every)
+        return for_each_batch(needed, self._process, checkpoint, every)
 
     def _process(self, parsed: DataFrame, tag: str) -> None:
         counts = quality.batch_quality_counts(parsed, threshold=self.threshold).first()
@@ -68,7 +68,7 @@ class OrderIngest:
             appends.append((self.rejected, quality.rejected_with_reasons(parsed)))
         if counts.high_value_count:
             appends.append((self.alerts, quality.high_value_alerts(parsed, self.threshold)))
-        runner.append_side_by_side(appends, tag)
+        append_all(appends, tag)
         record = literal_rows(parsed.sparkSession, [(tag, *counts)], _BATCH_COUNTS)
         self.batch_counts.append(record, tag)
 
@@ -85,7 +85,7 @@ class AlertOutbox:
     ) -> StreamingQuery:
         """Alert on a stream of order messages."""
         alerts = quality.high_value_alerts(parse_purchases(messages), self.threshold)
-        return runner.append_to_folder(alerts, self.table.path, checkpoint, every)
+        return append_to_folder(alerts, self.table.path, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The alerts so far."""
@@ -107,8 +107,8 @@ class DistinctOrders:
         self, messages: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Deduplicate a stream of order messages."""
-        orders = runner.first_seen(valid_orders(messages), self.IDENTITY).drop("msg_offset")
-        return runner.append_to_folder(orders, self.table.path, checkpoint, every)
+        orders = first_seen(valid_orders(messages), self.IDENTITY).drop("msg_offset")
+        return append_to_folder(orders, self.table.path, checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The orders let through so far."""

@@ -7,17 +7,14 @@ it keeps running and wakes that often; with None it works off what has arrived a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.times import micros
 from tillroll.session import stream_defaults
-from tillroll.sources.tables import AppendTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -56,18 +53,6 @@ def append_to_folder(
     return _start(stream, writer, checkpoint, every)
 
 
-def append_side_by_side(appends: Sequence[tuple[AppendTable, DataFrame]], tag: str) -> None:
-    """Append to several tables at once, so that a batch waits for the slowest and not for each."""
-    with ThreadPoolExecutor() as pool:
-        # The threads inherit the stream's job group, so stopping the stream stops their writes.
-        writes = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(table.append), rows, tag)
-            for table, rows in appends
-        ]
-    for write in writes:
-        write.result()
-
-
 def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of a stream that has `msg_offset`, remembered for good.
 
