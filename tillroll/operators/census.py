@@ -42,10 +42,10 @@ def message_field_census(messages: DataFrame) -> DataFrame:
 
     The fields are the top-level keys, those of `Attributes`, and those of objects in `Products`.
     """
-    outlines = (
-        messages.where(is_json_object(F.col("payload")))
-        .groupBy("topic", _outline(F.col("payload")).alias("outline"))
-        .agg(F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset"))
+    payload = F.col("payload")
+    outline = F.when(is_json_object(payload), _outline(payload)).alias("outline")
+    outlines = messages.groupBy("topic", outline).agg(
+        F.expr("count(*) AS messages"), F.expr("min(msg_offset) AS first_offset")
     )
     shape = "topic", "messages", "first_offset"
     field, value = F.col("field"), F.col("value")

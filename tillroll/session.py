@@ -20,10 +20,11 @@ PAIR_TILE_SIZE = "spark.tillroll.pairTileSize"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No result depends on these. Microsecond timestamps carry the statistics by which Parquet skips
-# row groups.
+# row groups. Sketches fit in memory for far more than Spark's default of 128 groups per task.
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # Stream state never expires, so it is kept on disk and not on the heap.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.sources import files, logs
 
+_CONNECTOR = "kafka"
 _KAFKA_SCHEME = "kafka://"
 _MESSAGES_PER_BATCH = 50_000_000
 _PARTITION_BITS = 16
@@ -92,17 +93,18 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").load(**self.reader_options()))
+        return from_kafka_records(spark.read.format(_CONNECTOR).load(**self.reader_options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").load(**self.reader_options()))
+        return from_kafka_records(spark.readStream.format(_CONNECTOR).load(**self.reader_options()))
 
     def create(self, spark: SparkSession) -> None:
         """Topics are created on the broker."""
 
     def publish(self, messages: DataFrame, tag: str) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        messages.select(F.col("payload").alias("value")).write.format("kafka").save(**options)
+        records = messages.select(F.col("payload").alias("value"))
+        records.write.format(_CONNECTOR).mode("append").save(**options)
 
     def reader_options(self) -> dict[str, str]:
         """Start at the earliest message, and carry on if retention has removed unread ones."""
