@@ -189,7 +189,11 @@ def test_the_most_similar_set_is_found_for_every_set(spark, either_path, overlap
     assert all(partners[a][b] == ratio == max(partners[a].values()) for a, b, _, ratio in found)
 
 
-def test_a_crowd_of_alike_sets_is_not_paired_all_with_all(spark):
-    alike = spark.range(60_000).selectExpr("id AS set_id", "explode(array(-1, -2, id)) AS member")
-    found = similarity.most_similar(alike, 0.4, 3).where("a != b")
-    assert rows(found.groupBy("similarity").count()) == [(0.5, 60_000)]
+@pytest.mark.parametrize("common", [2, 12])
+def test_a_crowd_of_alike_sets_is_not_paired_all_with_all(spark, common):
+    # All sets share the common members, and each has one more that only its twin has too.
+    members = f"explode(array_append(sequence(-{common}L, -1L), id DIV 2)) AS member"
+    crowd = spark.range(40_001).selectExpr("id AS set_id", members)
+    found = similarity.most_similar(crowd, 0.4, 3).where("a != b")
+    expected = [(1.0, 40_000), (common / (common + 2), 1)]
+    assert_rows(found.groupBy("similarity").count(), expected)

@@ -55,8 +55,9 @@ def _octave(size: str) -> str:
 class _PrefixIndex:
     """The leading members of each set, with what the filters need to know about them.
 
-    `rest` counts the set's members from this one on. A set's prefix is `slack` members longer than
-    it has to be, and in return similar sets must meet `slack` more times.
+    `rest` counts the set's members from this one on, and `rest_low` and `rest_high` hash them. A
+    set's prefix is `slack` members longer than it has to be, and in return similar sets must meet
+    `slack` more times.
     """
 
     def __init__(self, rows: DataFrame, threshold: float, min_size: int) -> None:
@@ -72,7 +73,6 @@ class _PrefixIndex:
             F.expr("count(*) AS size"),
             F.expr(f"count(*) * {part} DIV {4 * whole} AS slack"),
             F.expr("bit_xor(shiftleft(1L, hash(member) & 63)) AS bitmap"),
-            F.expr("bit_xor(xxhash64(member)) AS fingerprint"),
         )
         described = self.hot_sets.join(
             skew_join(self.members, frequencies, ["member"]),
@@ -104,11 +104,17 @@ class _PrefixIndex:
         """Two prefix rows of each kind, so that one is left when the other is the set itself.
 
         Sets of one size that agree from a member on are equally similar to any set that first
-        meets them there. Sets that must be met several times have to agree in full.
+        meets them there. A set that others stand in for loses the end of its prefix, and with it
+        as much of its slack.
         """
-        kind = F.expr("if(slack > 0, fingerprint, xxhash64(rest_low, rest_high))")
-        kinds = self.prefixes.withColumn("kind", kind)
-        return top_per_group(kinds, ["member", "size", "kind"], ["set_id"], 2)
+        part, whole = self.ratio.as_integer_ratio()
+        kind = ["member", "size", "rest_low", "rest_high"]
+        kept = checkpoint(top_per_group(self.prefixes, kind, ["set_id"], 2))
+        ends = kept.groupBy("set_id").agg(F.expr("min(rest) AS last_rest"))
+        sizes = f"(size + {self.smallest_partner})"
+        least_overlap = f"({sizes} * {part} + {part + whole - 1}) DIV {part + whole}"
+        slack = F.expr(f"greatest(0, {least_overlap} - last_rest)")
+        return self.hot_sets.join(kept, ends).withColumn("slack", slack)
 
     def candidates(self, seekers: DataFrame, partners: DataFrame, eligible: str) -> DataFrame:
         """The pairs of a seeker `a` and a partner `b` that no filter rules out."""
