@@ -19,6 +19,8 @@ from tillroll.plans.scratch import checkpoint
 from tillroll.plans.skew import HotKeys, skew_join
 
 _RARE_UP_TO = 50
+_KEPT_PER_SLACK = 16
+_MOST_OF_A_KIND = 200
 
 
 def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -38,7 +40,7 @@ def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame
 def most_similar(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """For each set `a`, a most similar other set `b`, if one reaches the threshold.
 
-    Sets that are interchangeable as partners are represented by two of them, so a million equal
+    Sets that are interchangeable as partners are represented by a few of them, so a million equal
     sets give two million pairs and not half a trillion.
     """
     index = _PrefixIndex(rows, threshold, min_size)
@@ -73,6 +75,7 @@ class _PrefixIndex:
             F.expr("count(*) AS size"),
             F.expr(f"count(*) * {part} DIV {4 * whole} AS slack"),
             F.expr("bit_xor(shiftleft(1L, hash(member) & 63)) AS bitmap"),
+            F.expr("bit_xor(xxhash64(member)) AS fingerprint"),
         )
         described = self.hot_sets.join(
             skew_join(self.members, frequencies, ["member"]),
@@ -101,15 +104,18 @@ class _PrefixIndex:
         return self.prefixes.where(self._suffices("rest + slack", "size", "size"))
 
     def representatives(self) -> DataFrame:
-        """Two prefix rows of each kind, so that one is left when the other is the set itself.
+        """A few prefix rows of each kind; at least two, as one may be the seeker's own.
 
         Sets of one size that agree from a member on are equally similar to any set that first
-        meets them there. A set that others stand in for loses the end of its prefix, and with it
-        as much of its slack.
+        meets them there, so the rows left out could never give a better partner. A set that loses
+        the end of its prefix loses as much slack, though, and costs more to verify. So the more
+        slack is at stake, the more sets of a kind are kept, unless they are equal in full.
         """
         part, whole = self.ratio.as_integer_ratio()
+        unequal = top_per_group(self.prefixes, ["member", "size", "fingerprint"], ["set_id"], 2)
         kind = ["member", "size", "rest_low", "rest_high"]
-        kept = checkpoint(top_per_group(self.prefixes, kind, ["set_id"], 2))
+        ranked = top_per_group(unequal.drop("rank"), kind, ["set_id"], _MOST_OF_A_KIND)
+        kept = checkpoint(ranked.where(f"rank <= 2 + {_KEPT_PER_SLACK} * slack"))
         ends = kept.groupBy("set_id").agg(F.expr("min(rest) AS last_rest"))
         sizes = f"(size + {self.smallest_partner})"
         least_overlap = f"({sizes} * {part} + {part + whole - 1}) DIV {part + whole}"
