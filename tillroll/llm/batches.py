@@ -111,3 +111,9 @@ def gram_hashes(items: np.ndarray, width: int) -> np.ndarray:
         grams ^= grams >> 32
         grams += items[offset : offset + count]
     return grams * _MIXER
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. On hashes this is many times faster than `np.unique`."""
+    ordered = np.sort(values, axis=None)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,32 @@ from tillroll.session import shuffle_partitions
 BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A flat table with few rows per key, computed and measured so that rows can be joined to it.
+
+    Up to `spark.tillroll.broadcastBytes` (16 MB) it is broadcast and the rows stay where they are.
+    Beyond that both sides are shuffled, and hot keys are salted.
+    """
+
+    table: DataFrame
+    keys: list[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute the table now."""
+        table = materialize(table)
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20)))
+        return cls(table, list(keys), _size_in_memory(table) <= limit)
+
+    def join(self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join. `probe` is a cheaper table with the keys of `rows`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return skew_join(rows, self.table, self.keys, how, probe)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -21,16 +48,8 @@ def lookup_join(
     how: str = "inner",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join with a flat table that has few rows per key.
-
-    The table is computed now and measured. Up to `spark.tillroll.broadcastBytes` (16 MB) it is
-    broadcast and the rows stay where they are. Beyond that both sides are shuffled, and the keys
-    that are hot in `rows`, or in a cheaper `probe` with the same keys, are salted.
-    """
-    table = materialize(table)
-    if _size_in_memory(table) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20))):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return skew_join(rows, table, keys, how, probe)
+    """Join with a `Lookup` that is used only once."""
+    return Lookup.of(table, keys).join(rows, how, probe)
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:

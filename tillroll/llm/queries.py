@@ -12,9 +12,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, secret_scan, sentence_pieces, sharding, url_filter, warc
+from tillroll.llm import (
+    decontamination,
+    main_text,
+    near_duplicates,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    sharding,
+    toxicity,
+    url_filter,
+    warc,
+)
 from tillroll.llm.columns import or_empty
+from tillroll.llm.minhash import MinHash
 from tillroll.llm.piece_model import PieceModel
+from tillroll.llm.starter_pages import starter_pages
 from tillroll.llm.url_filter import ALLOW, BLOCK, Rule
 from tillroll.plans.scratch import scratch_path
 from tillroll.sources.shop import table_path
@@ -40,6 +53,12 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, on four-word shingles at a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words=4))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the known forms."""
 
@@ -74,6 +93,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the ids are `held_out`: their labels are never read."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.judge_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rule that fits or else by its host's standing."""
     pages = read_table(spark, data_dir, "pages")
@@ -111,6 +144,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.fit_content_model(starter_pages() + main_text.self_labelled_pages(pages))
+    return main_text.extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures of quality, and whether the rules and the classifier keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.assess_quality(docs, model).drop("text")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to 40 shuffled shards of equal length, and list where each one lies."""
     docs = read_table(spark, data_dir, "documents")
