@@ -46,7 +46,7 @@ class TextCnn:
         """Train on whole texts by stochastic gradient descent on the log loss.
 
         Max pooling passes gradient to one window per filter, so a rare word in long texts would
-        hardly ever get any. The first dimension therefore starts from `_trigger_odds`, and the
+        hardly ever get any. The first dimension therefore starts from `_evidence`, and the
         first filter starts by reading it. Without any text, every score is one half.
         """
         random = np.random.default_rng(seed)
@@ -55,7 +55,7 @@ class TextCnn:
         if not hashed:
             return model
         examples = [model._rows(text) for text in hashed]
-        model.embeddings[:, 0] = _trigger_odds(examples, labels, len(model.embeddings))
+        model.embeddings[:, 0] = _evidence(examples, labels, len(model.embeddings))
         model.filters[0] = np.eye(1, _SPAN * _DIMENSIONS) * 3
         model.output[0] = 3
         model.output_bias = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
@@ -139,21 +139,32 @@ def _recurring(texts: Sequence[np.ndarray]) -> np.ndarray:
     return distinct(held[1:][held[1:] == held[:-1]])
 
 
-def _trigger_odds(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """For each embedding, the chance that its word alone makes a text's label 1.
+def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """For each embedding, from 0 to 1, how surely its word alone makes a text's label 1.
 
-    This fits a noisy-or model by expectation maximization. A positive text's credit goes to the
-    words that explain it best, so those that merely keep bad company get next to none.
+    Most texts with the word must be positive, by a margin that none of so many words would reach by
+    chance, and other words must not explain them better.
     """
     held = [distinct(rows) for rows in examples]
-    holders = np.bincount(np.concatenate(held), minlength=size)
     positives = [held[row] for row in np.flatnonzero(labels)]
     words = np.concatenate([np.zeros(0, np.int32), *positives])
+    holders = np.maximum(np.bincount(np.concatenate(held), minlength=size), 1)
+    hits, usual = np.bincount(words, minlength=size), (labels.sum() + 1) / (len(labels) + 2)
+    share = np.clip(hits / holders, usual, 1 - 1e-9)
+    surprise = hits * np.log(share / usual) + (holders - hits) * np.log((1 - share) / (1 - usual))
     texts = np.repeat(np.arange(len(positives)), [len(text) for text in positives])
-    odds = np.full(size, 1e-3)
-    odds[0] = 0
-    for _ in range(40):
-        explained = 1 - 0.99 * np.exp(np.bincount(texts, np.log1p(-odds)[words]))
-        credit = odds * np.bincount(words, (1 / explained)[texts], size)
-        odds = credit / (holders + 3)
-    return np.maximum(credit - 1, 0) / np.maximum(holders, 1)
+    return share**2 * sigmoid(surprise - math.log(size)) * _noisy_or(words, texts, holders) ** 0.25
+
+
+def _noisy_or(words: np.ndarray, texts: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Each word's chance of causing the label 1, from which words the positive texts hold.
+
+    Expectation maximization gives a text's credit to the words that explain it best, so those that
+    merely keep bad company get next to none.
+    """
+    chances = np.full(len(holders), 1e-3)
+    chances[0] = 0
+    for _ in range(30):
+        explained = 1 - 0.99 * np.exp(np.bincount(texts, np.log1p(-chances)[words]))
+        chances *= np.bincount(words, (1 / explained)[texts], len(holders)) / (holders + 3)
+    return chances
