@@ -30,13 +30,15 @@ class Features(NamedTuple):
     def of(cls, text: str, word_hashes: np.ndarray) -> Features:
         """Square roots of the n-grams' shares, so that texts of any length weigh the same.
 
-        Words and characters each have half of the slots, and the last slot is the intercept.
+        Words and characters each have half of the slots, and the last slot is the intercept. All
+        doubled words also share one slot, so that stuffing is recognized whatever the word.
         """
         characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
         slots, values = [[2 << _HASH_BITS]], [[1.0]]
-        families = (word_hashes, _WORD_GRAMS), (characters, _CHARACTER_GRAMS)
-        for half, (items, widths) in enumerate(families):
-            grams = np.concatenate([gram_hashes(items, width) for width in widths])
+        doubled = np.zeros(np.count_nonzero(word_hashes[1:] == word_hashes[:-1]), np.uint64)
+        of_words = [*(gram_hashes(word_hashes, width) for width in _WORD_GRAMS), doubled]
+        of_characters = [gram_hashes(characters, width) for width in _CHARACTER_GRAMS]
+        for half, grams in enumerate(map(np.concatenate, (of_words, of_characters))):
             hashed = (grams >> 64 - _HASH_BITS).astype(np.int32)
             distinct, counts = np.unique(hashed, return_counts=True)
             slots.append(distinct + (half << _HASH_BITS))
