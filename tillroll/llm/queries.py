@@ -7,6 +7,7 @@ toxic), `benchmark` (item_id, text) and `pages` (page_id, url, html), each as `N
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def equivalent_sql(name: str) -> str:
+    """Plain DuckDB SQL for what the query of this name returns, if SQL can state it."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The vocabulary of 32,000 pieces in the given folder, by default that in TOKENIZER_DIR."""
     return PieceModel.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
