@@ -1,6 +1,7 @@
 """Reading payloads and times. The malformed JSON here is made up for the tests."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
@@ -25,6 +26,11 @@ NOT_ONE_OBJECT = [
     '{"UserId": "u"}{"UserId": "v"}',
     '{"UserId": "u"}, {"UserId": "v"}',
     '{"UserId": "u"}]}',
+    '{"UserId": "u"}],"x":[1',
+    '{"UserId": "u"},{}],"x":[1',
+    '{"UserId": "u"},{}]} junk',
+    '{"UserId": "u"}],"closed":true} junk',
+    '{}],"body":[{"UserId": "u"}',
     '{"UserId": "u", "TotalPrice": NaN}',
     '{"UserId": "u", "TotalPrice": 01}',
     '{"UserId": "line\nbreak"}',
@@ -32,6 +38,10 @@ NOT_ONE_OBJECT = [
 ]
 
 
+def with_repeated_key(doc):
+    return json.dumps(doc).replace("{", '{"Note": 1, "Note": 2, ', 1)
+
+
 def by_number(table, *columns):
     return [row[1:] for row in sorted(rows(table.select(table.columns[0], *columns)))]
 
@@ -61,6 +71,44 @@ def test_a_stray_element_spoils_only_its_own_line(spark):
     assert by_number(parsed, "products", "total_price") == [(lines, 10.0) for lines in expected]
 
 
+def test_a_repeated_key_beside_a_stray_element_spoils_nothing(spark):
+    lines = f"[5, {with_repeated_key(line_doc('a'))}, {json.dumps(line_doc('b'))}]"
+    parsed = decoding.parse_purchases(messages(spark, f'{{"Products": {lines}}}'))
+    assert by_number(parsed, "products.product_id") == [([None, "a", "b"],)]
+
+
+def damaged(doc, count):
+    """The document's JSON with random cuts and insertions, each with what a strict parser reads."""
+    scraps = [*'[]{},:"\\ 0e-', "", "null", '],"x":[', '},{"a":', '"Extra":1,']
+    dice = random.Random(count)
+    for _ in range(count):
+        text = json.dumps(doc)
+        for _ in range(dice.randint(1, 2)):
+            cut = dice.choice([len(text), *(dice.randrange(len(text)) for _ in range(5))])
+            text = text[:cut] + dice.choice(scraps) + text[cut + dice.choice([0, 0, 1, 9]) :]
+        try:
+            yield text, json.loads(text)
+        except ValueError:
+            yield text, None
+
+
+@pytest.mark.parametrize(
+    ("doc", "table", "read", "is_well_formed"),
+    [
+        (event_doc(), messages, decoding.parse_events, "parseable"),
+        (order_doc(), messages, decoding.parse_purchases, "parseable"),
+        (event_doc(), requests, intake.check_event_contract, "errors != 'payload'"),
+        ([order_doc(), 5], requests, intake.check_purchase_contract, "order_count IS NOT NULL"),
+        ([order_doc()], requests, intake.check_purchase_contract, "order_count IS NOT NULL"),
+    ],
+)
+def test_damaged_payloads_are_judged_as_by_a_strict_parser(spark, doc, table, read, is_well_formed):
+    texts, values = zip(*damaged(doc, 3000))
+    verdicts = by_number(read(table(spark, *texts)), F.expr(is_well_formed))
+    judged = zip(texts, values, verdicts, strict=True)
+    assert [text for text, value, (found,) in judged if found != isinstance(value, type(doc))] == []
+
+
 def test_times(spark):
     readings = {
         "2025-06-01T12:00:00": at("2025-06-01 12:00"),
@@ -105,6 +153,10 @@ def test_one_bad_order_rejects_the_whole_request(spark):
         ([counted(2.0), counted("3")], (True, 2, 0, None, 2)),
         ([order_doc(TotalPrice=-5, Products=[])], (True, 1, 0, None, 1)),
         ([good, counted(1.5), counted(True), counted("1.5")], (False, 4, 3, 1, 0)),
+        ([counted("1.0000000000000000001"), counted("15e-1")], (False, 2, 2, 0, 0)),
+        ([counted(text) for text in ("1.50e1", "300e-2", "-0.0", "+2.")], (True, 4, 0, None, 4)),
+        (f"[{with_repeated_key(good)}, 5]", (False, 2, 1, 1, 0)),
+        *((json.dumps([good]) + tail, no_array) for tail in ('],"x":[1', ',[{}]]} junk')),
         ([None, good], (False, 2, 1, 0, 0)),
         ([good, 5, [good], json.dumps(good), counted("2")], (False, 5, 3, 1, 0)),
         ([good, order_doc(Products="none"), order_doc(Products=[7])], (False, 3, 2, 1, 0)),

@@ -37,7 +37,17 @@ def checked(value: Column, shape: DataType) -> Column:
     number = F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double"))
     if isinstance(shape, DoubleType):
         return number
-    return F.when(number % 1 == 0, value.try_cast("decimal(38,0)"))
+    return F.when(number.isNotNull() & _is_whole(value), value.try_cast("decimal(38,0)"))
+
+
+def _is_whole(decimal: Column) -> Column:
+    """Judged by the digits, since a double loses a small fraction."""
+    digits = F.regexp_replace(decimal, r"[eE].*|\D", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    places = F.length(F.regexp_extract(decimal, r"\.(\d*)", 1)) - (F.length(digits) - significant)
+    exponent = F.regexp_extract(decimal, "[eE](.*)", 1).try_cast("double")
+    is_plain = decimal.rlike(r"\A-?\d+\z")
+    return is_plain | (significant == 0) | (places <= F.coalesce(exponent, F.lit(0)))
 
 
 def is_complete(value: Column, shape: DataType) -> Column:

@@ -1,15 +1,23 @@
 """JSON payloads: telling a malformed document from one that only has a mistyped field.
 
-`from_json` reports both faults alike and ignores whatever follows the first value. So a payload
-is parsed inside an envelope, which only closes properly around exactly one well-formed value.
+`from_json` reports both faults alike and ignores whatever follows the first value. So a payload is
+parsed inside an envelope: an array in which a seal must come second and last. A payload that closes
+the array loses the seal, and it can forge neither the seal nor the array, whose names are secret.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillroll.schemas import record
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+_UP_TO_TEXT_VALUE = rf'\G((?:[^"]++|{JSON_STRING}(?=\s*+:))*+){JSON_STRING}'
+_SECRET = f"s{token_hex(8)}"
+_TEXTS = ArrayType(StringType())
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,27 +25,30 @@ _STANDARD_JSON = {
 }
 
 
-def parse_envelope(payload: Column, shape: DataType) -> Column:
+def parse_envelope(payload: Column, shape: StructType | ArrayType) -> Column:
     """Parse a payload. Keep the result in a column and pass that to the functions below."""
-    wrapped = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
-    envelope = record(body=ArrayType(shape), closed=BooleanType(), fault=StringType())
+    sealable, seal = _sealed(shape)
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), payload, F.lit(f",{seal}]}}"))
+    envelope = record(**{_SECRET: ArrayType(sealable)}, fault=StringType())
     return F.from_json(wrapped, envelope, _STANDARD_JSON)
 
 
-def content(envelope: Column) -> Column:
+def content(envelope: Column, shape: StructType | ArrayType) -> Column:
     """What could be read of the payload, with nulls for its mistyped fields."""
-    return F.get(envelope["body"], 0)
+    return _unsealed(F.get(envelope[_SECRET], 0), shape)
 
 
-def flawless_content(envelope: Column) -> Column:
+def flawless_content(envelope: Column, shape: StructType | ArrayType) -> Column:
     """The payload if it is one well-formed value that fits the shape throughout, else null."""
-    fits = envelope["fault"].isNull() & envelope["closed"] & (F.array_size(envelope["body"]) == 1)
-    return F.when(fits, content(envelope))
+    body = envelope[_SECRET]
+    is_sealed = (F.array_size(body) == 2) & (_imprint(F.get(body, 1), shape) == _SECRET)
+    return F.when(envelope["fault"].isNull() & is_sealed, content(envelope, shape))
 
 
-def parse_flawless(payload: Column, shape: DataType) -> Column:
+def parse_flawless(payload: Column, shape: StructType | ArrayType) -> Column:
     """`flawless_content` in one step, for callers who have no use for a partial result."""
-    return F.get(F.transform(F.array(parse_envelope(payload, shape)), flawless_content), 0)
+    parsed = F.array(parse_envelope(payload, shape))
+    return F.get(F.transform(parsed, lambda envelope: flawless_content(envelope, shape)), 0)
 
 
 def is_json_object(payload: Column) -> Column:
@@ -45,19 +56,48 @@ def is_json_object(payload: Column) -> Column:
     return parse_flawless(payload, StructType()).isNotNull()
 
 
-def array_elements(payload: Column) -> Column:
-    """The elements of a well-formed JSON array as variants, else null."""
-    return parse_flawless(payload, ArrayType(VariantType()))
+def without_text(payload: Column) -> Column:
+    """Well-formed JSON with its keys intact and all its other strings emptied."""
+    return F.regexp_replace(payload, _UP_TO_TEXT_VALUE, '$1""')
+
+
+def array_objects(payload: Column) -> Column:
+    """Of a well-formed JSON array, each object's text and a null for any other element."""
+    return _objects(parse_flawless(payload, _TEXTS), parse_flawless(without_text(payload), _TEXTS))
 
 
 def objects_one_by_one(payload: Column, field: str, shape: StructType) -> Column:
     """Read the array of objects under `field` so that a stray element spoils only itself."""
 
-    def elements(kind: DataType) -> Column:
-        return F.from_json(payload, record(**{field: ArrayType(kind)}), _STANDARD_JSON)[field]
+    def elements(document: Column) -> Column:
+        return F.from_json(document, record(**{field: _TEXTS}), _STANDARD_JSON)[field]
+
+    objects = _objects(elements(payload), elements(without_text(payload)))
+    return F.transform(objects, lambda text: F.from_json(text, shape, _STANDARD_JSON))
+
+
+def _objects(elements: Column, emptied: Column) -> Column:
+    """Read as text, a string that quotes an object looks like one, until strings are emptied."""
+    return F.zip_with(elements, emptied, lambda text, bare: F.when(bare.startswith("{"), text))
+
+
+def _sealed(shape: StructType | ArrayType | StringType) -> tuple:
+    """The shape with room for the seal, and the JSON of a seal of that shape."""
+    if isinstance(shape, ArrayType):
+        element, seal = _sealed(shape.elementType)
+        return ArrayType(element), f"[{seal}]"
+    if isinstance(shape, StructType):
+        return StructType([*shape, StructField(_SECRET, StringType())]), f'{{"{_SECRET}":"{_SECRET}"}}'
+    return shape, f'"{_SECRET}"'
+
+
+def _unsealed(value: Column, shape: StructType | ArrayType | StringType) -> Column:
+    if isinstance(shape, ArrayType):
+        return F.transform(value, lambda element: _unsealed(element, shape.elementType))
+    return value.dropFields(_SECRET) if isinstance(shape, StructType) and shape.fields else value
 
-    def read(text: Column, value: Column) -> Column:
-        is_object = F.schema_of_variant(value).startswith("OBJECT")
-        return F.when(is_object, F.from_json(text, shape, _STANDARD_JSON))
 
-    return F.zip_with(elements(StringType()), elements(VariantType()), read)
+def _imprint(seal: Column, shape: StructType | ArrayType | StringType) -> Column:
+    if isinstance(shape, ArrayType):
+        return _imprint(F.get(seal, 0), shape.elementType)
+    return seal[_SECRET] if isinstance(shape, StructType) else seal

@@ -7,17 +7,14 @@ outlines are counted, and only the distinct ones are taken apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.payloads import is_json_object
+from tillroll.functions.payloads import JSON_STRING, is_json_object, without_text
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[\d-][\d.eE+-]*+'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)[\d-][\d.eE+-]*+'
 
 
 def _outline(payload: Column) -> Column:
     """Well-formed JSON with its keys intact, its strings emptied and its numbers set to 0."""
-    without_text = F.regexp_replace(payload, _UP_TO_TEXT_VALUE, '$1""')
-    return F.regexp_replace(without_text, _UP_TO_NUMBER, "$1 0")
+    return F.regexp_replace(without_text(payload), _UP_TO_NUMBER, "$1 0")
 
 
 def _entries(outline: Column, prefix: str) -> Column:

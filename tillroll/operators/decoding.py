@@ -21,13 +21,14 @@ def with_json_object(rows: DataFrame, shape: StructType, **rereads: Column) -> D
     the fields in `rereads` filled in by the given expression where they came out null.
     """
     envelope = F.col("_envelope")
-    partial = payloads.content(envelope)
+    partial = payloads.content(envelope, shape)
     for name, reread in rereads.items():
         partial = partial.withField(name, F.coalesce(partial[name], reread))
     salvaged = F.when(payloads.is_json_object(F.col("payload")), partial)
+    flawless = payloads.flawless_content(envelope, shape)
     return (
         rows.withColumn("_envelope", payloads.parse_envelope(F.col("payload"), shape))
-        .withColumn("doc", once(F.coalesce(payloads.flawless_content(envelope), salvaged)))
+        .withColumn("doc", once(F.coalesce(flawless, salvaged)))
         .drop("_envelope")
     )
 

@@ -34,8 +34,7 @@ def check_purchase_contract(requests: DataFrame) -> DataFrame:
     `order_count`, `bad_orders` and `first_bad`, a position from 0, are null if the payload is no
     JSON array. `n_sent` is the number of messages that the request gives.
     """
-    shape = ArrayType(ORDER_JSON)
-    orders = checked(_order_array(F.col("payload"), unchecked(shape)), shape)
+    orders = _checked_orders(F.col("payload"))
     verdicts = F.transform("orders", lambda order: is_complete(order, ORDER_JSON))
     return (
         requests.select("request_id", once(orders).alias("orders"))
@@ -53,11 +52,15 @@ def check_purchase_contract(requests: DataFrame) -> DataFrame:
     )
 
 
-def _order_array(payload: Column, shape: ArrayType) -> Column:
+def _checked_orders(payload: Column) -> Column:
     """The payload's elements in one parse, or one by one if some have the wrong structure."""
-    return F.coalesce(
-        payloads.parse_flawless(payload, shape), payloads.array_elements(payload).try_cast(shape)
+    shape = ArrayType(ORDER_JSON)
+    together = payloads.parse_flawless(payload, unchecked(shape))
+    singly = F.transform(
+        payloads.array_objects(payload),
+        lambda text: payloads.parse_flawless(text, unchecked(ORDER_JSON)),
     )
+    return checked(F.coalesce(together, singly), shape)
 
 
 def event_messages(checked_events: DataFrame) -> DataFrame:
