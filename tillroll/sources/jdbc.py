@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,18 @@ from tillroll.session import is_local
 
 JDBC_URL = "spark.tillroll.jdbc.url"
 
-_SHARD = "read_shard"
-_SHARDS = 1024
 _WRITE_ATTEMPTS = 3
+# Up to so many rows, one scan is quicker than building an index and planning ranges.
+_ROWS_PER_READ = 500_000
 _IN_PROCESS_URL = "jdbc:derby:memory:tillroll;create=true"
+# The databases that do not rename tables by the usual statement, by the scheme of their URL.
+_RENAMES = {
+    "db2": "RENAME TABLE {0} TO {1}",
+    "derby": "RENAME TABLE {0} TO {1}",
+    "mysql": "RENAME TABLE {0} TO {2}",
+    "sqlserver": "EXEC sp_rename '{0}', '{1}'",
+}
+_SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
 
 
 @dataclass(frozen=True)
@@ -32,37 +43,49 @@ class Database:
     connections: int = 8
 
 
-def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
-    """Replace a table with the rows, plus an evenly spread number by which reads are split.
+def write_jdbc(
+    rows: DataFrame, database: Database, table: str, split_by: str | None = None
+) -> None:
+    """Replace a table with exactly these rows and columns; a failure leaves it as it was.
 
-    A task whose executor is lost just after its commit runs again and inserts its rows twice. So
-    the table is counted afterwards, and written anew if the count is off.
+    The rows go to a staging table, which then takes the table's place in one transaction. A task
+    whose executor is lost just after its commit inserts its rows twice, so they are counted first,
+    and staged anew if the count is off. A large table gets an index on `split_by`, for `read_jdbc`.
     """
-    sharded = checkpoint(rows.withColumn(_SHARD, F.pmod(F.hash(*rows.columns), F.lit(_SHARDS))))
-    expected = sharded.count()
+    spark, rows = rows.sparkSession, checkpoint(rows)
+    expected, staging = rows.count(), f"{table}_{uuid4().hex[:8]}"
     options = {"numPartitions": str(database.connections), "batchsize": "10000", **database.options}
-    for _ in range(_WRITE_ATTEMPTS):
-        sharded.write.jdbc(database.url, table, "overwrite", options)
-        if _row_count(rows.sparkSession, database, table) == expected:
-            return
-    raise RuntimeError(f"{table} does not hold the {expected} rows written to it")
-
-
-def _row_count(spark: SparkSession, database: Database, table: str) -> int:
-    query = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-    return spark.read.jdbc(database.url, query, properties=dict(database.options)).first()[0]
-
-
-def read_jdbc(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Read a table: in parallel if `write_jdbc` wrote it, else as the database's options say."""
+    schema = _Schema(spark, database, table)
+    try:
+        for _ in range(_WRITE_ATTEMPTS):
+            rows.write.jdbc(database.url, staging, "overwrite", options)
+            if _row_count(spark, database, staging) == expected:
+                schema.swap(staging, table, split_by if expected > _ROWS_PER_READ else None)
+                return
+        raise RuntimeError(f"{staging} does not hold the {expected} rows written to it")
+    finally:
+        schema.discard(staging)
+
+
+def read_jdbc(
+    spark: SparkSession, database: Database, table: str, split_by: str | None = None
+) -> DataFrame:
+    """Read a table; a large one in ranges of the whole number `split_by` with equally many rows."""
     options = {"fetchsize": "10000", **database.options}
-    whole = spark.read.jdbc(database.url, table, properties=options)
-    if _SHARD not in whole.columns:
-        return whole
-    split = spark.read.jdbc(
-        database.url, table, _SHARD, 0, _SHARDS, database.connections, properties=options
-    )
-    return split.drop(_SHARD)
+    if split_by is None or _row_count(spark, database, table) <= _ROWS_PER_READ:
+        return spark.read.jdbc(database.url, table, properties=options)
+    column = _Schema(spark, database, table).quoted(split_by)
+    tally = f"(SELECT {column} AS held, COUNT(*) AS times FROM {table} GROUP BY {column}) tally"
+    shares = [part / database.connections for part in range(1, database.connections)] or [1.0]
+    quantiles = F.percentile("held", shares, F.col("times").cast("long"))
+    found = spark.read.jdbc(database.url, tally, properties=options).select(quantiles).first()[0]
+    cuts = sorted({int(cut) for cut in found or [0]})
+    ranges = [
+        f"{column} <= {cuts[0]} OR {column} IS NULL",
+        *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)),
+        f"{column} > {cuts[-1]}",
+    ]
+    return spark.read.jdbc(database.url, table, predicates=ranges, properties=options)
 
 
 def session_database(spark: SparkSession) -> Database:
@@ -79,3 +102,52 @@ def session_database(spark: SparkSession) -> Database:
     # Derby would otherwise leave a log in the working directory.
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     return Database(_IN_PROCESS_URL)
+
+
+def _row_count(spark: SparkSession, database: Database, table: str) -> int:
+    query = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
+    return spark.read.jdbc(database.url, query, properties=dict(database.options)).first()[0]
+
+
+class _Schema:
+    """The statements on whole tables that Spark's JDBC source has no call for, in its dialects."""
+
+    def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
+        self._jvm, self._database = spark._jvm, database
+        self._dialect = getattr(self._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+        self._connections = self._dialect.createConnectionFactory(self._options(table))
+
+    def quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def swap(self, staging: str, table: str, indexed: str | None) -> None:
+        index = f"{staging.rpartition('.')[2]}_split"
+        steps = [f"CREATE INDEX {index} ON {staging} ({self.quoted(indexed)})"] if indexed else []
+        name = table.rpartition(".")[2]
+        # Spark's own statement quotes the new name, which its reads and writes do not.
+        rename = _RENAMES.get(self._database.url.split(":")[1], "ALTER TABLE {0} RENAME TO {1}")
+        self._execute([*steps, *self._dropping(table), rename.format(staging, name, table)])
+
+    def discard(self, staging: str) -> None:
+        self._execute(self._dropping(staging))
+
+    def _dropping(self, table: str) -> list[str]:
+        with closing(self._connections.apply(-1)) as connection:
+            utilities = getattr(self._jvm, f"{_SPARK_JDBC}.JdbcUtils")
+            exists = utilities.tableExists(connection, self._options(table))
+        return [f"DROP TABLE {table}"] if exists else []
+
+    def _execute(self, statements: list[str]) -> None:
+        with closing(self._connections.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _options(self, table: str):
+        settings = {**self._database.options, "url": self._database.url, "dbtable": table}
+        as_scala = self._jvm.PythonUtils.toScalaMap(settings)
+        return getattr(self._jvm, f"{_SPARK_JDBC}.JdbcOptionsInWrite")(as_scala)
