@@ -8,11 +8,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, duck, event, order, purchases, rows, stored_events
-from tillroll.models import anomalies, embeddings, predictions, recommender
+from tests.support import (
+    assert_rows,
+    at,
+    duck,
+    event,
+    order,
+    purchases,
+    rows,
+    settings,
+    stored_events,
+)
+from tillroll.models import anomalies, embeddings, linear, predictions, recommender
+from tillroll.operators import networks
 from tillroll.operators.lines import products_by
 from tillroll.queries import baskets, customers, models
 from tillroll.queries.period import FORECAST_WEEK, HOLDOUT_START, RETURN_CUTOFF
+from tillroll.session import PAIR_TILE_SIZE
 from tillroll.sources import shop
 
 
@@ -67,6 +79,23 @@ def test_recommendations_beat_the_best_sellers_and_vary_more(spark, sample):
     assert len(set().union(*learned.values())) > len(set().union(*popular.values()))
 
 
+def test_recommendations_are_the_exact_best_of_their_model(spark, sample):
+    history = shop.purchases(spark, sample).where(before(HOLDOUT_START))
+    lines = Counter(map(tuple, products_by(history, "user_id").collect()))
+    users, products = (sorted(set(ids)) for ids in zip(*lines))
+    bought = np.log1p([[lines[user, product] for product in products] for user in users])
+    contents = products_per("order_id", history).values()
+    held = np.array([[product in basket for product in products] for basket in contents])
+    shared, buyers = held.T.astype(float) @ held, (bought > 0).sum(axis=0)
+    np.fill_diagonal(shared, 0)
+    for row in shared:
+        row[np.lexsort((-buyers, -row))[20:]] = 0
+    scores = bought @ (shared / (held.sum(axis=0)[:, None] + 5)) + buyers / len(users)
+    best = -np.sort(-np.where(bought > 0, 0, scores))[:, :10]
+    found = sorted(rows(models.learned_recommendations(spark, sample)))
+    assert [score for *_, score in found] == pytest.approx(best.ravel(), abs=1e-8)
+
+
 def test_recommendations_on_odd_rows_ignore_the_future(spark, odd_shop, either_path):
     orders = shop.purchases(spark, odd_shop)
     history = orders.where(before(HOLDOUT_START))
@@ -156,6 +185,12 @@ def test_predictions_on_odd_rows_stay_in_range(spark, odd_shop, query, highest):
     assert predicted and all(0 <= value <= highest for value in predicted)
 
 
+def test_linear_models_see_small_differences_in_a_feature(spark):
+    training = spark.range(10_000).selectExpr("id / 1e6 AS x", "id / 1e3 AS y")
+    error = linear.predicted_value(training, ["x"], "y") - F.col("y")
+    assert training.select(F.max(F.abs(error))).first()[0] < 0.05
+
+
 def test_predictions_fall_back_when_there_is_nothing_to_learn_from(spark):
     visit = stored_events(spark, event(1, time=HOLDOUT_START))
     orders = purchases(spark, order("o", "a", time=at("2025-06-01")))
@@ -192,6 +227,31 @@ def test_near_embeddings_predict_later_baskets(spark, sample):
     assert hits > 0.4 * len(trials) and hits > sum(bool(common & rest) for _, rest in trials)
 
 
+def test_embeddings_follow_one_formula_for_contexts_of_any_size(spark):
+    contexts = [range(2), range(1, 17), range(10, 27), range(5, 60), [60]]
+    orders = purchases(spark, *(order(str(c), [f"{p:02d}" for p in c]) for c in contexts))
+
+    def vectors(iterations):
+        learned = embeddings.product_embeddings(stored_events(spark), orders, 8, iterations)
+        return np.array([vector for *_, vector in rows(learned)])
+
+    ties = np.zeros((61, 61))
+    for context in contexts[:-1]:
+        ties[np.ix_(context, context)] += 1 / (len(context) - 1)
+    np.fill_diagonal(ties, 0)
+    degrees = ties.sum(axis=1) + 1
+    stepped = (ties + np.diag(degrees / 2)) @ (vectors(0) / np.sqrt(degrees)[:, None])
+    assert vectors(1) == pytest.approx(stepped / np.linalg.norm(stepped, axis=1, keepdims=True))
+
+
+def test_communities_ignore_repeated_rows_and_the_tile_size(spark):
+    placed = [order("1", "abcd"), order("2", "abc"), order("3", "defg"), order("4", "efg")]
+    expected = rows(networks.product_communities(purchases(spark, *placed)))
+    with settings(spark, {PAIR_TILE_SIZE: "3"}):
+        replayed = purchases(spark, *placed, *placed[:1] * 250)
+        assert rows(networks.product_communities(replayed)) == expected
+
+
 def test_every_product_of_odd_rows_gets_a_unit_vector(spark, odd_shop, either_path):
     seen = duck(odd_shop).sql(
         """SELECT attributes.product_id AS p FROM user_events WHERE session_id IS NOT NULL

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows, settings
-from tillroll.plans import lookups, pairs, similarity
+from tillroll.plans import communities, lookups, pairs, similarity
 from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.itemsets import frequent_sets
@@ -145,13 +145,27 @@ def test_communities_recover_loosely_joined_cliques(spark, either_path):
     cliques = [range(start, start + 6) for start in range(0, 36, 6)]
     ties = [pair for clique in cliques for pair in combinations(clique, 2)]
     ties += [(clique[0], (clique[-1] + 2) % 36) for clique in cliques]
-    edges = frame(spark, [(*pair, 1.0) for pair in ties], "a bigint, b bigint, weight double")
     found = defaultdict(set)
-    for node, community in louvain(edges).collect():
+    for node, community in louvain(memberships(spark, ties).toDF("set_id", "node")).collect():
         found[community].add(node)
     assert sorted(map(sorted, found.values())) == [list(clique) for clique in cliques]
 
 
+def test_modularity_from_counts_equals_that_of_the_listed_ties(spark):
+    dice = random.Random(2)
+    sets = [dice.sample(range(60), size) for size in (2, 2, 3, 5, 17, 40)]
+    arcs = [(a % 3, b % 3, 1 / (len(s) - 1)) for s in sets for a in s for b in s if a != b]
+    total = sum(map(len, sets))
+    volumes = [sum(weight for a, _, weight in arcs if a == side) for side in range(3)]
+    inside = sum(weight for a, b, weight in arcs if a == b)
+    seats = [(n, node, 1 / (len(s) - 1), 1) for n, s in enumerate(sets) for node in s]
+    graph = frame(spark, seats, "set_id int, node long, tie double, seats int")
+    level = communities._Level(graph, total)
+    division = level.divided(spark.range(60).selectExpr("id AS node", "id % 3 AS community"))
+    by_chance = sum((volume / total) ** 2 for volume in volumes)
+    assert division.modularity == pytest.approx(inside / total - by_chance)
+
+
 @pytest.fixture
 def overlapping_sets(monkeypatch):
     """Variations of a few themes, tiny to large, with copies and two very common members."""

@@ -2,7 +2,8 @@
 
 This is iterated random projection, as in FastRP (Chen et al., 2019). Every product starts from a
 random vector and repeatedly takes the weighted mean of its neighbours', so products with the same
-surroundings converge. No vocabulary or matrix is ever held in one place.
+surroundings converge. A context's vectors are summed once, and each member gets the mean of the
+others from that sum, so the work is linear however large a context is.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lines import products_by
 from tillroll.plans.ids import Codes
-from tillroll.plans.pairs import Sets, affinities, both_ways
-from tillroll.plans.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import HotKeys
 
-# Larger contexts, such as a crawler's session, join their products through a hub and not in pairs.
-_PAIRED_UP_TO = 16
 # The weight of a product's own vector beside all of its neighbours'.
 _INERTIA = 0.5
 
@@ -39,30 +37,33 @@ def product_embeddings(
     )
     products = checkpoint(appearances.groupBy("product_id").agg(F.expr("count(*) AS contexts")))
     code = Codes.fit(products, "product_id").of("product_id")
-    contexts = Sets.gather(appearances.withColumn("member", code), _PAIRED_UP_TO)
-    arcs = checkpoint(both_ways(affinities(contexts)))
-    hubs = HotKeys.find(arcs, ["a"])
+    large = HotKeys.find(appearances, ["set_id"])
+    ties = appearances.groupBy("set_id").agg(F.expr("try_divide(1, count(*) - 1) AS tie")).dropna()
+    members = materialize(large.join(appearances.select("set_id", code.alias("a")), ties))
+    hubs = HotKeys.find(members, ["a"])
 
-    nodes = checkpoint(
-        arcs.select("a", "weight")
-        .union(products.select(code, F.lit(1.0)))
+    nodes = materialize(
+        members.select("a", "tie")
+        .union(products.select(code, F.lit(0.0)))
         .groupBy("a")
-        .agg(F.expr("sum(weight) AS degree"))
+        .agg(F.expr("count(*) AS degree"), F.expr("sum(tie) AS own_share"))
     )
-    loops = nodes.selectExpr("a", "a AS b", f"{_INERTIA} * degree AS weight")
     axes = [f"x{axis}" for axis in range(dimensions)]
     vectors = nodes.selectExpr("*", *(f"signum(xxhash64(a, {seed}, '{x}')) AS {x}" for x in axes))
     length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
+    sums = [F.expr(f"sum(weight * {x}) AS {x}") for x in axes]
     for _ in range(iterations):
         # Popular products are damped, or everything would drift towards them.
-        sent = vectors.selectExpr("a", *axes, f"try_divide(1, {length} * sqrt(degree)) AS scale")
-        vectors = (
-            hubs.join(arcs.union(loops), sent)
-            .groupBy(F.col("b").alias("a"))
-            .agg(
-                F.expr("sum(weight) AS degree"),
-                *(F.expr(f"sum(weight * scale * {x}) AS {x}") for x in axes),
-            )
+        sent = vectors.withColumn("scale", F.expr(f"try_divide(1, {length} * sqrt(degree))"))
+        given = hubs.join(members, sent).withColumn("weight", F.expr("tie * scale"))
+        received = large.join(members, given.groupBy("set_id").agg(*sums))
+        # The contexts' sums include the product's own vector, which is taken out again here.
+        own = sent.withColumn("weight", F.expr(f"({_INERTIA} * degree - own_share) * scale"))
+        vectors = materialize(
+            received.selectExpr("a", *axes, "1D AS weight")
+            .unionByName(own, allowMissingColumns=True)
+            .groupBy("a")
+            .agg(F.expr("max(degree) AS degree"), F.expr("max(own_share) AS own_share"), *sums)
         )
     unit = vectors.selectExpr("*", f"{length} AS length").selectExpr(
         "a", f"transform(array({', '.join(axes)}), x -> nvl(try_divide(x, length), 0)) AS embedding"

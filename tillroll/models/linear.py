@@ -37,14 +37,10 @@ def predicted_value(training: DataFrame, features: Sequence[str], label: str) ->
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """All rows, with those that agree to a tenth in every feature merged into one of more weight.
-
-    Features are flags, shares and logarithms, so few distinct rows are left for the solver to
-    iterate over, however many there were.
-    """
+    """All rows, with identical ones merged into one of more weight."""
     names = [f"x{position}" for position in range(len(features))]
-    rounded = [f"rint(10 * double({text})) / 10 AS {name}" for text, name in zip(features, names)]
-    examples = rows.selectExpr(*rounded, f"double({label}) AS label")
+    values = [f"double({text}) AS {name}" for text, name in zip(features, names)]
+    examples = rows.selectExpr(*values, f"double({label}) AS label")
     merged = examples.groupBy(*examples.columns).agg(F.expr("count(*) AS weight"))
     vector = array_to_vector(F.array(*names)).alias("features")
     return checkpoint(merged.select(vector, "label", "weight"))

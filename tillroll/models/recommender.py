@@ -1,15 +1,15 @@
-"""Personal recommendations, in two stages.
+"""Personal recommendations from an item-to-item model (Deshpande and Karypis, 2004).
 
-Scoring every product for every customer would be quadratic. So each customer gets candidates: the
-products most often bought along with theirs, and the most popular that they lack. Tastes learned
-by implicit-feedback matrix factorization then rank those.
+The model holds each product's nearest neighbours, weighted by how likely a basket with the product
+also has the neighbour. A customer's score for a product sums those weights over what they bought,
+and adds the product's share of all customers. A product that neighbours none of theirs scores just
+that share, so the model's exact best are among those neighbours and the most popular products.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,68 +20,53 @@ from tillroll.plans.pairs import Sets, top_partners
 from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import checkpoint, materialize, materialize_counting
 from tillroll.plans.skew import HotKeys, skew_join
-from tillroll.session import shuffle_partitions
-from tillroll.sources.literals import literal_rows
 
-_PARTNERS = 4
+# So many baskets without the neighbour are imagined, so that one coincidence is no certainty.
+_SHRINKAGE = 5
 _RANKS_PER_ROW = 1000
-_RATINGS_PER_BLOCK = 50_000
-# ALS cuts the matrix into the square of this number of pieces.
-_MAX_BLOCKS = 2000
-_RESULT = "user_id string, rank int, product_id string, score double"
 
 
 def learned_recommendations(
-    purchases: DataFrame, cutoff: datetime, n: int = 10, factors: int = 16, seed: int = 42
+    purchases: DataFrame, cutoff: datetime, n: int = 10, neighbours: int = 20
 ) -> DataFrame:
-    """For each customer with orders before the cut-off, `n` products that are new to them."""
+    """For each customer with orders before the cut-off, the `n` best products new to them."""
     history = purchases.where(F.col("order_time") < instant(cutoff))
     owned = checkpoint(products_by(history, "user_id").groupBy("user_id", "product_id").count())
     # Products are numbered by popularity, so the first k numbers are the k most popular.
     popularity = owned.groupBy("product_id").agg(F.expr("count(*) AS buyers"))
     products = materialize(numbered(popularity, [F.desc("buyers"), "product_id"], "item"))
-    breadth = owned.groupBy("user_id").agg(F.expr("count(*) AS owns"))
-    users = materialize(numbered(breadth, ["user_id"], "user"))
-
-    coded = skew_join(skew_join(owned, users, ["user_id"]), products, ["product_id"], probe=owned)
-    ratings, size, _ = materialize_counting(
-        coded.selectExpr("user", "item", "log1p(count) AS rating")
+    users, customers, _ = materialize_counting(
+        owned.groupBy("user_id").agg(F.expr("count(*) AS owns"))
     )
-    if not size:
-        return literal_rows(purchases.sparkSession, [], _RESULT)
-    model = _factorize(ratings, size, factors, seed)
-    tastes = users.join(model.userFactors.toDF("user", "taste"), "user")
-    traits = products.join(model.itemFactors.toDF("item", "trait"), "item")
+    coded = skew_join(owned, products, ["product_id"])
+    bought = materialize(coded.select("user_id", "item", "count"))
 
     popular = _most_popular(users, n)
-    hot_items = HotKeys.find(popular.union(ratings.select("user", "item")), ["item"])
-    related = hot_items.join(ratings, _partners(history, products)).select("user", "partner")
-    candidates = (
-        popular.union(related)
-        .withColumn("owned", F.lit(False))
-        .union(ratings.selectExpr("user", "item", "true"))
-        .groupBy("user", "item")
-        .agg(F.expr("any(owned) AS owned"))
+    hot_items = HotKeys.find(popular.union(bought.select("user_id", "item")), ["item"])
+    related = hot_items.join(bought, _neighbour_weights(history, products, neighbours))
+    tastes = (
+        related.selectExpr("user_id", "neighbour AS item", "log1p(count) * weight AS taste")
+        .union(popular.selectExpr("*", "0D"))
+        .union(bought.selectExpr("user_id", "item", "NULL"))
+        .groupBy("user_id", "item")
+        .agg(F.expr("sum(taste) AS taste"), F.expr("any(taste IS NULL) AS owned"))
         .where("NOT owned")
     )
-    described = HotKeys.find(ratings, ["user"]).join(hot_items.join(candidates, traits), tastes)
-    match = " + ".join(f"double(taste[{axis}]) * trait[{axis}]" for axis in range(factors))
-    scored = described.selectExpr("user_id", "product_id", f"{match} AS score")
+    # Rounding keeps the order of additions from deciding ties.
+    score = F.round(F.col("taste") + F.col("buyers") / max(customers, 1), 9).alias("score")
+    scored = hot_items.join(tastes, products).select("user_id", "product_id", score)
     return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], n)
 
 
-def _factorize(ratings: DataFrame, size: int, factors: int, seed: int) -> ALSModel:
-    tasks = shuffle_partitions(ratings.sparkSession)
-    blocks = min(1 + size // _RATINGS_PER_BLOCK, tasks, _MAX_BLOCKS)
-    learner = ALS(rank=factors, maxIter=6, regParam=1.0, implicitPrefs=True, alpha=10.0, seed=seed)
-    return learner.setNumBlocks(blocks).fit(ratings)
-
-
-def _partners(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Each `item` with the few that share most baskets with it, as `partner`."""
+def _neighbour_weights(history: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
+    """Each `item` with those that share most baskets with it, the more popular first."""
     lines = skew_join(products_by(history, "order_id"), products, ["product_id"])
-    baskets = Sets.gather(checkpoint(lines.selectExpr("order_id AS set_id", "item AS member")))
-    return top_partners(baskets, _PARTNERS).selectExpr("a AS item", "b AS partner")
+    members = checkpoint(lines.selectExpr("order_id AS set_id", "item AS member"))
+    baskets = Sets.gather(members).reusable()
+    nearest = top_partners(baskets, neighbours).join(baskets.member_counts().toDF("a", "sets"), "a")
+    return nearest.selectExpr(
+        "a AS item", "b AS neighbour", f"shared / (sets + {_SHRINKAGE}) AS weight"
+    )
 
 
 def _most_popular(users: DataFrame, n: int) -> DataFrame:
@@ -92,4 +77,4 @@ def _most_popular(users: DataFrame, n: int) -> DataFrame:
     depth = f"owns + {n}"
     runs = users.selectExpr("*", f"explode(sequence(1, {depth}, {_RANKS_PER_ROW})) AS first")
     items = f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, {depth}))) AS item"
-    return runs.selectExpr("user", items)
+    return runs.selectExpr("user_id", items)

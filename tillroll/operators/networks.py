@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import baskets, pairs_with_popularity
+from tillroll.operators.baskets import basket_members, baskets, pairs_with_popularity
 from tillroll.operators.lines import products_by
-from tillroll.plans import pairs, similarity
+from tillroll.plans import similarity
 from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.ids import Codes
@@ -58,10 +58,12 @@ def product_communities(purchases: DataFrame, seed: int = 42) -> DataFrame:
     Ties are weighted so that a bulk order counts no more for a product than a small one. A product
     that shares no basket is a community of its own.
     """
-    sets = baskets(purchases).reusable()
-    products = checkpoint(sets.members().select("member").distinct())
+    members = checkpoint(basket_members(purchases).distinct())
+    products = checkpoint(members.select("member").distinct())
     codes = Codes.fit(products, "member")
-    labels = louvain(pairs.affinities(sets.mapped(codes.of)), seed=seed)
+    orders = Codes.fit(members.select("set_id").distinct(), "set_id")
+    coded = members.select(orders.of("set_id").alias("set_id"), codes.of("member").alias("node"))
+    labels = louvain(coded, seed=seed)
     placed = checkpoint(
         products.withColumn("node", codes.of("member"))
         .join(labels, "node", "left")

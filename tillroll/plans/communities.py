@@ -1,88 +1,123 @@
 """Communities of high modularity, by the Louvain method with simultaneous moves.
 
-Nodes move to the neighbouring community that raises modularity most. When few still want to move,
-every community becomes one node and the smaller graph is treated the same way.
+In the graph, every two members of a set are tied with the weight 1 / (size - 1). The ties are never
+listed: a node's weight to a community, and the modularity, follow from how many members each
+community has in each set. Nodes move for as long as that raises modularity. Then every community
+becomes one node, and so on until a whole level gains next to nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.plans.pairs import both_ways
+from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import materialize, materialize_counting
 from tillroll.plans.skew import HotKeys, skew_join
+from tillroll.session import hot_key_rows
 
 # If all nodes moved at once, neighbours would swap places for ever.
-_MOVING_PERCENT = 70
-_SETTLED_SHARE = 0.1
-
-
-def louvain(edges: DataFrame, levels: int = 3, sweeps: int = 6, seed: int = 42) -> DataFrame:
-    """The `community` of every `node`, from edges between `a` and `b` with a positive `weight`."""
-    arcs = materialize(both_ways(edges.select("a", "b", "weight")))
-    total = arcs.select(F.sum("weight")).first()[0]
-    membership = None
-    for level in range(levels):
-        hubs = HotKeys.find(arcs, ["a"])
-        labels, changed = _move_nodes(arcs, hubs, total, sweeps, seed + level * sweeps)
-        if membership is None:
-            membership = labels
-        else:
-            merged = skew_join(membership, labels.toDF("community", "merged"), ["community"])
-            membership = merged.selectExpr("node", "merged AS community")
-        if not changed or level == levels - 1:
+_MOVING_SHARE = 0.7
+# In one sweep a set proposes so many of its communities: the largest, with equals taking turns.
+_PROPOSALS = 16
+_ROUNDING = 1e-12
+
+
+def louvain(members: DataFrame, tolerance: float = 2e-3, seed: int = 42) -> DataFrame:
+    """The `community` of every `node` that shares a set, from distinct rows of `set_id`, `node`.
+
+    A sweep is kept only if it raises modularity, and a gain under `tolerance` ends the search.
+    """
+    sizes = members.groupBy("set_id").agg(F.expr("try_divide(1, count(*) - 1) AS tie")).dropna()
+    seats, total, _ = materialize_counting(
+        skew_join(members, sizes, ["set_id"]).withColumn("seats", F.lit(1))
+    )
+    membership, seeds = seats.selectExpr("node", "node AS community").distinct(), count(seed)
+    while total:
+        level = _Level(seats, total)
+        start = level.divided(seats.selectExpr("node", "node AS community").distinct())
+        end = level.improved(start, tolerance, seeds)
+        merged = skew_join(membership, end.labels.toDF("community", "merged"), ["community"])
+        membership = materialize(merged.selectExpr("node", "merged AS community"))
+        if end.modularity - start.modularity < tolerance:
             break
-        arcs = materialize(_contract(arcs, hubs, labels))
+        seats = end.held.withColumnsRenamed({"community": "node", "held": "seats"})
     return membership
 
 
-def _move_nodes(
-    arcs: DataFrame, hubs: HotKeys, total: float, sweeps: int, seed: int
-) -> tuple[DataFrame, bool]:
-    """Each node's community after some sweeps, and whether any node wanted to move at all."""
-    degrees = arcs.groupBy("a").agg(F.expr("sum(weight) AS degree"))
-    outward = materialize(hubs.join(arcs.where("a != b"), degrees))
-    labels, changed = degrees.selectExpr("a AS node", "degree", "a AS community"), False
-    for sweep in range(sweeps):
-        swept = _sweep(outward, hubs, labels, total, seed + sweep)
-        labels, nodes, restless = materialize_counting(swept, "restless")
-        changed = changed or restless > 0
-        if restless <= _SETTLED_SHARE * nodes:
-            break
-    return labels.select("node", "community"), changed
-
-
-def _sweep(arcs: DataFrame, hubs: HotKeys, labels: DataFrame, total: float, seed: int) -> DataFrame:
-    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    placed = labels.join(volumes, "community")
-    elsewhere = hubs.under("b").join(arcs, placed.selectExpr("node AS b", "community", "volume"))
-    # A node's own community is always on offer, measured without the node itself.
-    offers = placed.selectExpr(
-        "node", "degree", "community", "0D AS weight", "volume - degree AS volume", "true AS is_own"
-    ).union(elsewhere.selectExpr("a", "degree", "community", "weight", "volume", "false"))
-    gain = F.sum("weight") - F.max("degree") * F.min("volume") / F.lit(total)
-    # Far smaller than any real gain and far larger than rounding: it settles ties, for staying put.
-    nudge = F.expr("1e-9 * if(any(is_own), 2, hash(community) / 2147483648)")
-    return (
-        offers.groupBy("node", "community")
-        .agg((gain + nudge).alias("gain"), F.expr("max(if(is_own, degree, NULL)) AS own_degree"))
-        .groupBy("node")
-        .agg(
-            F.expr("max(own_degree) AS degree"),
-            F.expr("max_by(community, own_degree) AS own"),
-            F.expr("max_by(community, gain) AS best"),
+@dataclass(frozen=True)
+class _Division:
+    """Each node's community, and how many members of each set a community has `held`."""
+
+    labels: DataFrame
+    held: DataFrame
+    modularity: float
+
+
+class _Level:
+    """A graph in which a `node` stands for `seats` members of a set, `total` in all."""
+
+    def __init__(self, seats: DataFrame, total: int) -> None:
+        self._seats, self._total = seats, total
+        self._hubs, self._large_sets = self._hot(seats, "node"), self._hot(seats, "set_id")
+
+    def divided(self, labels: DataFrame) -> _Division:
+        placed = self._hubs.join(self._seats, labels).groupBy("set_id", "community", "tie")
+        held = materialize(placed.agg(F.expr("sum(seats) AS held")))
+        inside = F.expr("sum(tie * held * (held - 1))") / self._total
+        terms = held.groupBy("community").agg(inside - (F.sum("held") / self._total) ** 2)
+        return _Division(labels, held, terms.select(F.sum(terms[1])).first()[0])
+
+    def improved(self, division: _Division, tolerance: float, seeds: Iterator[int]) -> _Division:
+        share = _MOVING_SHARE
+        while True:
+            seed = next(seeds)
+            wishes = materialize(self._wishes(division, seed))
+            if share * 2 * wishes.select(F.sum("gain")).first()[0] / self._total < tolerance:
+                return division
+            moves = f"pmod(xxhash64(node, '{seed}'), 1000000) < {share * 1_000_000}"
+            swept = self.divided(wishes.selectExpr("node", f"if({moves}, best, own) AS community"))
+            gain = swept.modularity - division.modularity
+            if gain < -_ROUNDING:
+                share /= 2
+            elif gain > _ROUNDING:
+                division = swept
+                if gain < tolerance:
+                    return division
+
+    def _wishes(self, division: _Division, seed: int) -> DataFrame:
+        """Each node's `own` community, the `best` one proposed, and the least it would gain."""
+        held = division.held.drop("tie")
+        placed = self._hubs.join(self._seats, division.labels)
+        turn = [F.desc("held"), F.xxhash64("set_id", "community", F.lit(seed))]
+        proposals = top_per_group(held, ["set_id"], turn, _PROPOSALS)
+        # A node's own community is measured without the node itself.
+        at_home = self._large_sets.join(placed, held, also=["community"]).selectExpr(
+            "node", "community", "tie * seats * (held - seats) AS weight", "seats AS degree"
         )
-        .selectExpr(
-            "node",
-            "degree",
-            f"if(pmod(xxhash64(node, '{seed}'), 100) < {_MOVING_PERCENT}, best, own) AS community",
-            "best != own AS restless",
+        elsewhere = (
+            self._large_sets.join(placed.withColumnRenamed("community", "own"), proposals)
+            .where("community != own")
+            .selectExpr("node", "community", "tie * seats * held", "NULL")
+        )
+        ties = at_home.union(elsewhere).groupBy("node", "community")
+        offers = ties.agg(F.expr("sum(weight) AS weight"), F.expr("sum(degree) AS own_degree"))
+        degrees = self._seats.groupBy("node").agg(F.expr("sum(seats) AS degree"))
+        volumes = held.groupBy("community").agg(F.expr("sum(held) AS volume"))
+        offers = self._hot(held, "community").join(self._hubs.join(offers, degrees), volumes)
+        worth = f"weight - degree / {self._total} * (volume - nvl(own_degree, 0))"
+        # Far smaller than any real gain and far larger than rounding: it settles ties, for staying.
+        nudge = "1e-9 * nvl2(own_degree, 2, hash(community) / 2147483648)"
+        return offers.groupBy("node").agg(
+            F.expr("max_by(community, own_degree) AS own"),
+            F.expr(f"max_by(community, {worth} + {nudge}) AS best"),
+            F.expr(f"max({worth}) - max_by({worth}, own_degree) AS gain"),
         )
-    )
-
 
-def _contract(arcs: DataFrame, hubs: HotKeys, labels: DataFrame) -> DataFrame:
-    labelled = hubs.under("a").join(arcs, labels.toDF("a", "source"))
-    labelled = hubs.under("b").join(labelled, labels.toDF("b", "target"))
-    return labelled.groupBy("source", "target").agg(F.sum("weight")).toDF("a", "b", "weight")
+    def _hot(self, rows: DataFrame, key: str) -> HotKeys:
+        fits_one_task = self._total <= hot_key_rows(rows.sparkSession, self._total)
+        return HotKeys([key]) if fits_one_task else HotKeys.find(rows, [key])

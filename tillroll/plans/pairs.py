@@ -32,13 +32,13 @@ class Sets:
     oversized: DataFrame | None
 
     @classmethod
-    def gather(cls, rows: DataFrame, limit: int | None = None) -> Sets:
+    def gather(cls, rows: DataFrame) -> Sets:
         """Build sets from rows of `set_id` and a non-null `member`, which may repeat.
 
-        A set is oversized if it has more rows than `limit`, by default the session's tile size.
+        A set is oversized if it has more rows than the session's tile size.
         """
         rows = rows.select("set_id", "member", F.xxhash64("set_id").alias("_hash"))
-        too_long = F.col("count") > (limit or pair_tile_size(rows.sparkSession))
+        too_long = F.col("count") > pair_tile_size(rows.sparkSession)
         crowded = checkpoint(rows.groupBy("_hash").count().where(too_long).select("_hash"))
         if crowded.isEmpty():
             return cls.gather_ordinary(rows)
@@ -145,20 +145,6 @@ def top_partners(sets: Sets, n: int) -> DataFrame:
     return top_per_group(both_ways(_counts_for_top(sets, n)), ["a"], [F.desc("shared"), "b"], n)
 
 
-def affinities(sets: Sets) -> DataFrame:
-    """Edges `a`, `b` over which each member spreads a `weight` of 1 per set it shares.
-
-    Members must be 64-bit codes. An oversized set is a node of its own, tied to each member.
-    """
-    sets = sets.shared_only()
-    # Pairs carry their set's id along, and all that matters of a set here is its size.
-    sized = Sets(sets.ordinary.withColumn("set_id", F.expr("struct(size(members) AS size)")), None)
-    edges = pairs(sized).groupBy("a", "b").agg(F.expr("sum(1 / (set_id.size - 1)) AS weight"))
-    if sets.oversized is None:
-        return edges
-    return edges.union(sets.oversized.selectExpr("xxhash64('set', set_id)", "member", "1D"))
-
-
 def both_ways(rows: DataFrame) -> DataFrame:
     """Every row as it is, and again with `a` and `b` swapped."""
     others = [name for name in rows.columns if name not in ("a", "b")]

@@ -161,10 +161,12 @@ class _PrefixIndex:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, with their exact overlap."""
+        candidates = checkpoint(candidates)
+        sought = self.hot_sets.under("a").join(self.members.toDF("a", "member"), candidates)
+        # A crowd of alike sets all seek the same few representatives.
+        favourites = HotKeys.find(candidates, ["b"])
         return (
-            self.hot_sets.under("a")
-            .join(self.members.toDF("a", "member"), candidates)
-            .join(self.members.toDF("b", "member"), ["b", "member"], "left_semi")
+            favourites.join(sought, self.members.toDF("b", "member"), "left_semi", also=["member"])
             .groupBy("a", "b", "sizes")
             .agg(F.expr("count(*) AS shared"))
             .where(self._suffices("shared", "sizes", "0"))

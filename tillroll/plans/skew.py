@@ -57,12 +57,14 @@ class HotKeys:
         last = F.when(self.matches(), self.tasks - 1).otherwise(0)
         return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join with a table that has few rows per key."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left, semi or anti join, on the keys and on `also`, that splits hot `rows`."""
+        on = [*self.keys, *also]
         if not self:
-            return rows.join(lookup, list(self.keys), how)
-        joined = self.salted(rows).join(self.replicated(lookup), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+            return rows.join(lookup, on, how)
+        return self.salted(rows).join(self.replicated(lookup), [*on, "_salt"], how).drop("_salt")
 
     def _bucket(self) -> Column:
         bits = (_BUCKETS_PER_TASK * self.tasks).bit_length()
