@@ -33,6 +33,13 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
         assert "row_number(), 10, Partial" in plan_of(name)
 
 
+def test_the_sales_report_scans_the_store_twice(spark, data_root, capsys):
+    report = all_queries()["sales_report"](spark, str(data_root / "sf0.001"))
+    report.collect()
+    report.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 2
+
+
 def test_filters_do_not_parse_payloads_again(plan_of):
     filtered, unfiltered = plan_of("valid_purchases"), plan_of("parse_purchases")
     assert filtered.count("from_json") == unfiltered.count("from_json") > 0

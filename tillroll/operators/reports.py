@@ -3,43 +3,69 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import at_cents
 from tillroll.operators import sales
-from tillroll.plans.ranking import top
+from tillroll.plans.ranking import top, top_per_group
+from tillroll.sources.literals import literal_rows
 
 
 def sales_report(purchases: DataFrame, as_of: datetime | None = None, n: int = 10) -> DataFrame:
     """Best sellers, payment types, the last hour's top customers, repeat customers and time range.
 
     There is one row per `section` and `item`. The time range fills `moment`, the rest `amount`.
+    The store is scanned twice: once for its lines, and once for the orders' own columns.
     """
+    return _line_sections(purchases, n).union(_order_sections(purchases, as_of, n))
 
-    def section(name: str, rows: DataFrame, item: str, amount: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS section",
-            f"{item} AS item",
-            f"double({amount}) AS amount",
-            "timestamp(NULL) AS moment",
-        )
 
-    best = sales.top_products(purchases, n)
-    payments = sales.payment_type_counts(purchases)
-    spenders = sales.top_recent_customers(purchases, as_of, n=n)
-    regulars = sales.multi_repeat_customers(purchases)
-    sections = [
-        section("top_products", best, "product_id", "total_sold"),
-        section("payment_types", payments, "payment_type", "order_count"),
-        section("top_recent_customers", spenders, "user_id", "total_spent"),
-        section("multi_repeat_customers", regulars, "user_id", "distinct_products"),
-        sales.purchase_time_range(purchases).selectExpr(
-            "'time_range'", "stack(2, 'min', double(NULL), min_time, 'max', double(NULL), max_time)"
-        ),
-    ]
-    return reduce(DataFrame.union, sections)
+def _line_sections(purchases: DataFrame, n: int) -> DataFrame:
+    # Both sections need these rows unfiltered, so Spark shuffles them once and reads that twice.
+    bought = sales.customer_product_counts(purchases)
+    best = sales.top_stored_products(bought, "total_count", n).selectExpr(
+        "'top_products' AS section", "product_id AS item", "double(total_purchased_count) AS amount"
+    )
+    regulars = (
+        bought.groupBy("user_id")
+        .agg(F.expr("count_if(total_count > 1 AND product_id IS NOT NULL) AS repeated"))
+        .where("repeated > 1")
+        .selectExpr("'multi_repeat_customers'", "user_id", "repeated")
+    )
+    return best.union(regulars).selectExpr("*", "timestamp(NULL) AS moment")
+
+
+def _order_sections(purchases: DataFrame, as_of: datetime | None, n: int) -> DataFrame:
+    spender = F.when(sales.is_recent(as_of), F.struct("user_id")).alias("spender")
+    groups = purchases.groupBy("payment_type", spender).agg(
+        F.expr("double(count(*)) AS orders"),
+        F.expr("sum(total_price) AS spent"),
+        F.expr("min(order_time) AS earliest"),
+        F.expr("max(order_time) AS latest"),
+    )
+    shares = """stack(4,
+        'payment_types', payment_type, orders, NULL,
+        nvl2(spender, 'top_recent_customers', NULL), spender.user_id, spent, NULL,
+        'time_range', 'min', NULL, earliest,
+        'time_range', 'max', NULL, latest) AS (section, item, amount, moment)"""
+    ends = [("time_range", end) for end in ("min", "max")]
+    even_if_empty = literal_rows(purchases.sparkSession, ends, "section string, item string")
+    totals = (
+        groups.selectExpr(shares)
+        .where("section IS NOT NULL")
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("section", "item")
+        .agg(
+            F.expr("sum(amount) AS amount"),
+            F.expr("if(item = 'min', min(moment), max(moment)) AS moment"),
+        )
+        # Only the customers compete for places. Any other item is alone in its contest.
+        .withColumn("contest", F.expr("if(section = 'top_recent_customers', NULL, item)"))
+    )
+    ranked = top_per_group(totals, ["section", "contest"], [at_cents("amount").desc(), "item"], n)
+    return ranked.select("section", "item", "amount", "moment")
 
 
 def dashboard_chart_data(purchases: DataFrame, n: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import at_cents, exact_money
@@ -74,8 +74,13 @@ def recent_orders(
     purchases: DataFrame, as_of: datetime | None = None, lookback: timedelta = HOUR
 ) -> DataFrame:
     """The orders from `lookback` before `as_of`, by default now, up to it, both ends included."""
+    return purchases.where(is_recent(as_of, lookback))
+
+
+def is_recent(as_of: datetime | None = None, lookback: timedelta = HOUR) -> Column:
+    """Whether an order is among the `recent_orders`."""
     as_of = as_of or datetime.now(UTC)
-    return purchases.where(F.col("order_time").between(instant(as_of, -lookback), instant(as_of)))
+    return F.col("order_time").between(instant(as_of, -lookback), instant(as_of))
 
 
 def top_recent_customers(
