@@ -21,6 +21,7 @@ from tillroll.llm.tree_crf import Forest
 ONE, TWO, NOISE = prose(1, 70), prose(2, 50), prose(3, 25)
 STORY = f"<h1>Fish &amp; chips</h1><p>{ONE}</p><p>Yes.</p><h2>More</h2><p>{TWO}</p>"
 TEXT = f"Fish & chips\n\n{ONE}\n\nYes.\n\nMore\n\n{TWO}"
+UNCLOSED = STORY.replace("</p>", "<br>").replace("<p>", "<p><b>")
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>About us</a><li><a href=/b>Shop</a></ul>"
 
 LAYOUTS = {
@@ -30,8 +31,8 @@ LAYOUTS = {
         <aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>""",
     "named": f"""<div id=cookieBar>{NOISE}</div><div class="page has-sidebar"><div class=topnav>
         {MENU}</div><div class=post-content>{STORY}</div><div id=sidebar>{NOISE}</div></div>""",
-    "unmarked": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3>{STORY}</div><div class=x4>
-        <h3>Popular</h3>{MENU}</div></div><div class=x5>All rights reserved.</div>""",
+    "unmarked": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3>{STORY}</div>
+        <div class=x4><h3>Popular</h3>{MENU}</div></div><div class=x5>All rights reserved.</div>""",
     "unmarked comments": f"""<div>{MENU}</div><div>{STORY}</div><div><h3>2 replies</h3>
         {f"<div><div><a href=/u>someone</a></div><p>{NOISE}</p></div>" * 2}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td colspan=2>Copyright</table>",
@@ -43,7 +44,7 @@ LAYOUTS = {
         <p hidden>{NOISE}</p><script>w("<p>x</p>")</script><aside>{NOISE}</aside><h2>""",
     )
     + f"<div class=share>{MENU}</div><div id=comments><p>{NOISE * 9}</p></div></article>",
-    "unclosed": f"<nav>{MENU}</nav><article>{STORY.replace('</p>', '<br>').replace('<p>', '<p><b>')}",
+    "unclosed": f"<nav>{MENU}</nav><article>{UNCLOSED}",
 }
 
 
@@ -73,7 +74,7 @@ def test_most_blocks_of_held_out_pages_are_right(spark, model):
 
 def test_the_model_learns_what_its_labels_say(spark):
     def page(seed):
-        return f"<div><p>{prose(seed)}</p><pre>{prose(seed + 200)}</pre><p>{prose(seed + 99)}</p></div>"
+        return f"<div><p>{prose(seed)}<pre>{prose(seed + 200)}</pre><p>{prose(seed + 99)}</div>"
 
     def text(seed):
         return f"{prose(seed)}\n\n{prose(seed + 99)}"
@@ -95,7 +96,7 @@ def test_odd_rows(spark, model):
     assert_rows(found.select("text", "n_chars", "row"), [(t, len(t), "row") for _, t in cases])
 
 
-PIECES = "<p> </p> <li> <td> <div </div> <svg> <a-b> <br/> <![x <!-- &#9999999999 hidden > x".split()
+PIECES = "<p> </p> <li> <td> <div </div> <svg> <a-b> <br/> <![x <!-- &#99 hidden > x".split()
 
 
 @given(st.lists(st.sampled_from([*PIECES, " ", "9" * 5000])).map("".join))

@@ -64,7 +64,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", NATIVE)
-def test_native_queries_run_no_python_and_no_cross_join(spark, data_root, monkeypatch, capsys, query):
+def test_no_python_and_no_cross_join_in_any_step(spark, data_root, monkeypatch, capsys, query):
     write = DataFrameWriter.parquet
 
     def explain_and_write(writer, path):

@@ -36,7 +36,8 @@ def known_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-PARTS = ["token", "Api_KEY", "PASSWD", "toKen", "=", ": ", " ", '"', "AKIA", "Q7ZX3L", "😀", "ab12" * 4]
+NAMES = ["token", "Api_KEY", "PASSWD", "to\N{KELVIN SIGN}en"]
+PARTS = [*NAMES, "=", ": ", " ", '"', "AKIA", "Q7ZX3L", "😀", "ab12" * 4]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
@@ -96,7 +97,8 @@ def test_the_allow_list_leaves_known_forms_alone():
 
 def test_odd_rows_are_scanned_whole_and_redacted(spark):
     long = prose(1, 500_000)
-    table_rows = [(1, None), (None, ""), *[(2, f"😀 {RANDOM_KEY}!")] * 2, (3, f"{long} token={'f' * 32}")]
+    table_rows = [(1, None), (None, ""), *[(2, f"😀 {RANDOM_KEY}!")] * 2]
+    table_rows.append((3, f"{long} token={'f' * 32}"))
     table = with_clashing(docs(spark, table_rows), "secrets", "changed")
     end = len(long) + 39
     spans = [(1, []), (None, []), *[(2, [("entropy", 2, 33)])] * 2]
@@ -105,7 +107,8 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark):
 
     clean = redact_secrets(table)
     assert clean.columns == table.columns
-    redacted = [(1, None), (None, ""), *[(2, "😀 [REDACTED]!")] * 2, (3, f"{long} token=[REDACTED]")]
+    redacted = [(1, None), (None, ""), *[(2, "😀 [REDACTED]!")] * 2]
+    redacted.append((3, f"{long} token=[REDACTED]"))
     assert_rows(clean.select("doc_id", "text"), redacted)
 
 
@@ -114,7 +117,8 @@ def test_the_query_lists_spans_and_digests_the_known_ones(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(1, text, None, None, None)])
     known = "assign:40:72,hex:40:72,access:73:89"
     digest = hashlib.sha256(known.encode()).hexdigest()
-    assert rows(queries.secret_spans(spark, folder)) == [(1, 1, 1, 1, digest, f"entropy:0:31,{known}")]
+    expected = 1, 1, 1, 1, digest, f"entropy:0:31,{known}"
+    assert rows(queries.secret_spans(spark, folder)) == [expected]
 
 
 def test_ordinary_prose_gives_no_entropy_spans(spark, sample):

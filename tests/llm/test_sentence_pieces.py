@@ -54,6 +54,15 @@ def test_runs_and_joined_pieces_encode_as_in_the_library(model, encoder, library
     assert encoded == library.encode(texts)
 
 
+def merged(parts, scores):
+    pairs = enumerate(map("".join, pairwise(parts)))
+    options = [(-scores[pair], at, pair) for at, pair in pairs if pair in scores]
+    if not options:
+        return parts
+    _, at, pair = min(options)
+    return merged([*parts[:at], pair, *parts[at + 2 :]], scores)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_table_equals_plain_merging_for_any_scores(seed):
     dice = Random(seed)
@@ -64,10 +73,7 @@ def test_the_table_equals_plain_merging_for_any_scores(seed):
     encoder = PieceEncoder(PieceModel(pieces, [0, 0, 0, *scores.values()], kinds))
     for _ in range(500):
         text = "".join(dice.choices("ab ", k=dice.randint(1, 25)))
-        parts = list("▁" + text.replace(" ", "▁"))
-        while options := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-            at = min(options)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts = merged(list("▁" + text.replace(" ", "▁")), scores)
         assert [pieces[each] for each in np.frombuffer(encoder.encode(text), "<u4")[1:-1]] == parts
 
 
@@ -97,7 +103,8 @@ def test_null_ids_decode_to_nothing(spark, model):
 
 def test_a_model_of_another_type_is_refused(model_file, tmp_path):
     # The model's type is changed to unigram for the test.
-    changed = model_file.read_bytes().replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01")
+    vocabulary_size = b"\x20\x80\xfa\x01"
+    changed = model_file.read_bytes().replace(b"\x02" + vocabulary_size, b"\x01" + vocabulary_size)
     (tmp_path / "unigram.model").write_bytes(changed)
     with pytest.raises(ValueError, match="not of type BPE"):
         PieceModel.load(tmp_path / "unigram.model")

@@ -89,5 +89,5 @@ def test_the_sample_is_sharded_whole(spark, sample):
     table = queries.read_table(spark, sample, "documents").select("doc_id", "text").collect()
     assert_even_and_gapless(placed, 40, len(table))
     contents = [(doc_id, text.encode()) for doc_id, text in table]
-    expected = [(doc_id, len(data) + 16, zlib.crc32(data), "rows", None) for doc_id, data in contents]
+    expected = [(key, len(data) + 16, zlib.crc32(data), "rows", None) for key, data in contents]
     assert_rows(placed.drop("shard", "slot"), expected)

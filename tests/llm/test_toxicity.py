@@ -2,6 +2,7 @@
 
 from copy import deepcopy
 from random import Random
+from shutil import copyfile
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ def test_one_insult_counts_anywhere_in_any_spelling_and_length(spark, model):
 
 def test_wider_filters_learn_what_depends_on_word_order():
     model = fitted([("wug blick", 1), ("blick wug", 0), ("wug", 0), ("blick", 0)])
-    ordered, *others = scores(model, *(holding(p, "new") for p in ("wug blick", "blick wug", "wug")))
+    texts = (holding(phrase, "new") for phrase in ("wug blick", "blick wug", "wug"))
+    ordered, *others = scores(model, *texts)
     assert ordered > 0.7 > 0.3 > max(others)
 
 
@@ -109,5 +111,5 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, data_root
     assert 2 * (predicted * toxic).sum() / (predicted + toxic).sum() > 0.85
 
     write_corpus(tmp_path, labels=labels.join(scored.where("held_out"), "doc_id", "anti").collect())
-    (tmp_path / "documents.parquet").write_bytes((data_root / "sf0.1/documents.parquet").read_bytes())
+    copyfile(f"{source}/documents.parquet", tmp_path / "documents.parquet")
     assert_rows(queries.toxicity_scores(spark, str(tmp_path)), rows(scored))

@@ -41,7 +41,7 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path):
 
 def test_only_endorsing_links_to_other_hosts_are_edges(spark):
     html = """<a href="http://One.org/a"><A class=x HREF='//two.org'><a href=https://three.org?q>
-        <a href="/own"><a href="http://self.org/"><a href="mailto:x@no.org"><a href="http://one.org">
+        <a href="/own"><a href="http://self.org/"><a href="mailto:x@no.org"><a href="//one.org">
         <a rel="noopener nofollow" href="http://no.org"><a href="/go?u=http://no.org">
         <!-- <a href="http://no.org"> --><script>'<a href="http://no.org">'</script>"""
     found = host_links(frame(spark, [(1, "http://self.org/", html)], TABLES["pages"]))
@@ -60,7 +60,8 @@ def test_reputation_solves_the_pagerank_equations(spark, either_join):
         return np.linalg.solve(np.eye(size) - 0.5 * shares.T, np.isin(range(size), starts))
 
     named = [(str(a), str(b)) for a, b in edges] + [(None, "1"), ("1", None)]
-    seeds = [("1", True), ("1", True), ("2", True), ("0", True), ("0", False), (None, True), ("3", None)]
+    seeds = [("1", True), ("1", True), ("2", True), ("0", True), ("0", False)]
+    seeds += [(None, True), ("3", None)]
     links = frame(spark, named, "source string, target string")
     found = np.zeros((size, 2))
     for host, *scores in host_reputation(links, frame(spark, seeds, SEEDS), 0.5).collect():

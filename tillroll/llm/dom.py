@@ -11,12 +11,13 @@ from typing import NamedTuple
 TEXT = "#text"
 CHROME, HEADER, MAIN = "chrome", "header", "main"
 
-# HTML elements that start a block, that have no end tag, and whose content is never prose.
+# HTML elements that start a block, are headings, have no end tag, or never hold prose.
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MUTED = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
@@ -152,7 +153,9 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 def _hint(tag: str, attributes: dict[str, str | None]) -> str:
-    names = [tag, *(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))]
+    # A heading's id usually spells its text, as in "related-work", and says nothing of its role.
+    telling = ["class", "role", "itemprop", *([] if tag in _HEADINGS else ["id"])]
+    names = [tag, *(attributes.get(name) or "" for name in telling)]
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
     for hint, known in (CHROME, _CHROME_WORDS), (HEADER, _HEADER_WORDS), (MAIN, _MAIN_WORDS):
         if not words.isdisjoint(known):

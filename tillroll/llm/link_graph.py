@@ -58,9 +58,9 @@ def host_reputation(
 
 def _weighted_edges(links: DataFrame, damping: float) -> tuple[DataFrame, HotKeys]:
     """Both graphs in one table, so that one join moves trust forwards and distrust backwards."""
-    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, neighbour)"
+    both_ways = "stack(2, true, source, target, false, target, source)"
     distinct = links.select("source", "target").where("source != target").distinct()
-    edges = materialize(distinct).selectExpr(both_ways)
+    edges = materialize(distinct).selectExpr(both_ways).toDF("trusted", "host", "neighbour")
     hubs = HotKeys.find(edges, _NODE)
     shares = materialize(edges.groupBy(*_NODE).agg((damping / F.count("*")).alias("share")))
     return materialize(hubs.join(edges, shares)), hubs

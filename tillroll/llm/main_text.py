@@ -28,7 +28,7 @@ _BLOCK_BREAK = "\n\n"
 
 
 def fit_content_model(labelled: Iterable[tuple[str, str]]) -> TreeCrf:
-    """Fit on at least one pair of a page's html and its main text, with blank lines between blocks."""
+    """Fit on pairs of a page's html and its main text, which has blank lines between blocks."""
     pages, states = [], []
     for html, main_text in labelled:
         pages.append(parse_page(html))
@@ -94,7 +94,7 @@ def _states(nodes: Sequence[Node], blocks: set[str]) -> list[int]:
 
 
 def _labelled_leaves(nodes: Sequence[Node], blocks: set[str]) -> list[bool]:
-    """The leaves with a labelled text. One that a menu or an advert repeats does not count there."""
+    """The leaves with a labelled text. Where a menu or advert repeats one, it does not count."""
     in_chrome = inherited(nodes, [hint == CHROME for hint in trusted_hints(nodes)])
     in_the_open = {node.text for node, out in zip(nodes, in_chrome) if not out}
     return [

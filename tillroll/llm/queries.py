@@ -56,7 +56,8 @@ def equivalent_sql(name: str) -> str:
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The vocabulary of 32,000 pieces in the given folder, by default that in TOKENIZER_DIR."""
-    return PieceModel.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return PieceModel.load(Path(folder, "piece_bpe_32k.model"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ class _Page:
         column = choice([column, column, self._part("main", column), _element("div", column)])
         columns = self._random.sample([column, maybe(0.55, self._sidebar)], 2)
         as_table = _element("table", _element("tr", "".join(_element("td", c) for c in columns)))
-        middle = choice(["".join(columns)] * 4 + [_element("div", "".join(columns))] * 3 + [as_table])
+        side_by_side = "".join(columns)
+        middle = choice([side_by_side] * 4 + [_element("div", side_by_side)] * 3 + [as_table])
         page = top + middle + maybe(0.85, self._footer) + maybe(0.1, self._notice)
         page = choice([page, page, _element("div", page)])
         return _element("html", _element("body", page)), "\n\n".join(self._main_text)
@@ -67,10 +68,10 @@ class _Page:
         return self._part(choice(["article"] * 4 + ["main"]), head + body)
 
     def _article_block(self, paragraph: str) -> str:
-        content, several = self._content, self._several
+        content, several, choice = self._content, self._several, self._random.choice
         rare = [
-            lambda: content(self._random.choice(["h2", "h3", "h4"]), 6) + content(paragraph, 60),
-            lambda: _element(self._random.choice(["ul", "ol"]), several(5, lambda: content("li", 9))),
+            lambda: content(choice(["h2", "h3", "h4"]), 6) + content(paragraph, 60),
+            lambda: _element(choice(["ul", "ol"]), several(5, lambda: content("li", 9))),
             lambda: _element("blockquote", content("p", 30)),
             lambda: _element("figure", content("figcaption", 10)),
             lambda: _element("dl", content("dt", 3) + content("dd", 15)),
@@ -82,8 +83,8 @@ class _Page:
             lambda: content(paragraph, 40) + self._interruption(),
         ]
         if self._random.random() < 0.3:
-            return self._random.choice(rare)()
-        return content(paragraph, self._random.choice([3, 20, 80, 150]))
+            return choice(rare)()
+        return content(paragraph, choice([3, 20, 80, 150]))
 
     def _interruption(self) -> str:
         if self._style in ("semantic", "named"):

@@ -32,7 +32,7 @@ _TAPS = np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None] > np.repeat(range(_SPAN)
 
 @dataclass
 class TextCnn:
-    """The network. Row i + 1 of `embeddings` belongs to `hashes[i]`; row 0 is zero, for the rest."""
+    """The network. Row i + 1 of `embeddings` belongs to `hashes[i]`; row 0, zero, to all others."""
 
     hashes: np.ndarray
     embeddings: np.ndarray

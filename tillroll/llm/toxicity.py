@@ -41,10 +41,11 @@ def judge_toxicity(
     scored = materialize(
         score_toxicity(docs, model).select("doc_id", or_empty("lang").alias("lang"), "score")
     )
-    thresholds = language_thresholds(scored.join(known.where(set_aside), "doc_id"), default_threshold)
-    threshold = F.coalesce("threshold", F.lit(default_threshold))
-    return lookup_join(scored, thresholds, ["lang"], "left").select(
-        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
+    unseen = scored.join(known.where(set_aside), "doc_id")
+    thresholds = language_thresholds(unseen, default_threshold)
+    judged = lookup_join(scored, thresholds, ["lang"], "left")
+    return judged.fillna({"threshold": default_threshold}).selectExpr(
+        "doc_id", "score", "threshold", "score >= threshold AS flagged"
     )
 
 
@@ -58,7 +59,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn, text: str = "text") -> DataF
 
 
 def language_thresholds(scored: DataFrame, default: float, min_examples: int = 10) -> DataFrame:
-    """For each `lang`, the `threshold` in hundredths with the best F1 on rows of `score` and `label`.
+    """Each `lang` with the `threshold`, in hundredths, of best F1 on rows of `score` and `label`.
 
     Of equally good ones it is that nearest the default. A language with fewer than `min_examples`
     of either label gets none. Rows are counted by hundredth first, so no language is sorted whole.

@@ -22,11 +22,11 @@ class SampleBound:
 
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
-    """`doc_id` and a `label` of 0 or 1. Nulls, other values and ids labelled both ways are left out."""
+    """`doc_id` and a `label` of 0 or 1. Other values, and ids labelled both ways, are left out."""
     given = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     usable = given.where("doc_id IS NOT NULL AND label IN (0, 1)")
-    ranges = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    return ranges.where("label = top").drop("top")
+    shares = usable.groupBy("doc_id").agg(F.avg("label").alias("share"))
+    return shares.where("share IN (0, 1)").selectExpr("doc_id", "int(share) AS label")
 
 
 def labelled_sample(
