@@ -14,7 +14,7 @@ from tillroll.llm import near_duplicates, queries
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillroll.llm.stars import star_components
-from tillroll.llm.tiles import Tiling
+from tillroll.llm.tiles import Tiling, block_seats
 
 
 def shingles(text, width=5):
@@ -52,7 +52,7 @@ def edited(text, edits, seed):
 
 def odd_rows():
     run = [f"w{number}" for number in range(400)]
-    # Each link of the chain shares exactly 80 of 100 shingles with the next, and the last 79 of 101.
+    # Neighbours in the chain share exactly 80 of 100 shingles, but the last two 79 of 101.
     chain = [" ".join(run[start : start + 94]) for start in (0, 10, 20, 30, 40, 51)]
     long = prose("long", 60_000)
     return [
@@ -69,13 +69,15 @@ def test_odd_rows_match_brute_force(spark, either_join):
     assert_rows(near_duplicate_groups(table), brute_force(odd_rows()))
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link_to_any_shortcut(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCKS_WORTH_PRUNING", 1)
     base, passage = prose("base", 120), prose("passage", 80)
     cloud = [edited(base, seed % 5, seed) for seed in range(150)]
     without_original = [edited(prose("other", 150), 1 + seed % 3, seed) for seed in range(100)]
     sharers = [f"{passage} {prose(seed, 4 + seed % 30)}" for seed in range(150)]
     table_rows = list(enumerate(Random(0).sample(cloud + without_original + sharers, 400)))
-    assert_rows(near_duplicate_groups(docs(spark, table_rows), block_size=4), brute_force(table_rows))
+    found = near_duplicate_groups(docs(spark, table_rows), block_size=4)
+    assert_rows(found, brute_force(table_rows))
 
 
 def test_work_on_near_copies_and_shared_passages_is_linear(spark, monkeypatch):
@@ -95,10 +97,11 @@ def test_work_on_near_copies_and_shared_passages_is_linear(spark, monkeypatch):
 
 
 def test_tiles_are_small_and_let_every_two_groups_meet(spark):
-    members = [(7, 0, node, 1, 0 if node < 150 else node) for node in range(200)]
-    table = frame(spark, members, "bucket long, band int, node long, load long, group long")
+    members = [(7, 0, node, 9, 1, 0 if node < 150 else node) for node in range(200)]
+    schema = "bucket long, band int, node long, n_shingles long, load long, group long"
+    table = frame(spark, members, schema)
     tiles = {}
-    for seat in Tiling.plan(table, block_load=10).all_seats().collect():
+    for seat in block_seats(Tiling.plan(table, block_load=10).members).collect():
         tiles.setdefault(seat.tile, []).append(seat)
     met = {
         frozenset((host.node, guest.node))

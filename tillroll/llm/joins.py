@@ -52,18 +52,19 @@ def lookup_join(
     return Lookup.of(table, keys).join(rows, how, probe)
 
 
-def with_group_minimum(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Give every row the smallest `value` among the rows of its key, which must not be null.
+def with_group_minima(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Give every row the smallest of each value among the rows of its key, which is never null.
 
     A window would sort a whole key in one task. Here rows are dealt into lanes by their content,
-    and a key's minimum is sent to just those lanes in which the key has rows.
+    and a key's minima are sent to just those lanes in which the key has rows.
     """
     lanes = shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
+    smallest = (F.min(value).alias(name) for name, value in values.items())
     minima = (
         dealt.groupBy(key)
-        .agg(F.min(value).alias(name), F.collect_set("_lane").alias("_lanes"))
-        .select(key, name, F.explode("_lanes").alias("_lane"))
+        .agg(*smallest, F.collect_set("_lane").alias("_lanes"))
+        .select(key, *values, F.explode("_lanes").alias("_lane"))
     )
     return dealt.join(minima, [key, "_lane"]).drop("_lane")
 

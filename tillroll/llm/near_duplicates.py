@@ -4,16 +4,17 @@ Equal texts become one node. Nodes whose signatures share a band are dealt into
 their signatures and then their full shingle sets are compared. A tile returns only enough links to
 connect its similar nodes, and large-star and small-star steps turn the links into groups.
 
-No bucket is capped. Two shortcuts that lose no link keep crowded ones cheap. Members that share a
-passage but have too many shingles of their own to match anyone are excused. The rest first meet a
-pivot of their bucket, and those that it connects need not meet each other.
+No bucket is capped. Shortcuts that lose no link keep crowded ones cheap. Their members first meet
+just a pivot, and those that are then connected, here or in other buckets, need not meet again. If
+many are left, those with too many shingles of their own to match anyone are excused, and the others
+meet a random block first, which connects a crowd that has no original.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,18 @@ from pyspark.sql.types import StructType
 
 from tillroll.llm.batches import map_texts, runs
 from tillroll.llm.columns import text_digest, with_fields
-from tillroll.llm.joins import lookup_join, with_group_minimum
+from tillroll.llm.joins import lookup_join, with_group_minima
 from tillroll.llm.minhash import MinHash, TileMatcher
 from tillroll.llm.stars import star_components
-from tillroll.llm.tiles import Tiling
+from tillroll.llm.tiles import Tiling, block_seats, circles_around_pivots, pivot_seats
 from tillroll.plans.scratch import materialize
 from tillroll.session import shuffle_partitions
 
 # A long text takes up the room of several in a tile: one more for so many shingles.
 _SHINGLES_PER_LOAD = 2000
 _TILES_PER_BATCH = 200
+# A member sits in a tile for each loose block. From so many, the shortcuts cost less than that.
+_BLOCKS_WORTH_A_PIVOT, _BLOCKS_WORTH_PRUNING = 4, 24
 
 
 def near_duplicate_groups(
@@ -84,10 +87,13 @@ def _group(docs: DataFrame, minhash: MinHash, block_size: int) -> tuple[DataFram
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = materialize(_shared_buckets(nodes, minhash))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
-    wanted_texts = lookup_join(texts, wanted, ["digest"], probe=sketches).dropDuplicates(["node"])
-    node_texts = materialize(wanted_texts.select("node", F.make_valid_utf8("text").alias("text")))
-    stars = _Search(minhash, block_size, nodes, node_texts).components(members)
+    wanted = nodes.select("digest", "node").join(members.select("node").distinct(), "node")
+    found = lookup_join(texts, wanted, ["digest"], probe=sketches).dropDuplicates(["node"])
+    # Sketching these few again costs less than shuffling all signatures to find theirs.
+    candidates = with_fields(found, sketch).selectExpr(
+        "node", "signature", "make_valid_utf8(text) AS text"
+    )
+    stars = _Search(minhash, block_size, materialize(candidates)).components(members)
     return sketches, _verdicts(nodes, stars)
 
 
@@ -121,64 +127,62 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 class _Search:
     minhash: MinHash
     block_size: int
-    nodes: DataFrame
-    texts: DataFrame
+    candidates: DataFrame
 
     def components(self, members: DataFrame) -> DataFrame:
         """Each linked `node` but the smallest of its component, which is its `root`."""
         stars = members.selectExpr("node", "group AS root").limit(0)
         tiling = Tiling.plan(members, self.block_size)
-        if tiling.crowded_seats:
-            members = materialize(members.join(self._excused(tiling), ["bucket", "node"], "anti"))
-            tiling = Tiling.plan(members, self.block_size)
-        for attempt in count():
-            if not tiling.crowded_seats:
-                break
-            stars = star_components(stars.union(self._links(tiling.pivot_seats(attempt))))
-            regrouped = members.join(stars, "node", "left").withColumn(
-                "group", F.coalesce("root", "node")
-            )
-            seats_before = tiling.crowded_seats
-            tiling = Tiling.plan(materialize(regrouped.drop("root")), self.block_size)
-            if attempt and tiling.crowded_seats > 0.75 * seats_before:
-                break
-        return star_components(stars.union(self._links(tiling.all_seats())))
-
-    def _excused(self, tiling: Tiling) -> DataFrame:
-        """The members of crowded buckets that provably match no other member.
-
-        A shingle that no other node in a crowded bucket has is missing from every intersection and
-        present in every union, and so are a partner's own.
+        if tiling.most_loose > _BLOCKS_WORTH_A_PIVOT:
+            is_crowded = F.col("loose") > _BLOCKS_WORTH_A_PIVOT
+            circles = materialize(circles_around_pivots(tiling.members.where(is_crowded)))
+            seats = block_seats(tiling.members.where(~is_crowded)).union(pivot_seats(circles))
+            stars = self._extended(stars, seats)
+            tiling = self._regrouped(circles, stars)
+        if tiling.most_loose > _BLOCKS_WORTH_PRUNING:
+            tiling = Tiling.plan(materialize(self._hopeful(tiling.members)), self.block_size)
+        if tiling.most_loose > _BLOCKS_WORTH_PRUNING:
+            stars = self._extended(stars, block_seats(tiling.members, first_block_only=True))
+            tiling = self._regrouped(tiling.members, stars)
+        return self._extended(stars, block_seats(tiling.members)) if tiling.most_loose else stars
+
+    def _extended(self, stars: DataFrame, seats: DataFrame) -> DataFrame:
+        links = self._links(seats)
+        return stars if links.isEmpty() else star_components(stars.union(links))
+
+    def _regrouped(self, members: DataFrame, stars: DataFrame) -> Tiling:
+        placed = members.join(stars, "node", "left").withColumn("group", F.nvl("root", "node"))
+        return Tiling.plan(placed, self.block_size)
+
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members, less those that provably match nobody of another group in their bucket.
+
+        A shingle that no other group has is missing from every intersection and present in every
+        union, and so are a partner's own.
         """
         minhash = self.minhash
 
         def shingle_lists(texts: pa.Array) -> Iterator[tuple]:
             return ((shingles.view(np.int64),) for shingles in minhash.shingle_sets(texts))
 
-        crowd = tiling.crowd().select("bucket", "node", "n_shingles")
-        texts = self.texts.join(crowd.select("node").distinct(), "node")
-        own = materialize(
-            with_fields(texts, map_texts("text", "shingles array<long>", shingle_lists))
-            .select("node", F.explode_outer("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("own"))
-        )
-        counted = crowd.join(own, "node", "left").fillna({"own": 0})
-        bounded = with_group_minimum(counted, "bucket", F.col("own"), "fewest_own")
-        size = F.col("n_shingles")
-        return bounded.where(
-            100 * (size - F.col("own")) < minhash.min_percent * (size + F.col("fewest_own"))
-        ).select("bucket", "node")
+        texts = self.candidates.join(members.select("node", "group").distinct(), "node")
+        listed = with_fields(texts, map_texts("text", "shingles array<long>", shingle_lists))
+        held = materialize(listed.selectExpr("node", "group", "explode(shingles) AS shingle"))
+        spread = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+        exclusive = lookup_join(held, spread.where("is_shared"), ["shingle"], "left_anti")
+        counts = exclusive.groupBy("node").agg(F.count("*").alias("own"))
+        size, own = F.col("n_shingles"), F.nvl("own", F.lit(0))
+        counted = members.join(counts, "node", "left")
+        bounded = with_group_minima(counted, "bucket", fewest_own=own, smallest=size)
+        least_union = F.greatest(size + F.col("fewest_own"), own + F.col("smallest"))
+        return bounded.where(100 * (size - own) >= minhash.min_percent * least_union)
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Verify signatures in each tile, then fetch the texts of those that pass and confirm."""
         matcher = TileMatcher(self.minhash)
-        signed = seats.join(self.nodes.select("node", "signature"), "node")
+        signed = seats.join(self.candidates.select("node", "signature"), "node")
         shortlisted = _map_tiles(signed, matcher.shortlist, signed.schema)
-        spelled = shortlisted.join(self.texts, "node")
+        spelled = shortlisted.join(self.candidates.select("node", "text"), "node")
         return materialize(_map_tiles(spelled, matcher.links, "a long, b long"))
 
 
@@ -205,6 +209,6 @@ def _verdicts(nodes: DataFrame, stars: DataFrame) -> DataFrame:
         .select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     )
     precedence = F.struct(F.isnull("first_id"), "first_id", "digest")
-    return with_group_minimum(repeated, "root", precedence, "leader").selectExpr(
+    return with_group_minima(repeated, "root", leader=precedence).selectExpr(
         "digest", "leader.first_id AS component_id", "leader.digest = digest AS leads"
     )

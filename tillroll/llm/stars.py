@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import with_group_minimum
+from tillroll.llm.joins import with_group_minima
 from tillroll.plans.scratch import materialize
 
 _BOTH_WAYS = "stack(2, node, root, root, node) AS (node, neighbour)"
@@ -29,13 +29,13 @@ def star_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest of it and its neighbours."""
     around = edges.selectExpr(_BOTH_WAYS)
-    known = with_group_minimum(around, "node", F.least("node", "neighbour"), "root")
+    known = with_group_minima(around, "node", root=F.least("node", "neighbour"))
     return known.where("neighbour > node").select(F.col("neighbour").alias("node"), "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    known = with_group_minimum(edges, "node", F.col("root"), "lowest")
+    known = with_group_minima(edges, "node", lowest=F.col("root"))
     return known.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 

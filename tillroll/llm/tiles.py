@@ -1,22 +1,21 @@
 """Dealing the members of band buckets into tiles of bounded size.
 
-A member is a `node` in a `bucket` of a `band`, with its `load` and the `group` that it is already
-known to belong to. A seat is a member's place in a `tile`, as host, guest or both.
+A member is a `node` in a `bucket` of a `band`, with its `n_shingles`, its `load` and the `group`
+that it is already known to belong to. A seat is its place in a `tile`, as host, guest or both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import Lookup, lookup_join
+from tillroll.llm.joins import lookup_join
 from tillroll.llm.minhash import ANY_BAND
 from tillroll.plans.scratch import materialize
 
-# A bucket is crowded if its members would each sit in more tiles than this.
-_CROWDED_BLOCKS = 4
+_MEMBER = "bucket", "band", "node", "n_shingles", "load", "group"
 
 
 @dataclass(frozen=True)
@@ -28,8 +27,7 @@ class Tiling:
     """
 
     members: DataFrame
-    buckets: Lookup
-    crowded_seats: int
+    most_loose: int
 
     @classmethod
     def plan(cls, members: DataFrame, block_load: int) -> Tiling:
@@ -42,62 +40,60 @@ class Tiling:
             F.ceil(firm_load / block_load).alias("firm"),
             F.ceil((F.sum("load") - firm_load) / block_load).alias("loose"),
         )
-        buckets = Lookup.of(sized.where("groups > 1").drop("groups"), ["bucket"])
-        crowded = buckets.table.where(F.col("loose") > _CROWDED_BLOCKS)
-        blocks = crowded.selectExpr("sum(loose * (loose + 2 * firm))").first()[0]
-        return cls(members, buckets, (blocks or 0) * block_load)
-
-    def crowd(self) -> DataFrame:
-        """The members of crowded buckets."""
-        return self.buckets.join(self.members).where(F.col("loose") > _CROWDED_BLOCKS)
-
-    def all_seats(self) -> DataFrame:
-        """The seats of the whole plan."""
-        loose, firm, draw = F.col("loose"), F.col("firm"), F.xxhash64("node")
-        is_firm = (firm > 0) & (F.col("group") == F.col("largest"))
-        block, other = F.col("block"), F.col("other")
-        return (
-            self.buckets.join(self.members)
-            .withColumn(
-                "block", F.when(is_firm, loose + F.pmod(draw, firm)).otherwise(F.pmod(draw, loose))
-            )
-            .withColumn("last", F.when(is_firm, loose).otherwise(loose + firm) - 1)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
-            .select(
-                F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
-                "band",
-                "node",
-                "group",
-                (block <= other).alias("is_host"),
-                (block >= other).alias("is_guest"),
-            )
-        )
+        undecided = sized.where("groups > 1")
+        placed = materialize(lookup_join(members.select(*_MEMBER), undecided, ["bucket"]))
+        return cls(placed, placed.select(F.max("loose")).first()[0] or 0)
 
-    def pivot_seats(self, attempt: int) -> DataFrame:
-        """Seats by which the members of each crowded bucket meet just one of them.
-
-        At the first attempt that is the member with most company over all its buckets, which is the
-        original if the others are edited copies of one. Later attempts draw it at random.
-        """
-        crowd = self.crowd().withColumn("blocks", F.col("loose") + F.col("firm"))
-        if attempt:
-            ranked = crowd.withColumn("rank", F.xxhash64("node", "bucket", F.lit(attempt)))
-        else:
-            ranked = crowd.join(crowd.groupBy("node").agg(F.sum("blocks").alias("rank")), "node")
-        pivots = (
-            ranked.groupBy("bucket")
-            .agg(F.max(F.struct("rank", "node", "group")).alias("best"))
-            .selectExpr("bucket", "best.node AS pivot", "best.group AS pivot_group")
-        )
-        visits = materialize(
-            lookup_join(crowd, pivots, ["bucket"])
-            .where("group != pivot_group")
-            .groupBy("pivot", "pivot_group", "node", "group")
-            .agg(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), 2 * F.max("blocks"))).alias("tile"))
-        )
-        at_tile = visits.withColumn("band", F.lit(ANY_BAND))
-        guests = at_tile.selectExpr(
-            "tile", "band", "node", "group", "false AS is_host", "true AS is_guest"
-        )
-        hosts = at_tile.selectExpr("tile", "band", "pivot", "pivot_group", "true", "false")
-        return guests.union(hosts.distinct())
+
+def block_seats(placed: DataFrame, first_block_only: bool = False) -> DataFrame:
+    """The seats of members of a `Tiling`: all, or those by which everyone meets the first block."""
+    loose, firm, draw = F.col("loose"), F.col("firm"), F.xxhash64("node")
+    is_firm = (firm > 0) & (F.col("group") == F.col("largest"))
+    own_block = F.when(is_firm, loose + F.pmod(draw, firm)).otherwise(F.pmod(draw, loose))
+    block, other = F.col("block"), F.col("other")
+    meetings = (
+        placed.withColumn("block", own_block)
+        .withColumn("last", F.when(is_firm, loose).otherwise(loose + firm) - 1)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    )
+    if first_block_only:
+        meetings = meetings.where(F.least(block, other) == 0)
+    return meetings.select(
+        F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
+        "band",
+        "node",
+        "group",
+        (block <= other).alias("is_host"),
+        (block >= other).alias("is_guest"),
+    )
+
+
+def circles_around_pivots(placed: DataFrame) -> DataFrame:
+    """Merge the buckets that have the same pivot into one, named after it, with distinct members.
+
+    A bucket's pivot is the member with most company over all its buckets, which is the original if
+    the others are edited copies of one. Such a crowd is then handled once and not in every band.
+    """
+    sized = placed.withColumn("blocks", F.col("loose") + F.col("firm"))
+    pivots = (
+        sized.withColumn("company", F.sum("blocks").over(Window.partitionBy("node")))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    )
+    return (
+        lookup_join(sized, pivots, ["bucket"])
+        .withColumns({"bucket": F.col("pivot"), "band": F.lit(ANY_BAND)})
+        .groupBy(*_MEMBER)
+        .agg(F.max("blocks").alias("blocks"))
+    )
+
+
+def pivot_seats(circles: DataFrame) -> DataFrame:
+    """Seats by which the members of each circle meet just its pivot."""
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("node"), 2 * F.col("blocks")))
+    visits = circles.where("node != bucket").withColumn("tile", tile)
+    guests = visits.selectExpr(
+        "tile", "band", "node", "group", "false AS is_host", "true AS is_guest"
+    )
+    hosts = visits.selectExpr("tile", "band", "bucket AS node", "bucket AS group", "true", "false")
+    return guests.union(hosts.distinct())
