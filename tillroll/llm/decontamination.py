@@ -19,6 +19,8 @@ from tillroll.plans.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Texts are cut into overlapping stretches of so many windows, so that a window's row stays small.
+_STRETCH = 512
 
 
 def contamination_report(
@@ -58,34 +60,41 @@ def drop_contaminated(
 
 
 def winnow(rows: DataFrame, schemes: dict[int, int]) -> DataFrame:
-    """Replace `words` by one row for each `fingerprint` and its `position`, counted from 0.
+    """Replace `words` by a row for each `fingerprint` and its `position`, counted from 0.
 
     `schemes` maps a gram length to the length of the passages that must hold a fingerprint. Of
-    equal hashes in a window, the first is taken.
+    equal hashes in a window, the first is taken. A few fingerprints of a long text come twice.
+
+    Each window is a row, not an array element, because Spark compiles expressions on rows and only
+    interprets those on elements. The rows exist one at a time, inside the scan.
     """
     others = [name for name in rows.columns if name != "words"]
+    reach = max(schemes.values())
+    stretches = f"""transform(sequence(0, size(hashes), {_STRETCH}), first -> named_struct(
+        'first', first, 'stretch', slice(hashes, first + 1, {_STRETCH + reach - 1})))"""
+    windows = (
+        rows.selectExpr(*others, "transform(words, word -> xxhash64(word)) AS hashes")
+        .selectExpr(*others, f"inline_outer({stretches})")
+        .selectExpr("*", f"explode({_indexes(f'least(size(stretch), {_STRETCH})')}) AS at")
+        # Word 0 is the one that has just slid out of the window.
+        .selectExpr("*", *(f"get(stretch, at + {n - 1}) AS word_{n}" for n in range(reach + 1)))
+    )
+    picks = []
     for gram, passage in schemes.items():
-        hashes = passage - gram + 1
-        words = ", ".join(f"words[i + {offset}]" for offset in range(gram))
-        sliding = ", ".join(f"grams[i + {offset}]" for offset in range(hashes))
-        smallest = f"least({sliding})" if hashes > 1 else sliding
-        # A window picks anew when its minimum differs or the previous pick has just slid out.
-        picks = f"""transform(
-            filter({_indexes("size(minima)")},
-                   i -> i = 0 OR minima[i] != minima[i - 1] OR grams[i - 1] = minima[i - 1]),
-            i -> named_struct(
-                'fingerprint', minima[i],
-                'position', i + int(array_position(array({sliding}), minima[i])) - 1))"""
-        steps = {
-            "grams": f"transform({_indexes(f'size(words) - {gram - 1}')}, i -> xxhash64({words}))",
-            "minima": f"transform({_indexes(f'size(grams) - {hashes - 1}')}, i -> {smallest})",
-            f"picks_{gram}": picks,
+        grams = {
+            f"gram_{gram}_{n}": F.xxhash64(*(f"word_{n + offset}" for offset in range(gram)))
+            for n in range(passage - gram + 2)
         }
-        for name, expression in steps.items():
-            rows = rows.withColumn(name, F.expr(expression))
-    every_pick = F.concat(*(f"picks_{gram}" for gram in schemes))
-    # An inner explode would make Spark compute the arrays a second time, to filter out empty ones.
-    return rows.select(*others, F.inline_outer(every_pick)).where(F.isnotnull("fingerprint"))
+        gone, *held = map(F.col, grams)
+        smallest = F.least(*held, held[0])
+        offset = F.coalesce(*(F.when(each == smallest, n) for n, each in enumerate(held)))
+        # The pick differs from the previous window's if that has slid out or this has slid in.
+        is_new = (F.col("at") == 0) | (gone <= smallest) | (held[-1] == smallest)
+        picks.append(F.when(F.isnotnull(f"word_{passage}") & is_new, smallest))
+        picks.append(F.col("first") + F.col("at") + offset)
+        windows = windows.withColumns(grams)
+    stacked = F.stack(F.lit(len(schemes)), *picks).alias("fingerprint", "position")
+    return windows.select(*others, stacked).where(F.isnotnull("fingerprint"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
