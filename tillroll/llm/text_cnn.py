@@ -50,11 +50,10 @@ class TextCnn:
         first filter starts by reading it. Without any text, every score is one half.
         """
         random = np.random.default_rng(seed)
-        hashed = [text for some in slices(texts) for text in _hashed_words(some)]
-        model = cls._untrained(_recurring(hashed), random)
-        if not hashed:
+        model = cls._untrained(_recurring(_hashed_words(texts)), random)
+        examples = [model._rows(text) for text in _hashed_words(texts)]
+        if not examples:
             return model
-        examples = [model._rows(text) for text in hashed]
         model.embeddings[:, 0] = _evidence(examples, labels, len(model.embeddings))
         model.filters[0] = np.eye(1, _SPAN * _DIMENSIONS) * 3
         model.output[0] = 3
@@ -125,17 +124,21 @@ def _vocabulary(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _hashed_words(texts: pa.Array) -> Iterator[np.ndarray]:
-    words, hashes = _vocabulary(texts)
-    return words.by_text(hashes)
+    for words, hashes in map(_vocabulary, slices(texts)):
+        yield from words.by_text(hashes)
 
 
 def _padded(items: np.ndarray) -> np.ndarray:
     return np.vstack([items, np.zeros((_SPAN, items.shape[1]), items.dtype)])
 
 
-def _recurring(texts: Sequence[np.ndarray]) -> np.ndarray:
+def _recurring(texts: Iterator[np.ndarray]) -> np.ndarray:
     """The sorted hashes that several texts hold. Any other could only memorize its one text."""
-    held = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(distinct, texts)]))
+    packed = bytearray()
+    for text in texts:
+        packed += distinct(text).tobytes()
+    held = np.frombuffer(packed, np.uint64)
+    held.sort()
     return distinct(held[1:][held[1:] == held[:-1]])
 
 
@@ -145,10 +148,12 @@ def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) ->
     Most texts with the word must be positive, by a margin that none of so many words would reach by
     chance, and other words must not explain them better.
     """
-    held = [distinct(rows) for rows in examples]
-    positives = [held[row] for row in np.flatnonzero(labels)]
+    holders = np.zeros(size, int)
+    for rows in examples:
+        holders[distinct(rows)] += 1
+    holders[0] = len(examples)
+    positives = [distinct(examples[row]) for row in np.flatnonzero(labels)]
     words = np.concatenate([np.zeros(0, np.int32), *positives])
-    holders = np.maximum(np.bincount(np.concatenate(held), minlength=size), 1)
     hits, usual = np.bincount(words, minlength=size), (labels.sum() + 1) / (len(labels) + 2)
     share = np.clip(hits / holders, usual, 1 - 1e-9)
     surprise = hits * np.log(share / usual) + (holders - hits) * np.log((1 - share) / (1 - usual))

@@ -58,7 +58,7 @@ def labelled_sample(
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), bound.text_bytes, "right")
     if not fitting:
         return pa.array([], pa.string()), np.zeros(0, int)
-    sample = texts.where(F.col("rank") <= sizes[fitting - 1].rank).toArrow().sort_by("rank")
+    sample = texts.where(F.col("rank") <= sizes[fitting - 1].rank).orderBy("rank").toArrow()
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
