@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -19,6 +19,7 @@ from tillroll.schemas import as_struct
 
 # Working arrays are many times the size of their text, so Spark's batches are cut down to this.
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +32,7 @@ def map_texts(
 
     Null is read as the empty text, and bytes that are not UTF-8 as replacement characters.
     """
+    bound_arrow_batches(SparkSession.active())
     schema = as_struct(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -44,6 +46,12 @@ def map_texts(
     return function(F.make_valid_utf8(or_empty(text)))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB at a time in place of Spark's 64, unless the session has its own setting."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of about two megabytes or one longer text."""
     if len(texts):
