@@ -75,11 +75,13 @@ def test_a_flood_of_identical_rows_is_spread_over_the_buckets(spark, monkeypatch
     assert longest[0] < 4600
 
 
-def test_files_hold_consecutive_slots_in_order(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [2, 7])
+def test_files_hold_consecutive_slots_in_order(spark, tmp_path, monkeypatch, tasks):
+    monkeypatch.setattr(sharding, "_MAX_TASKS", tasks)
     written = write_shards(numbered(spark, 1000), str(tmp_path / "out"), 3, bucket_bytes=4000)
     assert_even_and_gapless(written, 3, 1000)
     files = list(tmp_path.glob("out/shard=*/*.parquet"))
-    assert 7 <= len(files) <= 9
+    assert tasks <= len(files) <= tasks + 2
     for file in files:
         assert set(np.diff(pq.ParquetFile(file).read()["slot"])) <= {1}
 

@@ -18,6 +18,8 @@ from tillroll.plans.scratch import materialize
 # A swap costs time in proportion to the square root of its bucket's length, so buckets of very
 # short rows are also limited in number of rows.
 _BUCKET_ROWS = 16_384
+# Spark copes with about so many tasks in a shuffle. Beyond that, a task takes several buckets.
+_MAX_TASKS = 100_000
 
 # Rows are told apart by their JSON, which by default stops at milliseconds.
 _EXACT_TIMES = {
@@ -49,9 +51,9 @@ def shuffle_into_shards(
 
     position = F.col("position")
     shard = F.call_function("div", position * shards, F.lit(max(total, 1)))
-    first = F.call_function("div", shard * total + shards - 1, F.lit(shards))
+    slot = position - F.call_function("div", shard * total + shards - 1, F.lit(shards))
     placed = _shuffle_buckets(scattered, lengths, buckets, seed)
-    return placed.select("row.*", shard.cast("int").alias("shard"), (position - first).alias("slot"))
+    return placed.select("row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
 def write_shards(
@@ -114,15 +116,16 @@ def _with_own_draws(rows: DataFrame, seed: int) -> DataFrame:
 def _shuffle_buckets(
     scattered: DataFrame, lengths: DataFrame, buckets: int, seed: int
 ) -> DataFrame:
-    """Each `row` with its `position` in the whole order. One task handles one bucket."""
+    """Each `row` with its `position` in the whole order. A task's buckets are neighbours."""
+    tasks = min(buckets, _MAX_TASKS)
     order = fisher_yates(F.col("length").cast("int"), F.xxhash64(F.lit(seed), "bucket"))
     decks = (
-        running_sums(lengths, ["bucket"], {"end": F.col("length")}, by=None)
-        .repartitionById(buckets, "bucket")
+        running_sums(lengths, [F.col("bucket") % tasks, "bucket"], {"end": F.col("length")}, None)
+        .repartitionById(tasks, "bucket")
         .select("bucket", (F.col("end") - F.col("length")).alias("start"), order.alias("deck"))
     )
     arrival = Window.partitionBy("bucket").orderBy("draw", F.xxhash64("row.text"))
-    gathered = scattered.repartitionById(buckets, "bucket").withColumn(
+    gathered = scattered.repartitionById(tasks, "bucket").withColumn(
         "arrival", F.row_number().over(arrival)
     )
     position = F.col("start") + F.element_at("deck", F.col("arrival"))
