@@ -8,6 +8,7 @@ so it falls on those who link to them: a host cannot be harmed by who links to i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import materialize
 from tillroll.plans.skew import HotKeys
+from tillroll.session import shuffle_partitions
 
 _NODE = ["trusted", "host"]
 
@@ -34,16 +36,9 @@ def host_reputation(
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    edges, hubs = _weighted_edges(links, damping)
     listed = seeds.select("host", "trusted").dropna().groupBy("host")
-    wave = materialize(listed.agg(F.min("trusted").alias("trusted"), F.lit(1.0).alias("score")))
-    waves, started = [wave], _totals(wave)
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        handed_on = hubs.join(edges, wave).groupBy("trusted", F.col("neighbour").alias("host"))
-        wave = materialize(handed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        waves.append(wave)
-        if all(total < tolerance * started[kind] for kind, total in _totals(wave).items()):
-            break
+    start = materialize(listed.agg(F.min("trusted").alias("trusted"), F.lit(1.0).alias("score")))
+    waves = [start, *_waves(start, links, damping, tolerance)]
 
     def received(kind: Column) -> Column:
         return F.sum(F.when(kind, F.col("score")).otherwise(0.0))
@@ -56,6 +51,32 @@ def host_reputation(
     )
 
 
+def _waves(
+    wave: DataFrame, links: DataFrame, damping: float, tolerance: float
+) -> Iterator[DataFrame]:
+    """The scores that arrive after one step, two steps and so on.
+
+    The edges are shuffled once and cached, so a step moves only scores. If an executor is lost,
+    its part of the cache is rebuilt from the written table.
+    """
+    edges, hubs = _weighted_edges(links, damping)
+    keys, started = [*_NODE, "_salt"], _totals(wave)
+    dealt = hubs.salted(edges).repartition(shuffle_partitions(links.sparkSession), *keys)
+    dealt = dealt.sortWithinPartitions(*keys).persist()
+    try:
+        for _ in range(math.ceil(math.log(tolerance, damping))):
+            wave = materialize(
+                dealt.join(hubs.replicated(wave), keys)
+                .groupBy("trusted", F.col("neighbour").alias("host"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            )
+            yield wave
+            if all(total < tolerance * started[kind] for kind, total in _totals(wave).items()):
+                return
+    finally:
+        dealt.unpersist()
+
+
 def _weighted_edges(links: DataFrame, damping: float) -> tuple[DataFrame, HotKeys]:
     """Both graphs in one table, so that one join moves trust forwards and distrust backwards."""
     both_ways = "stack(2, true, source, target, false, target, source)"
