@@ -129,7 +129,8 @@ def _hits(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFra
         for length, passage in schemes.items()
     ]
     fingerprints = reduce(DataFrame.union, wanted).select("fingerprint", "gram", "width").distinct()
-    hits = lookup_join(winnow(texts.select("key", _words()), schemes), fingerprints, ["fingerprint"])
+    winnowed = winnow(texts.select("key", _words()), schemes)
+    hits = lookup_join(winnowed, fingerprints, ["fingerprint"])
     starts = "explode(sequence(greatest(position + gram - width, 0), position)) AS start"
     return materialize(hits.selectExpr("key", starts, "width").distinct())
 

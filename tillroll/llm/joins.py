@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +14,30 @@ from tillroll.session import shuffle_partitions
 
 BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 
-
-@dataclass(frozen=True)
-class Lookup:
-    """A flat table with few rows per key, computed and measured so that rows can be joined to it.
-
-    Up to `spark.tillroll.broadcastBytes` (16 MB) it is broadcast and the rows stay where they are.
-    Beyond that both sides are shuffled, and hot keys are salted.
-    """
-
-    table: DataFrame
-    keys: list[str]
-    is_small: bool
-
-    @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        """Compute the table now."""
-        table = materialize(table)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20)))
-        return cls(table, list(keys), _size_in_memory(table) <= limit)
-
-    def join(self, rows: DataFrame, how: str = "inner", probe: DataFrame | None = None) -> DataFrame:
-        """An inner, left, semi or anti join. `probe` is a cheaper table with the keys of `rows`."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return skew_join(rows, self.table, self.keys, how, probe)
+# A sieve has at most so many 64-bit words. With 16 keys to a word, one stranger in seven passes.
+_SIEVE_WORDS, _KEYS_PER_WORD = 1 << 21, 16
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    probe: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join with a `Lookup` that is used only once."""
-    return Lookup.of(table, keys).join(rows, how, probe)
+    """An inner, left, semi or anti join with a flat table that has few rows per key.
+
+    The table is computed now and measured. Up to `spark.tillroll.broadcastBytes` (16 MB) it is
+    broadcast. Up to 33 million rows, a Bloom filter of bounded size is, and only the rows that pass
+    it are shuffled. Beyond that all are. A shuffle salts hot keys. The keys' types must agree.
+    """
+    table = materialize(table)
+    length, size = _measure(table)
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20))):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if length > _SIEVE_WORDS * _KEYS_PER_WORD:
+        return skew_join(rows, table, keys, how)
+    possible, strangers = _sieved(rows, table, keys, words=min(length // 2 + 1, _SIEVE_WORDS))
+    joined = skew_join(materialize(possible), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(strangers, allowMissingColumns=True)
 
 
 def with_group_minima(rows: DataFrame, key: str, **values: Column) -> DataFrame:
@@ -69,9 +57,27 @@ def with_group_minima(rows: DataFrame, key: str, **values: Column) -> DataFrame:
     return dealt.join(minima, [key, "_lane"]).drop("_lane")
 
 
-def _size_in_memory(table: DataFrame) -> int:
+def _sieved(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match, and those that cannot. A key sets three bits of one word."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(words))
+    bits = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+        for by in (46, 52, 58)
+    )
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes in memory."""
     size = F.lit(16 + 8 * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.select(F.sum(size)).first()[0] or 0
+    return tuple(table.select(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first())

@@ -68,9 +68,9 @@ def drop_near_duplicates(
 
     It is that with the smallest id, or just one of them if several tie. Wordless rows all stay.
     """
-    sketches, verdicts = _group(docs, minhash, block_size)
+    _, verdicts = _group(docs, minhash, block_size)
     keyed = docs.select(text_digest("text").alias("digest"), F.struct("*").alias("row"))
-    judged = lookup_join(keyed, verdicts, ["digest"], "left", probe=sketches)
+    judged = lookup_join(keyed, verdicts, ["digest"], "left")
     leaders = judged.where("leads AND row.doc_id <=> component_id").dropDuplicates(["digest"])
     return judged.where("leads IS NULL").unionByName(leaders).select("row.*")
 
@@ -88,7 +88,7 @@ def _group(docs: DataFrame, minhash: MinHash, block_size: int) -> tuple[DataFram
     )
     members = materialize(_shared_buckets(nodes, minhash))
     wanted = nodes.select("digest", "node").join(members.select("node").distinct(), "node")
-    found = lookup_join(texts, wanted, ["digest"], probe=sketches).dropDuplicates(["node"])
+    found = lookup_join(texts, wanted, ["digest"]).dropDuplicates(["node"])
     # Sketching these few again costs less than shuffling all signatures to find theirs.
     candidates = with_fields(found, sketch).selectExpr(
         "node", "signature", "make_valid_utf8(text) AS text"

@@ -66,7 +66,7 @@ def write_warc(
         .where("copies > 1")
         .drop("copies")
     )
-    captures = lookup_join(captures, originals, ["digest"], "left", probe=listing)
+    captures = lookup_join(captures, originals, ["digest"], "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     mean_size = listing.select(F.avg("size")).first()[0] or 1
     (
