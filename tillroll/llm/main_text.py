@@ -45,8 +45,12 @@ def self_labelled_pages(
     marked = pages.select(F.make_valid_utf8("html").alias("html")).where(
         F.col("html").contains("<article") & (F.octet_length("html") <= max_page_bytes)
     )
+    # Thinning by hash first keeps every task from sending a sample of its own.
+    draw = F.pmod(F.xxhash64("html"), F.lit(1 << 52)) / (1 << 52)
+    available = marked.select(F.approx_count_distinct(draw)).first()[0]
+    thinned = marked.where(draw * available < 2 * max_pages).distinct()
     labelled = []
-    for (html,) in dict.fromkeys(marked.orderBy(F.xxhash64("html")).limit(max_pages).collect()):
+    for (html,) in thinned.orderBy(draw).limit(max_pages).collect():
         nodes = parse_page(html)
         in_chrome = inherited(nodes, [hint == CHROME for hint in trusted_hints(nodes)])
         articles = [node.tag == "article" and not out for node, out in zip(nodes, in_chrome)]
