@@ -15,6 +15,7 @@ SPLITTING = [
     "bought_together_report",
     "cross_sell_rules",
     "customer_pair_recommendations",
+    "dormant_account_purge",
     "event_transitions",
     "frequent_itemsets",
     "last_event_before_purchase",
@@ -22,6 +23,7 @@ SPLITTING = [
     "product_groups",
     "product_pagerank",
     "product_pair_counts",
+    "product_price_history",
     "session_funnel",
     "similar_products",
     "stream_pair_counts",

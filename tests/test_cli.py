@@ -106,3 +106,13 @@ def test_results_are_printed_unless_saved(run, capsys):
 def test_every_without_a_value_means_two_minutes():
     line = "count-events --event-topic t --output o --checkpoint c --every"
     assert cli.build_parser().parse_args(line.split()).every.total_seconds() == 120
+
+
+def test_the_shop_flow_and_the_purge(spark, run, read):
+    topics = "--event-topic @event_messages.parquet --order-topic @purchase_messages.parquet"
+    url = session_database(spark).url
+    run(f"shop-flow {topics} --output @a --checkpoint @b --url '{url}' --save @landings")
+    assert rows(read("landings")) == [("a", 1, 1, 700.0, 0)]
+    held = "--events @a/events/raw --store @purchases.parquet --counts @stored_event_counts.parquet"
+    run(f"purge-dormant {held} --cutoff 2026-01-01 --output @purged --save @gone")
+    assert rows(read("gone").select("user_id", "events_removed")) == [("u", 1), ("v", 0)]

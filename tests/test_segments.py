@@ -30,8 +30,8 @@ def data_dir(request, data_root, odd_shop):
 @pytest.fixture
 def stored(data_dir):
     """Each customer's point."""
-    listed = rows(duck(data_dir).sql(equivalent_sql("customer_features")))
-    return {user: (spending, orders) for user, spending, orders in listed}
+    listed = rows(duck(data_dir).sql(equivalent_sql("standardize_features")))
+    return {user: (spending, orders) for user, spending, orders, *_ in listed}
 
 
 def test_customers_are_nearest_their_own_segment(spark, data_dir, stored):

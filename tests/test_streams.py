@@ -1,6 +1,7 @@
 """Streams give the same result however their input is batched, ordered, stopped or replayed."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     TABLE_SCHEMAS,
@@ -20,16 +22,22 @@ from tests.support import (
     event_doc,
     line_doc,
     numbered,
+    order,
     order_doc,
+    purchases,
     rows,
     run_side_by_side,
+    settings,
     write_shop,
 )
+from tillroll.operators import journeys
+from tillroll.operators.events import drop_event_copies
 from tillroll.queries import events, intake, live
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.equivalents import equivalent_sql
-from tillroll.sources import files, shop
+from tillroll.sources import files, shop, stores
 from tillroll.streaming.events import EventCounter
+from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.orders import OrderIngest
 
 STREAMS = [
@@ -175,8 +183,9 @@ def test_an_inherited_count_is_replaced_by_the_first_event_and_then_added_to(spa
     assert counts() == counts() == {"u": 2, "v": 2, None: 1}
 
     job = EventCounter(output)
-    logged = job.runs.read(spark).select("events_stored", "set_aside", "keys_counted")
-    assert rows(logged) == [(2, 0, 2), (2, 1, 2)]
+    logged = job.runs.read(spark).orderBy("finished_at").drop("batch_tag", "finished_at").collect()
+    assert logged == [(0, 0, 0, 1), (2, 1, 2, 2), (2, 0, 2, 3), (0, 0, 0, 3)]
+    assert len(list(Path(job.counts.path).glob("version=*"))) == 3
     assert rows(job.set_aside.read(spark).drop("arrived_at")) == [(3, "ping")]
 
 
@@ -211,6 +220,19 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     assert rows(job.read(spark)) == [("u", "PageVisited", 2)]
 
 
+def test_quiet_turns_of_a_running_job_are_logged(spark, tmp_path):
+    data_dir = write_shop(tmp_path / "data", event_messages=numbered([event_doc()]))
+    job, stream = EventCounter(str(tmp_path / "out")), shop.event_topic(data_dir).stream(spark)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stream, str(tmp_path / "checkpoint"), timedelta(seconds=1))
+        quiet = "events_stored = 0 AND combinations = 1"
+        pauses = (wait([running], timeout=0.5) for _ in range(200))
+        logged = any(job.runs.read(spark).where(quiet).count() for _ in pauses)
+        for query in spark.streams.active:
+            query.stop()
+    assert logged and running.result() is None
+
+
 def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, odd_shop, tmp_path):
     before = spark.conf.getAll
     live.stream_hourly_revenue(spark, odd_shop, str(tmp_path))
@@ -249,4 +271,72 @@ def test_an_order_that_gains_a_product_adds_only_the_new_pairs(spark, tmp_path):
     add_file(data_dir, shop.PURCHASE_MESSAGES, sent("bc"))
     counts = live.stream_pair_counts(spark, data_dir, output)
     assert rows(counts) == [("a", "b", 1), ("a", "c", 1), ("b", "c", 1)]
-    assert len(pq.read_table(max(Path(output, "table").glob("version=*")))) == 2
+    add_file(data_dir, shop.PURCHASE_MESSAGES, sent("cab"))
+    live.stream_pair_counts(spark, data_dir, output)
+    versions = sorted(Path(output, "table").glob("version=*"))
+    assert [len(pq.read_table(version)) for version in versions] == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "unread"),
+    [
+        ("event_ingest_and_count", "out/counts"),
+        ("event_flow_end_to_end", "out/counts"),
+        ("order_flow_end_to_end", "out/valid"),
+        ("stream_pair_counts", "out/table"),
+        ("stream_product_sales", "out/table"),
+        ("stream_segment_scoring", "out/table"),
+    ],
+)
+def test_a_later_batch_reads_neither_history_nor_table(spark, odd_shop, tmp_path, name, unread):
+    job = partial(all_queries()[name], spark, str(tmp_path / "data"), str(tmp_path / "out"))
+    arrivals = instalments(odd_shop, tmp_path / "data", 2)
+    next(arrivals)
+    before = rows(job())
+    next(arrivals)
+    folders = unread, "out/raw", "data/purchases.parquet", "data/user_events.parquet"
+    held = {f: f.read_bytes() for folder in folders for f in (tmp_path / folder).rglob("part-*")}
+    # These files are corrupted for the test: reading any of them would fail.
+    for file in held:
+        file.write_bytes(b"not Parquet")
+    job()
+    for file, content in held.items():
+        file.write_bytes(content)
+    assert rows(job()) != before
+
+
+def test_a_changed_history_is_refused(spark, tmp_path):
+    data_dir = write_shop(tmp_path / "data", purchases=[order("o", "a")])
+    assert rows(intake.order_flow_end_to_end(spark, data_dir, str(tmp_path))) == [("a", 1, 0)]
+    add_file(data_dir, shop.PURCHASES, [order("later", "a")])
+    with pytest.raises(ValueError, match="history has changed"):
+        intake.order_flow_end_to_end(spark, data_dir, str(tmp_path))
+
+
+def test_the_drained_store_can_be_analysed(spark, tmp_path):
+    added = event_doc(EventName="AddedBasket")
+    data_dir = write_shop(tmp_path / "data", event_messages=numbered([event_doc(), added, added]))
+    events.append_raw_events(spark, data_dir, str(tmp_path / "out"))
+    store = stores.scan_events(spark, str(tmp_path / "out" / "raw"))
+    assert rows(drop_event_copies(store).select("doc_id", "copies")) == [(1, 1), (2, 2)]
+    steps = journeys.event_transitions(store).select("from_event", "to_event", "transitions")
+    assert rows(steps) == [("AddedBasket", "AddedBasket", 1), ("PageVisited", "AddedBasket", 1)]
+    credited = journeys.last_event_before_purchase(store, purchases(spark, order("o", "p")))
+    assert rows(credited.select("order_id", "doc_id")) == [("o", 3)]
+
+
+def test_a_flood_on_either_side_of_a_join_is_split_over_the_lanes(spark):
+    flood = spark.range(4000).selectExpr("0 AS key", "id AS many")
+    single = spark.range(1).selectExpr("0 AS key", "id AS one")
+    apart = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**apart, "spark.sql.shuffle.partitions": "64"}):
+        for left, right in (flood, single), (single, flood):
+            joined = laned_join(left, right, ["key"], (left.columns[1], right.columns[1]), 4)
+            sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 4000 and max(sizes) < 1200
+
+
+def test_lanes_follow_the_first_session_and_then_stay(spark, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert stream_lanes(spark, str(tmp_path)) == 13
+    assert stream_lanes(spark, str(tmp_path)) == 13

@@ -10,10 +10,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import exports, flows, upkeep
+from tillroll.jobs import exports, flows, retention, upkeep
 from tillroll.models.segments import customer_segments
 from tillroll.operators import baskets, reports
-from tillroll.operators.customers import customer_features
+from tillroll.operators.customers import finite_customer_features
 from tillroll.operators.events import RUN_INTERVAL
 from tillroll.operators.quality import HIGH_VALUE_THRESHOLD
 from tillroll.queries.catalog import all_queries
@@ -74,6 +74,9 @@ _ARGUMENTS: dict[str, dict] = {
     "--stored-counts": {"help": "an existing count table to upsert into"},
     "--history": {"help": "an existing order store to count in"},
     "--as-of": {"type": datetime.fromisoformat, "help": "report time, by default now; UTC if bare"},
+    "--events": {"required": True, "help": "Parquet file or folder of stored events"},
+    "--counts": {"required": True, "help": "Parquet file or folder of event counts"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "UTC if bare"},
     "--pairs": {"type": int, "default": 20, "help": "number of pairs"},
     "--k": {"type": int, "default": 3, "help": "number of segments"},
     "--seed": {"type": int, "default": 42},
@@ -84,6 +87,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new Parquet folder"},
     "--preview": {"type": int, "default": 50, "metavar": "ROWS", "help": "rows to print otherwise"},
 }
+_TOPICS = "--event-topic", "--order-topic"
 _RESUMABLE = "--output", "--checkpoint", "--batch-size", "--kafka-option"
 _STREAM = *_RESUMABLE, "--every"
 _LIVE = *_STREAM, "--save"
@@ -129,8 +133,12 @@ def _database(args: Namespace) -> Database:
 def _run(job, args: Namespace, *streams: DataFrame) -> None:
     """Run a stream. If it ends, `--save` takes a plain Parquet copy of its table."""
     job.start(*streams, args.checkpoint, args.every).awaitTermination()
+    _save(job, streams[0].sparkSession, args)
+
+
+def _save(job, spark: SparkSession, args: Namespace) -> None:
     if getattr(args, "save", None):
-        files.write_new_folder(job.read(streams[0].sparkSession), args.save)
+        files.write_new_folder(job.read(spark), args.save)
 
 
 @_command("--requests", "--event-topic", *_STREAM)
@@ -162,7 +170,8 @@ def count_events(spark: SparkSession, args: Namespace) -> None:
         stores.scan_events(spark, args.stored_events) if args.stored_events else None,
         stores.scan_event_counts(spark, args.stored_counts) if args.stored_counts else None,
     )
-    _run(job, args, _events(spark, args))
+    job.run(_events(spark, args), args.checkpoint, args.every)
+    _save(job, spark, args)
 
 
 @_command("--requests", "--order-topic", *_RESUMABLE, "--history", *_RESULT)
@@ -180,6 +189,20 @@ def event_flow(spark: SparkSession, args: Namespace) -> DataFrame:
     return flows.run_event_flow(_requests(spark, args), topic, args.output, args.checkpoint)
 
 
+@_command(*_TOPICS, *_RESUMABLE, "--stored-events", "--history", *_DATABASE, *_RESULT)
+def shop_flow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drain both topics, and replace the SQL table of the products that sessions begin on."""
+    return flows.run_shop_flow(
+        _events(spark, args),
+        _orders(spark, args),
+        args.output,
+        args.checkpoint,
+        _database(args),
+        stores.scan_events(spark, args.stored_events) if args.stored_events else None,
+        stores.scan_purchases(spark, args.history) if args.history else None,
+    )
+
+
 @_command("view", "--order-topic", *_LIVE)
 def follow_orders(spark: SparkSession, args: Namespace) -> None:
     """Keep a view of the order topic current."""
@@ -208,13 +231,13 @@ def follow_activity(spark: SparkSession, args: Namespace) -> None:
     _run(activity.LiveActivitySpells(args.output), args, _events(spark, args))
 
 
-@_command("--event-topic", "--order-topic", *_LIVE)
+@_command(*_TOPICS, *_LIVE)
 def match_baskets(spark: SparkSession, args: Namespace) -> None:
     """Match basket additions with the orders that follow within an hour."""
     _run(activity.BasketToOrder(args.output), args, _events(spark, args), _orders(spark, args))
 
 
-@_command("--event-topic", "--order-topic", *_LIVE)
+@_command(*_TOPICS, *_LIVE)
 def watch_topics(spark: SparkSession, args: Namespace) -> None:
     """Count unparseable, undated, late and future-dated messages per hour."""
     both = with_topic_names(_events(spark, args), _orders(spark, args))
@@ -243,7 +266,7 @@ def bought_together(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("--store", "--k", "--seed", *_RESULT)
 def segments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Segment all customers by spending and number of orders."""
-    features = customer_features(stores.scan_purchases(spark, args.store))
+    features = finite_customer_features(stores.scan_purchases(spark, args.store))
     return customer_segments(features, args.k, args.seed)
 
 
@@ -266,6 +289,18 @@ def compact_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.compact_order_store(stores.scan_purchases(spark, args.store), args.output)
 
 
+@_command("--events", "--store", "--counts", "--cutoff", "--output", *_RESULT)
+def purge_dormant(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the stores into a new folder, without the users last seen before the cut-off."""
+    return retention.purge_dormant_accounts(
+        stores.scan_events(spark, args.events),
+        stores.scan_purchases(spark, args.store),
+        stores.scan_event_counts(spark, args.counts),
+        args.cutoff,
+        args.output,
+    )
+
+
 @_command("name", "--data", *_RESULT)
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any named query on a shop's data folder."""

@@ -1,4 +1,4 @@
-"""Rewriting the stores. The input is never touched, and output appears whole or not at all."""
+"""Rewriting the stores. The input is never touched, and output counts only once it is whole."""
 
 from uuid import uuid4
 
@@ -73,10 +73,12 @@ def quarantine_rejected(messages: DataFrame, destination: str) -> DataFrame:
 
 def store_reach_sketches(stored_events: DataFrame, destination: str) -> None:
     """Write one small sketch of users per product, which `reach_with_messages` builds on."""
-    files.write_new_folder(sketches.reach_sketches(stored_events), destination)
+    files.write_once(sketches.reach_sketches(stored_events), destination)
 
 
 def reach_with_messages(sketch_path: str, messages: DataFrame) -> DataFrame:
     """Each product's reach before and after new event messages, without reading the old events."""
-    stored = scan(messages.sparkSession, sketch_path, schemas.as_struct(sketches.REACH_SKETCH))
+    spark = messages.sparkSession
+    folder = files.written(spark, sketch_path) or sketch_path
+    stored = scan(spark, folder, schemas.as_struct(sketches.REACH_SKETCH))
     return sketches.product_reach(stored, parse_events(messages))

@@ -96,14 +96,15 @@ class SegmentModel:
         return rows.withColumns({"center_spending": coordinate(0), "center_orders": coordinate(1)})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
+        """Write the model to a folder, unless one has been saved there."""
         row = self.scaling.means, self.scaling.deviations, self.centres
-        files.write_new_folder(literal_rows(spark, [row], _MODEL_SCHEMA), path)
+        files.write_once(literal_rows(spark, [row], _MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
         """Read a saved model."""
-        means, deviations, centres = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        saved = spark.read.schema(_MODEL_SCHEMA).parquet(files.written(spark, path) or path)
+        means, deviations, centres = saved.first()
         return cls(Scaling(tuple(means), tuple(deviations)), tuple(map(tuple, centres)))
 
 

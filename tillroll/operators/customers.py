@@ -19,13 +19,17 @@ _GRADES = 5
 
 
 def customer_features(purchases: DataFrame) -> DataFrame:
-    """Each customer's `total_spending` and `order_count`, over rows with a finite total."""
-    usable = purchases.where(is_finite(F.col("total_price")))
-    return usable.groupBy("user_id").agg(
+    """Each customer's `total_spending` and `order_count`. A NaN total makes the spending NaN."""
+    return purchases.groupBy("user_id").agg(
         F.expr("sum(total_price) AS total_spending"), F.expr("count(*) AS order_count")
     )
 
 
+def finite_customer_features(purchases: DataFrame) -> DataFrame:
+    """`customer_features` of the orders with a finite total, for models that measure distances."""
+    return customer_features(purchases.where(is_finite(F.col("total_price"))))
+
+
 def trailing_spend(
     purchases: DataFrame, span: timedelta = HOUR, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> DataFrame:

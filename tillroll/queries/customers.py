@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs import retention
 from tillroll.operators import customers, journeys, networks
-from tillroll.queries.period import REPORT_TIME
+from tillroll.plans.scratch import scratch_path
+from tillroll.queries.period import REPORT_TIME, RETURN_CUTOFF
 from tillroll.sources import shop
 
 
@@ -78,3 +80,15 @@ def last_event_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kind of event follows which within a session, and how quickly."""
     return journeys.event_transitions(shop.user_events(spark, data_dir))
+
+
+def dormant_account_purge(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = RETURN_CUTOFF
+) -> DataFrame:
+    """Rewrite the stores without the users last seen before the cut-off, and list those users."""
+    return retention.purge_dormant_accounts(
+        *_events_and_purchases(spark, data_dir),
+        shop.stored_event_counts(spark, data_dir),
+        cutoff,
+        output or scratch_path(spark, "purged-stores"),
+    )

@@ -21,7 +21,7 @@ def approx_product_reach(
     """The users each product has reached. Sketches already in `output` are used again."""
     output = output or scratch_path(spark, "product-reach")
     sketch_path = f"{output}/sketches"
-    if not files.is_written(spark, output, "sketches"):
+    if not files.written(spark, sketch_path):
         upkeep.store_reach_sketches(shop.user_events(spark, data_dir), sketch_path)
     return upkeep.reach_with_messages(sketch_path, shop.event_topic(data_dir).read(spark))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import upkeep
-from tillroll.operators import decoding, events
+from tillroll.operators import decoding, events, prices
 from tillroll.plans.scratch import scratch_path
 from tillroll.sources import shop
 from tillroll.streaming.events import EventCounter, EventDrain
@@ -24,7 +24,7 @@ def append_raw_events(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or scratch_path(spark, "event-drain")
     job = EventDrain(output)
     job.start(shop.event_topic(data_dir).stream(spark), f"{output}/checkpoint").awaitTermination()
-    return job.raw.read(spark).select("msg_offset", *_FLAT_EVENT)
+    return job.raw.read(spark).selectExpr("doc_id AS msg_offset", *_FLAT_EVENT)
 
 
 def event_ingest_and_count(
@@ -34,7 +34,7 @@ def event_ingest_and_count(
     output = output or scratch_path(spark, "event-counter")
     job = EventCounter(output)
     job.adopt(shop.user_events(spark, data_dir), shop.stored_event_counts(spark, data_dir))
-    job.start(shop.event_topic(data_dir).stream(spark), f"{output}/checkpoint").awaitTermination()
+    job.run(shop.event_topic(data_dir).stream(spark), f"{output}/checkpoint")
     return job.read(spark)
 
 
@@ -63,3 +63,8 @@ def event_store_dedup(spark: SparkSession, data_dir: str, output: str | None = N
     destination = output or scratch_path(spark, "distinct-events")
     kept = upkeep.deduplicate_event_store(shop.user_events(spark, data_dir), destination)
     return kept.select("doc_id", "copies")
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each product showed from when to when, since the shop stores no price list."""
+    return prices.product_price_history(shop.user_events(spark, data_dir))

@@ -5,20 +5,24 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import anomalies, embeddings, predictions, recommender, segments
+from tillroll.operators.customers import finite_customer_features
 from tillroll.plans.scratch import checkpoint
-from tillroll.queries.customers import customer_features
 from tillroll.queries.period import FORECAST_WEEK, HOLDOUT_START, RETURN_CUTOFF
 from tillroll.sources import shop
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finite_customer_features(shop.purchases(spark, data_dir))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spending and order count, raw and standardized."""
-    return segments.standardize_features(checkpoint(customer_features(spark, data_dir)))
+    return segments.standardize_features(checkpoint(_features(spark, data_dir)))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Every customer's segment by spending and number of orders, such as rare, regular and top."""
-    return segments.customer_segments(customer_features(spark, data_dir), k, seed)
+    return segments.customer_segments(_features(spark, data_dir), k, seed)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +32,12 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly two to eight segments fit, to choose their number."""
-    return segments.segment_count_selection(customer_features(spark, data_dir))
+    return segments.segment_count_selection(_features(spark, data_dir))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers within each of the three segments."""
-    features = checkpoint(customer_features(spark, data_dir))
+    features = checkpoint(_features(spark, data_dir))
     model = segments.fit_segment_model(features)
     best = segments.segment_top_products(shop.purchases(spark, data_dir), model.assign(features))
     return model.with_centres(best)

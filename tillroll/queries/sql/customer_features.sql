@@ -1,2 +1,3 @@
--- uses: customer_totals
-SELECT * FROM customer_totals
+SELECT user_id, sum(total_price) AS total_spending, count(*) AS order_count
+FROM purchases
+GROUP BY user_id

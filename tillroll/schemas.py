@@ -66,8 +66,6 @@ EVENT = record(
 
 STORED_EVENT = StructType([StructField("doc_id", LongType()), *EVENT])
 
-INGESTED_EVENT = StructType([StructField("msg_offset", LongType()), *EVENT])
-
 EVENT_COUNT = record(user_id=StringType(), event_name=StringType(), event_count=LongType())
 
 # The JSON fields of payloads, in the order of the stored columns, so that a cast renames them.

@@ -1,19 +1,24 @@
-"""Folders on any file system that Spark can reach. No data is ever deleted or overwritten."""
+"""Folders on any file system that Spark can reach. No data is ever deleted or overwritten.
+
+Object stores cannot rename a folder in one step. So a table is written straight to its place, and
+counts only once the marker is there that Spark creates after the last of its files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
-from uuid import uuid4
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STAGING = "_staging"
-_READY = ".ready"
+ATTEMPT_MARK = "~"
+
+_COMPLETE = "_SUCCESS"
+_UNDER_WAY = "_temporary"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -36,61 +41,87 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or [])
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The last components of the paths that match a glob, from the highest down."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    for position in reversed(range(len(matches))):
-        yield matches[position].getPath().getName()
+    return sorted(match.getPath().toString() for match in system.globStatus(location) or [])
+
+
+def last_name(path: str) -> str:
+    """The last component of a path."""
+    return path.rpartition("/")[2]
+
+
+def leave_note(spark: SparkSession, folder: str, note: str) -> None:
+    """Record a short text as the name of an empty file, which appears whole or not at all."""
+    system, location = _locate(spark, f"{folder}/{note}")
+    system.create(location, False).close()
+
+
+def read_note(spark: SparkSession, folder: str) -> str | None:
+    """The note that was left in the folder, if any."""
+    return next(map(last_name, matching(spark, f"{folder}/[!.]*")), None)
+
+
+def first_note(spark: SparkSession, folder: str, note: str) -> str:
+    """The note in the folder, which is this one unless an earlier run left its own."""
+    if earlier := read_note(spark, folder):
+        return earlier
+    leave_note(spark, folder, note)
+    return note
 
 
 def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet so that the folder appears only once all its files have been written.
+    """Write Parquet to a folder that does not exist yet, and mark it complete."""
+    if exists(rows.sparkSession, path):
+        raise FileExistsError(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
-    They go to a hidden folder beside the target, which is then renamed. An object store renames
-    file by file, so a note lies there meanwhile, by which `finish_writes` can complete the move.
+
+def write_once(rows: DataFrame, path: str) -> str:
+    """Write unless an earlier call has, and return the complete folder.
+
+    What a failed attempt left stays unmarked, and the next one writes to `path~1`, `path~2`, ...
     """
-    spark = rows.sparkSession
-    system, target = _locate(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
-    parent = system.makeQualified(target).getParent().toString()
-    staging = f"{parent}/{_STAGING}/{uuid4().hex}-{quote(target.getName())}"
-    rows.write.parquet(staging, partitionBy=list(partition_by) or None)
-    if system.exists(target):
-        raise FileExistsError(f"another writer made {path} in the meantime")
-    _, note = _locate(spark, staging + _READY)
-    system.mkdirs(note)
-    _move(spark, staging, path)
-    system.delete(note, False)
-
-
-def finish_writes(spark: SparkSession, parent: str) -> None:
-    """Complete the moves into a folder that a crash cut short. Only its writer may call this."""
-    for note in names_descending(spark, f"{parent}/{_STAGING}/*{_READY}"):
-        attempt = note.removesuffix(_READY)
-        staging, name = f"{parent}/{_STAGING}/{attempt}", unquote(attempt.partition("-")[2])
-        if exists(spark, staging):
-            _move(spark, staging, f"{parent}/{name}")
-
-
-def is_written(spark: SparkSession, parent: str, name: str) -> bool:
-    """Whether an earlier `write_new_folder` got far enough to count; if so, it is now complete."""
-    finish_writes(spark, parent)
-    return exists(spark, f"{parent}/{name}")
-
-
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename, or move over what the target still lacks."""
-    system, location = _locate(spark, target)
-    if system.exists(location):
-        for name in names_descending(spark, f"{source}/*"):
-            _move(spark, f"{source}/{name}", f"{target}/{name}")
-    elif not system.rename(_locate(spark, source)[1], location):
-        raise OSError(f"could not move {source} to {target}")
+    folder, is_complete = _last_attempt(rows.sparkSession, path)
+    if not is_complete:
+        write_new_folder(rows, folder)
+    return folder
+
+
+def written(spark: SparkSession, path: str) -> str | None:
+    """The folder that `write_once` completed for this path, if it has."""
+    folder, is_complete = _last_attempt(spark, path)
+    return folder if is_complete else None
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The marked folders among those that match a glob."""
+    return [marker.rpartition("/")[0] for marker in matching(spark, f"{pattern}/{_COMPLETE}")]
+
+
+def readable_parts(spark: SparkSession, path: str) -> list[str]:
+    """What to read of a store: its complete batches if it is written by batch, else all of it."""
+    if is_file(spark, path) or exists(spark, f"{path}/{_COMPLETE}"):
+        return [path]
+    if exists(spark, f"{path}/{_UNDER_WAY}"):
+        raise OSError(f"{path} has not been written to its end")
+    batches = f"{path}/batch=*"
+    return complete_folders(spark, batches) or ([] if matching(spark, batches) else [path])
+
+
+def _last_attempt(spark: SparkSession, path: str) -> tuple[str, bool]:
+    for attempt in count():
+        folder = f"{path}{ATTEMPT_MARK}{attempt}" if attempt else path
+        if not exists(spark, folder):
+            return folder, False
+        if exists(spark, f"{folder}/{_COMPLETE}"):
+            return folder, True

@@ -114,7 +114,7 @@ class _Schema:
 
     def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
         self._jvm, self._database = spark._jvm, database
-        self._dialect = getattr(self._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+        self._dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
         self._connections = self._dialect.createConnectionFactory(self._options(table))
 
     def quoted(self, column: str) -> str:

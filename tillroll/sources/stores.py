@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.functions.times import utc_date
+from tillroll.sources import files
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -17,23 +18,32 @@ def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def scan_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `scan`, but without the batches that are still being written or whose writer failed."""
+    return _read_store(spark, path, schema).selectExpr(*schema.names)
+
+
 def scan_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Stored orders, whether the store is laid out by batch, by date or not at all."""
-    return scan(spark, path, schemas.ORDER)
+    return scan_store(spark, path, schemas.ORDER)
 
 
 def scan_purchases_between(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
     """The orders of a range of UTC dates. Of a compacted store, only those folders are read."""
-    store = spark.read.schema(schemas.ORDER).parquet(path)
+    store = _read_store(spark, path, schemas.ORDER)
     day = F.col("order_date") if "order_date" in store.columns else utc_date("order_time")
     return store.where(day.between(first, last)).select(*schemas.ORDER.names)
 
 
 def scan_events(spark: SparkSession, path: str) -> DataFrame:
     """Stored events, each with the `doc_id` that the store gave it."""
-    return scan(spark, path, schemas.STORED_EVENT)
+    return scan_store(spark, path, schemas.STORED_EVENT)
 
 
 def scan_event_counts(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet table of counts per user and event name."""
-    return scan(spark, path, schemas.EVENT_COUNT)
+    return scan_store(spark, path, schemas.EVENT_COUNT)
+
+
+def _read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*files.readable_parts(spark, path))

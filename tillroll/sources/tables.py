@@ -1,12 +1,13 @@
 """Parquet tables that a retried batch cannot double.
 
-Every write carries a tag that names it, and lands as one new folder. A write whose tag is there
-already is skipped. Each table takes one writer at a time and any number of readers.
+Every write carries a tag that names it, goes to one new folder, and counts once it is marked. A
+write whose tag is there already is skipped. Each table takes one writer at a time and any number of
+readers, who see all of a write or nothing of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -20,36 +21,32 @@ from tillroll.schemas import as_struct
 from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
-from tillroll.sources.stores import scan
+from tillroll.sources.stores import scan, scan_store
+
+_ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table with one folder per batch. Any Parquet reader can read it."""
+    """An append-only table with one folder per batch."""
 
     path: str
     schema: StructType | str
 
     def holds(self, spark: SparkSession, tag: str) -> bool:
-        """For the writer: whether the batch with this tag has been appended."""
-        return files.is_written(spark, self.path, f"batch={tag}")
-
-    def batches(self, spark: SparkSession) -> int:
-        """The number of batches appended so far."""
-        return files.count_matches(spark, f"{self.path}/batch=*")
+        """Whether the batch with this tag has been appended."""
+        return files.written(spark, f"{self.path}/batch={tag}") is not None
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add a batch, unless it has been added before."""
-        if not self.holds(rows.sparkSession, tag):
-            batch = rows.selectExpr(*as_struct(self.schema).names)
-            files.write_new_folder(batch, f"{self.path}/batch={tag}")
+        files.write_once(rows.selectExpr(*as_struct(self.schema).names), f"{self.path}/batch={tag}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows; none if nothing has been appended yet."""
         schema = as_struct(self.schema)
         if not files.exists(spark, self.path):
             return literal_rows(spark, [], schema)
-        return scan(spark, self.path, schema)
+        return scan_store(spark, self.path, schema)
 
 
 def append_all(appends: Sequence[tuple[AppendTable, DataFrame]], tag: str) -> None:
@@ -65,15 +62,17 @@ class _Version(NamedTuple):
     number: int
     first: int
     tag: str
+    folder: str
 
     @classmethod
-    def parse(cls, folder: str) -> _Version:
-        number, first, tag = folder.removeprefix("version=").split("-", 2)
-        return cls(int(number), int(first), tag)
+    def named(cls, number: int, first: int, tag: str) -> _Version:
+        return cls(number, first, tag, f"version={number:010d}-{first}-{tag}")
 
-    @property
-    def folder(self) -> str:
-        return f"version={self.number:010d}-{self.first}-{self.tag}"
+    @classmethod
+    def parse(cls, folder: str) -> _Version:
+        name = folder.removeprefix("version=").partition(files.ATTEMPT_MARK)[0]
+        number, first, tag = name.split("-", 2)
+        return cls(int(number), int(first), tag, folder)
 
     @property
     def writes(self) -> int:
@@ -86,7 +85,8 @@ class KeyedTable:
 
     An upsert writes only the rows it changes, and readers take each key's newest row. Every
     `fan_in` folders of equal age are merged into one, so a row is rewritten, and a reader opens
-    folders, in proportion to the logarithm of the number of writes.
+    folders, in proportion to the logarithm of the number of writes. Write number n counts once a
+    note in `_commits/n` names its folder, so nobody has to list all folders.
     """
 
     path: str
@@ -99,8 +99,21 @@ class KeyedTable:
             raise ValueError("a merge needs at least two folders")
 
     def is_created(self, spark: SparkSession) -> bool:
-        """For the writer: whether anything has been written."""
-        return bool(self._settled(spark))
+        """Whether anything has been written."""
+        return self._version(spark, 0) is not None
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Start the table from these rows, unless it has been started."""
+        if not self.is_created(rows.sparkSession):
+            self._write(rows, _Version.named(0, 0, _ADOPTED))
+
+    def adopted_stream(self, spark: SparkSession) -> DataFrame:
+        """A stream whose first batch holds the adopted rows, to seed a job's state with."""
+        first = self._version(spark, 0)
+        folder = first.folder if first and first.tag == _ADOPTED else "nothing-adopted"
+        # As a glob the folder need not exist, so it may expire once that batch is done.
+        reader = spark.readStream.schema(as_struct(self.schema)).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.path}/{{{folder}}}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
@@ -121,45 +134,52 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Write rows with distinct keys over those stored; other keys keep their rows."""
         spark = rows.sparkSession
-        current = self._settled(spark)
+        current = self._current(spark)
         if any(version.tag == tag for version in current):
             return
         absorbed = self._due_for_merge(current)
         number = current[0].number + 1 if current else 0
-        version = _Version(number, absorbed[-1].first if absorbed else number, tag)
+        version = _Version.named(number, absorbed[-1].first if absorbed else number, tag)
         self._write(self._merge([rows, *self._parts(spark, absorbed)]), version)
 
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make these rows the whole table. Until that succeeds, readers see the previous one."""
-        current = self._settled(rows.sparkSession)
+        current = self._current(rows.sparkSession)
         if all(version.tag != tag for version in current):
-            self._write(rows, _Version(current[0].number + 1 if current else 0, 0, tag))
+            self._write(rows, _Version.named(current[0].number + 1 if current else 0, 0, tag))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that no new reader opens, for the storage's retention rule to expire."""
-        stale = set(self._versions(spark)) - set(self._current(spark))
-        return [f"{self.path}/{version.folder}" for version in sorted(stale)]
+        current = self._current(spark)
+        live, newest = {version.folder for version in current}, current[0].number if current else -1
+        names = map(files.last_name, files.matching(spark, f"{self.path}/version=*"))
+        past = (name for name in names if _Version.parse(name).number <= newest)
+        return [f"{self.path}/{name}" for name in past if name not in live]
 
     def _combine(self, column: str) -> Column:
         return F.min_by(column, "_age")
 
-    def _versions(self, spark: SparkSession) -> Iterator[_Version]:
-        return map(_Version.parse, files.names_descending(spark, f"{self.path}/version=*"))
+    def _version(self, spark: SparkSession, number: int) -> _Version | None:
+        folder = files.read_note(spark, f"{self.path}/_commits/{number}")
+        return _Version.parse(folder) if folder else None
+
+    def _newest(self, spark: SparkSession) -> _Version | None:
+        """Writes are numbered without gaps, so strides that double and then halve find the last."""
+        newest, stride, growing = self._version(spark, 0), 1, True
+        while newest and stride:
+            later = self._version(spark, newest.number + stride)
+            newest, growing = later or newest, growing and later is not None
+            stride = stride * 2 if growing else stride // 2
+        return newest
 
     def _current(self, spark: SparkSession) -> list[_Version]:
         """The versions that together cover every write once, newest first."""
-        current: list[_Version] = []
-        for version in self._versions(spark):
-            if not current or version.number < current[-1].first:
-                current.append(version)
-                if version.first == 0:
-                    break
+        current, version = [], self._newest(spark)
+        while version:
+            current.append(version)
+            version = self._version(spark, version.first - 1) if version.first else None
         return current
 
-    def _settled(self, spark: SparkSession) -> list[_Version]:
-        files.finish_writes(spark, self.path)
-        return self._current(spark)
-
     def _due_for_merge(self, current: list[_Version]) -> list[_Version]:
         taken, writes, peers = 0, 1, self.fan_in - 1
         while [version.writes for version in current[taken : taken + peers]] == [writes] * peers:
@@ -188,7 +208,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
         names = as_struct(self.schema).names
-        files.write_new_folder(rows.selectExpr(*names), f"{self.path}/{version.folder}")
+        folder = files.write_once(rows.selectExpr(*names), f"{self.path}/{version.folder}")
+        commit = f"{self.path}/_commits/{version.number}"
+        files.leave_note(rows.sparkSession, commit, files.last_name(folder))
 
 
 class CounterTable(KeyedTable):

@@ -40,7 +40,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet. Publishing a batch twice under one tag publishes it once."""
+    """Messages in Parquet. Publishing a batch twice under one tag publishes it once.
+
+    A stream takes every file that it sees, marked or not. So a batch is completed in a hidden
+    folder before it is moved into view, and a retry moves just the files that are still there.
+    """
 
     path: str
     files_per_batch: int | None = None
@@ -56,23 +60,29 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, tag: str) -> None:
         spark = messages.sparkSession
-        files.finish_writes(spark, self.path)
-        if files.count_matches(spark, f"{self.path}/batch={'?' * _OFFSET_DIGITS}-{tag}"):
-            return
-        start = self._next_offset(spark)
-        stamped = messages.select(
-            (F.monotonically_increasing_id() + start).alias("msg_offset"),
-            F.current_timestamp().alias("arrived_at"),
-            "payload",
+        notes = f"{self.path}/_batches/{tag}"
+        start = files.read_note(spark, f"{notes}/start") or files.first_note(
+            spark, f"{notes}/start", f"{self._next_offset(spark):0{_OFFSET_DIGITS}d}"
         )
-        files.write_new_folder(stamped, f"{self.path}/batch={start:0{_OFFSET_DIGITS}d}-{tag}")
+        staged = files.read_note(spark, f"{notes}/staged")
+        if not staged:
+            stamped = messages.select(
+                (F.monotonically_increasing_id() + int(start)).alias("msg_offset"),
+                F.current_timestamp().alias("arrived_at"),
+                "payload",
+            )
+            staged = files.last_name(files.write_once(stamped, f"{notes}/messages"))
+            files.leave_note(spark, f"{notes}/staged", staged)
+        _reveal(spark, f"{notes}/{staged}", f"{self.path}/batch={start}-{tag}")
 
     def _next_offset(self, spark: SparkSession) -> int:
         """A batch's folder is named after its first offset, so only the latest has to be read."""
-        latest = next(files.names_descending(spark, f"{self.path}/batch=*"), None)
-        if latest:
-            tail, start = f"{self.path}/{latest}", int(latest.partition("=")[2][:_OFFSET_DIGITS])
-        elif files.count_matches(spark, f"{self.path}/[!_.]*"):
+        visible = files.matching(spark, f"{self.path}/[!_.]*")
+        batches = [path for path in visible if files.last_name(path).startswith("batch=")]
+        if batches:
+            tail = batches[-1]
+            start = int(files.last_name(tail).removeprefix("batch=")[:_OFFSET_DIGITS])
+        elif visible:
             tail, start = self.path, 0
         else:
             return 0
@@ -80,6 +90,15 @@ class FolderTopic:
         return 1 + (start if highest is None else highest)
 
 
+def _reveal(spark: SparkSession, staged: str, target: str) -> None:
+    if files.exists(spark, target):
+        for path in files.matching(spark, f"{staged}/[!.]*"):
+            if not files.exists(spark, moved := f"{target}/{files.last_name(path)}"):
+                files.rename(spark, path, moved)
+    elif files.exists(spark, staged):
+        files.rename(spark, staged, target)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Publishing is at least once.

@@ -13,6 +13,7 @@ from tillroll.operators.decoding import parse_events, parse_message_times
 from tillroll.operators.journeys import IS_ADD, timed_events
 from tillroll.operators.quality import topic_health
 from tillroll.sources.tables import AppendTable
+from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.orders import valid_orders
 from tillroll.streaming.runner import append_to_folder
@@ -85,15 +86,15 @@ class BasketToOrder:
     """Matches each basket addition with the orders of that product, in that session, soon after.
 
     Both sides wait in stream state, so either may arrive first. They meet by session, product and
-    time slot, which spreads out a crawler's session. A flood of copies of one addition is split
-    into `lanes`, at the price of keeping each order line once per lane. Neither setting may change
-    once a checkpoint exists.
+    time slot, which spreads out a crawler's session. A flood of copies of one addition or one order
+    is split into `lanes`, by default as many as suit the session that first runs the job. `within`
+    may not change once a checkpoint exists.
     """
 
     SCHEMA = """event_offset bigint, order_offset bigint, order_id string, product_id string,
                 seconds_to_order double"""
 
-    def __init__(self, output: str, within: timedelta = HOUR, lanes: int = 4) -> None:
+    def __init__(self, output: str, within: timedelta = HOUR, lanes: int | None = None) -> None:
         self.table = AppendTable(output, self.SCHEMA)
         self.within = within
         self.lanes = lanes
@@ -106,9 +107,11 @@ class BasketToOrder:
         every: timedelta | None = None,
     ) -> StreamingQuery:
         """Match a stream of event messages with a stream of order messages."""
+        sides = self._additions(event_messages), self._ordered(order_messages)
+        keys, offsets = ["session_id", "product_id", "slot"], ("event_offset", "order_offset")
+        lanes = stream_lanes(event_messages.sparkSession, checkpoint, self.lanes)
         matches = (
-            self._additions(event_messages)
-            .join(self._ordered(order_messages), ["session_id", "product_id", "slot", "lane"])
+            laned_join(*sides, keys, offsets, lanes)
             .withColumn("seconds_to_order", seconds_between("seen_at", "order_time"))
             .where(F.col("seconds_to_order").between(0, self.within.total_seconds()))
             .select("event_offset", "order_offset", "order_id", "product_id", "seconds_to_order")
@@ -123,23 +126,16 @@ class BasketToOrder:
         """Each addition in its own slot and in the next, where its order may fall."""
         adds = parse_events(messages).where(IS_ADD).withColumnRenamed("msg_offset", "event_offset")
         slot = slot_number("seen_at", self.within)
-        return (
-            timed_events(adds, "event_offset", "session_id", "attributes.product_id")
-            .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-            .withColumn("lane", F.pmod(F.hash("event_offset"), F.lit(self.lanes)))
-        )
+        timed = timed_events(adds, "event_offset", "session_id", "attributes.product_id")
+        return timed.withColumn("slot", F.explode(F.array(slot, slot + 1)))
 
     def _ordered(self, messages: DataFrame) -> DataFrame:
-        """Each distinct product of each order, in every lane."""
-        return (
-            valid_orders(messages)
-            .select(
-                F.expr("msg_offset AS order_offset"),
-                "order_id",
-                "session_id",
-                "order_time",
-                slot_number("order_time", self.within).alias("slot"),
-                F.expr("explode(array_distinct(products.product_id)) AS product_id"),
-            )
-            .withColumn("lane", F.explode(F.lit(list(range(self.lanes)))))
+        """Each distinct product of each order."""
+        return valid_orders(messages).select(
+            F.expr("msg_offset AS order_offset"),
+            "order_id",
+            "session_id",
+            "order_time",
+            slot_number("order_time", self.within).alias("slot"),
+            F.expr("explode(array_distinct(products.product_id)) AS product_id"),
         )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import is_finite
 from tillroll.models.segments import FEATURES, SegmentModel, fit_segment_model
-from tillroll.operators.customers import customer_features
+from tillroll.operators.customers import finite_customer_features
 from tillroll.operators.lines import products_by
 from tillroll.plans.scratch import checkpoint
 from tillroll.sources import files
@@ -50,7 +51,8 @@ class LiveCustomerFeatures(LiveTable):
 class LiveSegments(LiveTable):
     """Every customer's segment under a saved model, which the stream never changes.
 
-    `rescored` marks the customers who have ordered since the model was trained.
+    `rescored` marks the customers who have ordered since the model was trained. Their totals are
+    stream state, seeded once from the adopted table, so a batch never reads that table.
     """
 
     SCHEMA = """user_id string, total_spending double, order_count bigint, segment int,
@@ -68,11 +70,11 @@ class LiveSegments(LiveTable):
         spark = purchases.sparkSession
         if self.table.is_created(spark):
             return
-        features = checkpoint(customer_features(purchases))
-        if not files.is_written(spark, self.output, "model"):
+        features = checkpoint(finite_customer_features(purchases))
+        if not files.written(spark, self.model_path):
             fit_segment_model(features, self.k, self.seed).save(spark, self.model_path)
         segments = self.model(spark).assign(features)
-        self.table.replace(segments.withColumn("rescored", F.lit(False)), "adopted")
+        self.table.adopt(segments.withColumn("rescored", F.lit(False)))
 
     def model(self, spark: SparkSession) -> SegmentModel:
         """The saved model."""
@@ -83,11 +85,14 @@ class LiveSegments(LiveTable):
         return self.model(spark).with_centres(super().read(spark))
 
     def _changes(self, messages: DataFrame) -> DataFrame:
-        return valid_orders(messages).select("user_id", "total_price")
-
-    def _apply(self, orders: DataFrame, tag: str) -> None:
-        gains = customer_features(orders)
-        before = self.table.lookup(gains.select("user_id")).select(*gains.columns)
-        totals = gains.union(before).groupBy("user_id").agg(*(F.sum(n).alias(n) for n in FEATURES))
-        segments = self.model(orders.sparkSession).assign(totals)
-        self.table.upsert(segments.withColumn("rescored", F.lit(True)), tag)
+        orders = valid_orders(messages).where(is_finite(F.col("total_price")))
+        adopted = self.table.adopted_stream(messages.sparkSession).drop("segment")
+        return (
+            adopted.union(orders.selectExpr("user_id", "total_price", "1L", "true"))
+            .groupBy("user_id")
+            .agg(*(F.sum(n).alias(n) for n in FEATURES), F.expr("max(rescored) AS rescored"))
+            .where("rescored")
+        )
+
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        self.table.upsert(self.model(totals.sparkSession).assign(totals), tag)

@@ -23,11 +23,16 @@ _COPY_LANES = 64
 
 
 def for_each_batch(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, every: timedelta | None
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    every: timedelta | None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call `handle` with each non-empty batch, cached, and a tag that a replay of it repeats.
 
-    Of an aggregation, a batch holds the groups that changed, with their totals so far.
+    Of an aggregation, a batch holds the groups that changed, with their totals so far. A join of
+    two streams needs the mode `append`.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +46,7 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return _start(stream, writer, checkpoint, every)
 
 

@@ -1,40 +1,42 @@
 """Sales figures kept current from the order topic. Every valid message counts, repeats too."""
 
+from __future__ import annotations
+
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import at_cents
 from tillroll.functions.times import HOUR, slot_start
-from tillroll.operators.baskets import basket_members
-from tillroll.operators.lines import order_lines
+from tillroll.operators.lines import order_lines, products_by
 from tillroll.operators.sales import product_sales
-from tillroll.plans.lookups import rows_with_keys
-from tillroll.plans.pairs import Sets, pairs
 from tillroll.plans.ranking import top_per_group
-from tillroll.plans.scratch import checkpoint
-from tillroll.sources.tables import AppendTable, CounterTable
+from tillroll.sources.tables import CounterTable
+from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.orders import valid_orders
+from tillroll.streaming.runner import first_seen, for_each_batch
 
 
 class LiveProductSales(LiveTable):
-    """Units sold per product."""
+    """Units sold per product. A batch adds its own units without reading the table."""
 
     SCHEMA = "product_id string, total_sold bigint"
     KEYS = ("product_id",)
+    TABLE = CounterTable
 
     def adopt(self, purchases: DataFrame) -> None:
         """Start from the totals of stored orders. Only the call before the first run has effect."""
-        if not self.table.is_created(purchases.sparkSession):
-            self.table.replace(product_sales(purchases), "adopted")
+        self.table.adopt(product_sales(purchases))
 
     def _changes(self, messages: DataFrame) -> DataFrame:
         return order_lines(valid_orders(messages), ["product_id", "item_count"])
 
     def _apply(self, lines: DataFrame, tag: str) -> None:
-        before = self.table.lookup(lines.select("product_id"))
-        totals = before.union(lines).groupBy("product_id").agg(F.sum("total_sold"))
-        self.table.upsert(totals.toDF(*before.columns), tag)
+        gains = lines.groupBy("product_id").agg(F.expr("sum(item_count) AS total_sold"))
+        self.table.upsert(gains, tag)
 
 
 class LiveHourlyRevenue(LiveTable):
@@ -93,33 +95,27 @@ class LiveTopCustomers(LiveTable):
 class LivePairCounts(LiveTable):
     """The number of baskets that hold each pair of products, also as baskets grow later on.
 
-    The products seen per order are kept in `basket_items`. For an order that gains products, the
-    pairs of its new basket are added and those of its old one taken away.
+    The products seen per order are stream state. Only a product that is new to its order gets to
+    meet the others, so every pair is made once and a repeated message makes none.
     """
 
     SCHEMA = "product_a string, product_b string, pair_count bigint"
     KEYS = ("product_a", "product_b")
     TABLE = CounterTable
 
-    def __init__(self, output: str) -> None:
-        super().__init__(output)
-        self.items = AppendTable(f"{output}/basket_items", "order_id string, product_id string")
+    def start(
+        self, messages: DataFrame, checkpoint: str, every: timedelta | None = None
+    ) -> StreamingQuery:
+        """Keep the table current from a stream of order messages."""
+        items = self._changes(messages)
+        sides = (items.toDF("order_id", name) for name in self.KEYS)
+        lanes = stream_lanes(messages.sparkSession, checkpoint)
+        pairs = laned_join(*sides, ["order_id"], self.KEYS, lanes).where("product_a < product_b")
+        return for_each_batch(pairs.select(*self.KEYS), self._apply, checkpoint, every, "append")
 
     def _changes(self, messages: DataFrame) -> DataFrame:
-        return basket_members(valid_orders(messages))
-
-    def _apply(self, arrived: DataFrame, tag: str) -> None:
-        stored = self.items.read(arrived.sparkSession).toDF("set_id", "member")
-        known = rows_with_keys(stored, arrived.select("set_id"))
-        items = checkpoint(
-            known.selectExpr("*", "false AS is_new")
-            .union(arrived.selectExpr("*", "true"))
-            .groupBy("set_id", "member")
-            .agg(F.expr("every(is_new) AS is_new"))
-        )
-        signed = items.selectExpr("*", "explode(if(is_new, array(1), array(1, -1))) AS sign")
-        baskets = Sets.gather(signed.selectExpr("struct(set_id, sign) AS set_id", "member"))
-        gains = pairs(baskets).groupBy("a", "b").agg(F.expr("sum(set_id.sign) AS gain"))
-        # The items go last: a replay must not find them before their pairs are counted.
-        self.table.upsert(gains.where("gain > 0").toDF(*self.KEYS, "pair_count"), tag)
-        self.items.append(items.where("is_new").toDF("order_id", "product_id", "is_new"), tag)
+        lines = products_by(valid_orders(messages), "order_id", "msg_offset")
+        return first_seen(lines, ["order_id", "product_id"]).drop("msg_offset")
+
+    def _apply(self, pairs: DataFrame, tag: str) -> None:
+        self.table.upsert(pairs.groupBy(*self.KEYS).agg(F.expr("count(*) AS pair_count")), tag)
