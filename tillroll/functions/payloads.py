@@ -87,7 +87,8 @@ def _sealed(shape: StructType | ArrayType | StringType) -> tuple:
         element, seal = _sealed(shape.elementType)
         return ArrayType(element), f"[{seal}]"
     if isinstance(shape, StructType):
-        return StructType([*shape, StructField(_SECRET, StringType())]), f'{{"{_SECRET}":"{_SECRET}"}}'
+        widened = StructType([*shape, StructField(_SECRET, StringType())])
+        return widened, f'{{"{_SECRET}":"{_SECRET}"}}'
     return shape, f'"{_SECRET}"'
 
 
