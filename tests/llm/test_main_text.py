@@ -35,6 +35,9 @@ LAYOUTS = {
         <div class=x4><h3>Popular</h3>{MENU}</div></div><div class=x5>All rights reserved.</div>""",
     "unmarked comments": f"""<div>{MENU}</div><div>{STORY}</div><div><h3>2 replies</h3>
         {f"<div><div><a href=/u>someone</a></div><p>{NOISE}</p></div>" * 2}</div>""",
+    "title above": f"<nav>{MENU}</nav>{STORY.replace('</h1>', '</h1><article>')}</article>",
+    "unmarked replies": f"""<main><article>{STORY}</article><section><h2>Replies</h2>
+        {f"<div><b>someone</b><p>{NOISE}</p></div>" * 2}</section></main>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td colspan=2>Copyright</table>",
     "all in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{NOISE}</footer></form>",
     "interrupted": "<article>"

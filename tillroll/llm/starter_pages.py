@@ -26,17 +26,17 @@ _PARTS = {
 }
 
 
-def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's html and its main text."""
     return [_Page(Random(f"{seed}:{number}")).render() for number in range(count)]
 
 
 class _Page:
-    """One page. It marks its parts by semantic elements, by class names, or not at all."""
+    """One page. Semantic elements or class names mark all, some or none of its parts."""
 
     def __init__(self, random: Random) -> None:
         self._random = random
-        self._style = random.choice(["semantic", "named", "mixed", "unmarked"])
+        self._style = random.choice(["semantic", "named", "mixed", "sparse", "unmarked"])
         self._main_text: list[str] = []
 
     def render(self) -> tuple[str, str]:
@@ -46,16 +46,21 @@ class _Page:
         column += maybe(0.2, self._related) + maybe(0.45, self._comments) + maybe(0.2, self._form)
         column = choice([column, column, self._part("main", column), _element("div", column)])
         columns = self._random.sample([column, maybe(0.55, self._sidebar)], 2)
-        as_table = _element("table", _element("tr", "".join(_element("td", c) for c in columns)))
         side_by_side = "".join(columns)
-        middle = choice([side_by_side] * 4 + [_element("div", side_by_side)] * 3 + [as_table])
-        page = top + middle + maybe(0.85, self._footer) + maybe(0.1, self._notice)
-        page = choice([page, page, _element("div", page)])
+        middle = choice([side_by_side, _element("div", side_by_side)])
+        bottom = maybe(0.85, self._footer) + maybe(0.1, self._notice)
+        page = top + middle + bottom
+        as_tables = top + _table(columns) + bottom, _table([top], columns, [bottom])
+        page = choice([page] * 6 + [_element("div", page)] * 3 + [*as_tables])
         return _element("html", _element("body", page)), "\n\n".join(self._main_text)
 
     def _article(self) -> str:
         choice = self._random.choice
+        if self._random.random() < 0.08:
+            self._main_text.append(f"{self._words(1) * 60} {self._words(200)}")
+            return choice([self._part("main", self._main_text[0]), self._main_text[0]])
         head = self._maybe(0.85, lambda: self._content(choice(["h1"] * 5 + ["h2"]), 10))
+        above, head = choice([("", head)] * 7 + [(head, "")])
         if self._style in ("semantic", "named"):
             head += self._maybe(0.3, lambda: self._part("byline", self._words(6)))
             head = choice([head, head, self._part("header", head)])
@@ -65,7 +70,7 @@ class _Page:
         body += self._maybe(0.15, self._related)
         if self._style in ("semantic", "named"):
             body += self._maybe(0.15, self._footer) + self._maybe(0.15, self._comments)
-        return self._part(choice(["article"] * 4 + ["main"]), head + body)
+        return above + self._part(choice(["article"] * 4 + ["main"]), head + body)
 
     def _article_block(self, paragraph: str) -> str:
         content, several, choice = self._content, self._several, self._random.choice
@@ -102,7 +107,8 @@ class _Page:
         return self._content("th", 2) + self._several(2, lambda: self._content("td", 3))
 
     def _header(self) -> str:
-        name = _element(self._random.choice(["h1", "div", "div"]), self._link())
+        choice = self._random.choice
+        name = _element(choice(["h1", "div"]), choice([self._link(), self._words(3)]))
         tagline = self._maybe(0.4, lambda: self._prose(8))
         return self._part("header", name + tagline + self._maybe(0.5, self._menu))
 
@@ -123,15 +129,17 @@ class _Page:
         return self._part("advert", self._prose(25) + self._maybe(0.4, self._link))
 
     def _footer(self) -> str:
-        return self._part("footer", self._maybe(0.5, self._links) + self._prose(30))
+        small_print = self._prose(self._random.choice([5, 30]))
+        return self._part("footer", self._maybe(0.5, self._links) + small_print)
 
     def _form(self) -> str:
         return _element("form", self._prose(20) + "<input>" + _element("label", self._words(3)))
 
     def _comments(self) -> str:
         def comment() -> str:
-            return _element("div", _element("div", self._link()) + self._prose(80))
+            return _element("div", author + self._prose(80))
 
+        author = self._random.choice([_element("div", self._link()), _element("b", self._words(2))])
         return self._part("comments", self._heading() + self._several(6, comment))
 
     def _links(self, most_words: int = 2) -> str:
@@ -156,6 +164,7 @@ class _Page:
             "named": f"div class='{self._random.choice(names)}'",
             "unmarked": "div",
         }
+        tags["sparse"] = element if kind in ("article", "main") else "div"
         return _element(tags.get(self._style) or self._random.choice(list(tags.values())), inner)
 
     def _words(self, most: int) -> str:
@@ -169,5 +178,10 @@ class _Page:
         return "".join(make() for _ in range(self._random.randint(1, most)))
 
 
+def _table(*rows: list[str]) -> str:
+    cells = ("".join(_element("td", cell) for cell in row) for row in rows)
+    return _element("table", "".join(_element("tr", row) for row in cells))
+
+
 def _element(start_tag: str, inner: str) -> str:
     return f"<{start_tag}>{inner}</{start_tag.split()[0]}>"
