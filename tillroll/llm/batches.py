@@ -18,7 +18,7 @@ from tillroll.llm.columns import or_empty
 from tillroll.schemas import as_struct
 
 # Working arrays are many times the size of their text, so Spark's batches are cut down to this.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 256 << 10
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
@@ -40,6 +40,8 @@ def map_texts(
         for batch in batches:
             for texts in slices(batch):
                 yield pa.array(list(compute(texts)), arrow_type)
+        # The worker lives on, and would keep Arrow's spare memory through tasks of other kinds.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on the result is pushed below it, and the function runs twice.
     function = F.arrow_udf(run, schema).asNondeterministic()
@@ -53,7 +55,7 @@ def bound_arrow_batches(spark: SparkSession) -> None:
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each of about two megabytes or one longer text."""
+    """Consecutive runs of whole texts, each of about 256 kB or one longer text."""
     if len(texts):
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1

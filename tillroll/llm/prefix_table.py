@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Hashable
+from collections import defaultdict
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from tillroll.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 _SPACE = "▁"
 _NO_MERGE = -math.inf
+# What a task remembers, about 50 MB in all. A full memory starts afresh.
+_WORDS_REMEMBERED, _PAIRS_REMEMBERED = 250_000, 400_000
 
 # While decoding, lone surrogates stand in for what is not text yet: U+DC80 to U+DCFF for single
 # bytes, and U+D800 for a control piece, which ends a run of bytes.
@@ -30,14 +33,14 @@ _LOOSE_BYTES = re.compile("[\udc80-\udcff]+")
 
 
 class _Memo(dict):
-    """A function's results for short keys. It starts afresh when full, so memory is bounded."""
+    """A function's results for a bounded number of short strings."""
 
-    def __init__(self, compute: Callable, capacity: int = 400_000) -> None:
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str):
         value = self._compute(key)
-        if len(self) >= self._capacity:
+        if len(self) >= _WORDS_REMEMBERED:
             self.clear()
         if len(key) <= 32:
             self[key] = value
@@ -62,7 +65,7 @@ class PieceEncoder:
         self._ids = {piece: code for piece, _, kind, code in entries if kind == NORMAL}
         self._byte_ids = {_byte_of(piece): code for piece, _, kind, code in entries if kind == BYTE}
         self._begin, self._end = packed[model.begin_id], packed[model.end_id]
-        self._prefix = _SPACE if model.dummy_prefix else ""
+        self._prefix = " " if model.dummy_prefix else ""
         self._automaton = ahocorasick.Automaton()
         for piece in self._scores:
             if len(piece) > 1:
@@ -71,25 +74,29 @@ class PieceEncoder:
         # Words are encoded one by one, and remembered, if no piece reaches from one to the next.
         crossing = re.compile(f"[^{_SPACE}]{_SPACE}|.\n|\n.", re.DOTALL)
         by_word = not any(map(crossing.search, self._scores))
-        words = f"{_SPACE}*+[^{_SPACE}\n]+|{_SPACE}+|\n"
+        words = " *+[^ \n]+| +|\n"
         self._segments = re.compile(words if by_word else "(?s).+")
         self._stages = _Memo(self._merge_stages)
-        self._compatible = _Memo(self._stay_apart, capacity=200_000)
+        self._can_follow: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tested = 0
         self._encoded = _Memo(self._encode_segment)
 
     def encode(self, text: str) -> bytes:
         """The ids, between the begin and end ids, as little-endian 32-bit integers."""
-        escaped = self._prefix + text.replace(" ", _SPACE) if text else ""
-        segments = map(self._encoded.__getitem__, self._segments.findall(escaped))
+        spaced = self._prefix + text.replace(_SPACE, " ") if text else ""
+        segments = map(self._encoded.__getitem__, self._segments.findall(spaced))
         return b"".join([self._begin, *segments, self._end])
 
-    def _encode_segment(self, text: str) -> bytes:
+    def _encode_segment(self, segment: str) -> bytes:
+        text = segment.replace(" ", _SPACE)
         # last[i] ends text[: i + 1]. It is the single character unless a longer piece fits.
-        last = [*text, ""]
-        compatible, settled = self._compatible, -1
+        last, settled = [*text, ""], -1
         for end, piece in self._automaton.iter(text) if len(self._automaton) else ():
-            if end != settled and compatible[last[end - len(piece)], piece]:
-                last[end], settled = piece, end
+            if end != settled:
+                before = last[end - len(piece)]
+                known = self._can_follow[piece].get(before)
+                if self._test_pair(before, piece) if known is None else known:
+                    last[end], settled = piece, end
         ids, end = [], len(text) - 1
         while end >= 0:
             piece = last[end]
@@ -97,16 +104,22 @@ class PieceEncoder:
             end -= len(piece)
         return b"".join(reversed(ids))
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _test_pair(self, before: str, piece: str) -> bool:
+        self._pairs_tested += 1
+        if self._pairs_tested % _PAIRS_REMEMBERED == 0:
+            self._can_follow.clear()
+        return self._can_follow[piece].setdefault(before, self._stay_apart(before, piece))
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
         """Replay the merges of both pieces, best score first and leftmost among equals.
 
         They are compatible unless the merge across their border gets a turn. An empty left piece
         stands for the start of the text.
         """
-        rights = self._stages[pair[1]]
-        if not pair[0] or not rights:
+        rights = self._stages[piece]
+        if not before or not rights:
             return bool(rights)
-        lefts, rights = iter(self._stages[pair[0]]), iter(rights)
+        lefts, rights = iter(self._stages[before]), iter(rights)
         left, right = next(lefts), next(rights)
         while True:
             across = self._scores.get(left.last + right.first, _NO_MERGE)
