@@ -15,6 +15,9 @@ from tillroll.llm.training import sigmoid
 
 _WORD_GRAMS, _CHARACTER_GRAMS = (1, 2), (1, 2, 3)
 _HASH_BITS = 19
+_SLOTS = (2 << _HASH_BITS) + 2
+# Unscaled, one feature learns more slowly than thousands of n-grams memorize its few examples.
+_DOUBLED_SCALE = 4
 _FOLDS = 4
 _MIN_EPOCHS, _MIN_STEPS = 3, 5000
 _STEP_SIZE, _WEIGHT_DECAY = 1.0, 1e-5
@@ -30,13 +33,13 @@ class Features(NamedTuple):
     def of(cls, text: str, word_hashes: np.ndarray) -> Features:
         """Square roots of the n-grams' shares, so that texts of any length weigh the same.
 
-        Words and characters each have half of the slots, and the last slot is the intercept. All
-        doubled words also share one slot, so that stuffing is recognized whatever the word.
+        Words and characters each have half of the hashed slots. Two more hold the intercept and the
+        share of doubled words, by which stuffing is recognized whatever the word.
         """
         characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-        slots, values = [[2 << _HASH_BITS]], [[1.0]]
-        doubled = np.zeros(np.count_nonzero(word_hashes[1:] == word_hashes[:-1]), np.uint64)
-        of_words = [*(gram_hashes(word_hashes, width) for width in _WORD_GRAMS), doubled]
+        doubled = np.count_nonzero(word_hashes[1:] == word_hashes[:-1]) / max(len(word_hashes), 1)
+        slots, values = [[_SLOTS - 2, _SLOTS - 1]], [[1.0, _DOUBLED_SCALE * doubled]]
+        of_words = [gram_hashes(word_hashes, width) for width in _WORD_GRAMS]
         of_characters = [gram_hashes(characters, width) for width in _CHARACTER_GRAMS]
         for half, grams in enumerate(map(np.concatenate, (of_words, of_characters))):
             hashed = (grams >> 64 - _HASH_BITS).astype(np.int32)
@@ -101,7 +104,7 @@ def _features(texts: pa.Array) -> Iterator[Features]:
 
 def _descend(examples: Sequence[Features], labels: np.ndarray) -> np.ndarray:
     """Stochastic gradient descent on the log loss, with a step that falls to zero."""
-    weights = np.zeros((2 << _HASH_BITS) + 1, np.float32)
+    weights = np.zeros(_SLOTS, np.float32)
     steps = max(_MIN_EPOCHS * len(examples), _MIN_STEPS) if examples else 0
     for step in range(steps):
         row = step % len(examples)
