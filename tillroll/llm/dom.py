@@ -78,7 +78,22 @@ def parse_page(html: str) -> list[Node]:
     builder.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html).replace("<![", "<! ["))
     builder.close()
     builder.end_run()
-    return builder.nodes
+    return _without_wrappers(builder.nodes)
+
+
+def _without_wrappers(nodes: list[Node]) -> list[Node]:
+    """Skip each plain div around nothing but a div, so that sheer depth is no evidence."""
+    children = Counter(node.parent for node in nodes)
+    wrappers = {node.parent for node in nodes if node.tag == "div" and children[node.parent] == 1}
+    kept, places = [], {-1: -1}
+    for at, node in enumerate(nodes):
+        node.parent = places[node.parent]
+        if at in wrappers and node.tag == "div" and not node.hint:
+            places[at] = node.parent
+        else:
+            places[at] = len(kept)
+            kept.append(node)
+    return kept
 
 
 class _TreeBuilder(HTMLParser):

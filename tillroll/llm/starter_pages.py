@@ -41,6 +41,9 @@ class _Page:
 
     def render(self) -> tuple[str, str]:
         maybe, choice = self._maybe, self._random.choice
+        if self._random.random() < 0.04:
+            plain = self._several(2, lambda: self._content("p", choice([5, 60])))
+            return plain, "\n\n".join(self._main_text)
         top = maybe(0.3, self._notice) + maybe(0.6, self._header) + maybe(0.7, self._menu)
         column = maybe(0.3, self._advert) + maybe(0.94, self._article)
         column += maybe(0.2, self._related) + maybe(0.45, self._comments) + maybe(0.2, self._form)
