@@ -43,6 +43,8 @@ def node_features(nodes: Sequence[Node]) -> list[tuple]:
         links = _share(chars[at] - plain[at], chars[at])
         of_page = _share(prose[at], prose[0])
         title = None if title_at is None else "holds" if titles[at] else at >= title_at
+        has_children = at + 1 < len(nodes) and nodes[at + 1].parent == at
+        first_child = nodes[at + 1].tag if has_children else None
         features.append(
             (
                 node.tag,
@@ -56,6 +58,7 @@ def node_features(nodes: Sequence[Node]) -> list[tuple]:
                 (hint, title, node.tag == "h1"),
                 (min(paragraphs[at], 4), title == "holds"),
                 (bool(mains[0]), in_main[at], mains[at] > (hint == MAIN)),
+                (node.tag, first_child, title),
                 (min(articles[0], 2), min(articles[at], 2), node.tag == "article"),
             )
         )
