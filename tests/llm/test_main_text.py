@@ -48,6 +48,20 @@ LAYOUTS = {
     )
     + f"<div class=share>{MENU}</div><div id=comments><p>{NOISE * 9}</p></div></article>",
     "unclosed": f"<nav>{MENU}</nav><article>{UNCLOSED}",
+    "topics as classes": f"""<nav>{MENU}</nav><article class="post tag-social category-legal">
+        {STORY}</article><div id=comments><p>{NOISE * 30}</p></div>""",
+    "states as classes": f"""<nav>{MENU}</nav><div class="post has-comments no-ads">{STORY}</div>
+        <div id=comments><p>{NOISE * 30}</p></div>""",
+    "styles as classes": f"""<div class=text-center><p>{NOISE}</p></div><nav>{MENU}</nav>
+        <div>{STORY}</div><div class=text-muted>All rights reserved.</div>""",
+    "inline adverts": f"""<article>{STORY.replace("Yes.", "Yes.<span class=ad>Buy</span>")}
+        <ins class=adsbygoogle>{NOISE}</ins></article>""",
+    "marked for screen readers": f"""<article>{STORY}<div aria-hidden=true>{NOISE}</div>
+        <div aria-label=Advertisement><p>{NOISE}</p></div></article>""",
+    "other names": f"""<article>{STORY}<ol class=commentlist><li><p>{NOISE}</ol>
+        <div class=kommentare><p>{NOISE}</div><div><label>Mail</label><input></div></article>""",
+    "unclosed link": f"<div><a href=/>Home<a href=/b>Shop</a><article>{STORY}</article></div>",
+    "cut short": f'<article>{STORY}<a href="/next',
 }
 
 
@@ -99,6 +113,25 @@ def test_odd_rows(spark, model):
     assert_rows(found.select("text", "n_chars", "row"), [(t, len(t), "row") for _, t in cases])
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("one</p>two", ["one", "two"]),
+        ("<p>one</br>two<br/>three", ["one two three"]),
+        ("<h1>one</h2>two", ["one", "two"]),
+        ("<p>fish &amp", ["fish &"]),
+        ("<p>1 < 2 <", ["1 < 2 <"]),
+    ],
+)
+def test_broken_markup_reads_as_in_a_browser(markup, blocks):
+    assert [node.text for node in parse_page(markup) if node.text] == blocks
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a b="', "</"])
+def test_a_long_tail_of_unfinished_markup_leaves_no_text(unfinished):
+    assert [node.text for node in parse_page("one" + unfinished * 50_000) if node.text] == ["one"]
+
+
 PIECES = "<p> </p> <li> <td> <div </div> <svg> <a-b> <br/> <![x <!-- &#99 hidden > x".split()
 
 

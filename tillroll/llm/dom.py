@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -20,8 +22,8 @@ _BLOCKS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MUTED = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
+    """audio button canvas datalist iframe label noembed noframes noscript object script select
+    style svg template textarea title video""".split()
 )
 # The open elements that a start tag closes, innermost first. Any block also closes a paragraph.
 _IMPLIED_ENDS = {
@@ -31,21 +33,30 @@ _IMPLIED_ENDS = {
     "td": ["td", "th"],
     "th": ["td", "th"],
     "tr": ["td", "th", "tr"],
+    **dict.fromkeys(["tbody", "tfoot"], ["td", "th", "tr", "thead", "tbody"]),
+    **dict.fromkeys(_HEADINGS, sorted(_HEADINGS)),
 }
 
 # Words in tags, roles, classes and ids that hint at a page's furniture or at its article.
-_CHROME_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs byline comment comments complementary consent contentinfo cookie cookies copyright
-    dialog disclaimer discussion disqus foot footer form gdpr legal login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popular popup promo recommended related
-    replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe tags toolbar topbar trending widget""".split()
+_ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts publicidad publicite
+    werbung""".split()
+)
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs byline comentarios comment commentaires commentlist
+    comments complementary consent contentinfo cookie cookiebanner cookiebar cookies copyright
+    dialog disclaimer discussion disqus foot footer form gdpr kommentare legal login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popular popup promo recommended
+    related replies reply respond search share sharing side sidebar signup social sponsor sponsored
+    subnav subscribe tags toolbar topbar topnav trending widget""".split()
 )
 _HEADER_WORDS = frozenset(["head", "header"])
 _MAIN_WORDS = frozenset("article body content entry main post story text".split())
+# What follows one of these in a name is a state or a topic, as in "has-comments" or "tag-social".
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,12 +82,15 @@ def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the root first. Any string parses, however broken its markup.
 
     Character references are decoded, and white space within a run becomes one space. Scripts,
-    styles, form controls and hidden elements leave no text.
+    styles, form controls, hidden elements, adverts within a line, and a tag or comment that the
+    page's end cuts short leave no text.
     """
     builder = _TreeBuilder()
     # The standard parser raises on unknown marked sections and on endless numeric references.
     builder.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html).replace("<![", "<! ["))
-    builder.close()
+    # Closing would read unfinished markup as text, in time that is quadratic in its length.
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     builder.end_run()
     return _without_wrappers(builder.nodes)
 
@@ -114,9 +128,14 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag == "br" else "")
             return
+        if tag == "a" == self._open[-1].tag:
+            self.handle_endtag(tag)
         around, attributes = self._open[-1], dict(attrs)
-        muted = around.muted or tag in _MUTED or _is_hidden(attributes)
-        hint, block = _hint(tag, attributes), around.block
+        words = _role_words(tag, attributes)
+        is_inline_advert = not is_block and not words.isdisjoint(_ADVERT_WORDS)
+        muted = around.muted or tag in _MUTED or is_inline_advert or _is_hidden(attributes)
+        hint = CHROME if attributes.get("aria-hidden") == "true" else _hint(words)
+        block = around.block
         if is_block:
             block = len(self.nodes)
             self.nodes.append(Node(around.block, tag, hint))
@@ -125,7 +144,14 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in _HEADINGS and self._block_tag() in _HEADINGS:
+            tag = self._block_tag()
         if not self._open_tags[tag]:
+            # As in a browser, a stray </br> is a line break and a stray </p> an empty paragraph.
+            if tag == "br":
+                self.handle_data(" ")
+            elif tag == "p" and not self._open[-1].muted:
+                self.end_run()
             return
         while True:
             if self._open[-1].block != self._open[-2].block and not self._open[-1].muted:
@@ -167,11 +193,25 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _hint(tag: str, attributes: dict[str, str | None]) -> str:
+def _role_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
     # A heading's id usually spells its text, as in "related-work", and says nothing of its role.
     telling = ["class", "role", "itemprop", *([] if tag in _HEADINGS else ["id"])]
     names = [tag, *(attributes.get(name) or "" for name in telling)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    # So does a label of more than a word or two.
+    if len((label := attributes.get("aria-label") or "").split()) <= 2:
+        names.append(label)
+    return {word for name in " ".join(names).split() for word in _name_words(name)}
+
+
+def _name_words(name: str) -> Iterator[str]:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    # Names such as "text-center" only set a style.
+    if len(words) > 1 and words[0] == "text":
+        del words[0]
+    return takewhile(lambda word: word not in _QUALIFIERS, words)
+
+
+def _hint(words: set[str]) -> str:
     for hint, known in (CHROME, _CHROME_WORDS), (HEADER, _HEADER_WORDS), (MAIN, _MAIN_WORDS):
         if not words.isdisjoint(known):
             return hint
