@@ -91,6 +91,11 @@ def test_the_allow_list_suppresses_harmless_strings(harmless):
     assert SCANNER.spans(harmless) == []
 
 
+@pytest.mark.parametrize("around", ["https://h.org/example/{}", "example_key_{}", "/{}/01234567"])
+def test_a_placeholder_beside_a_key_does_not_excuse_it(around):
+    assert RANDOM_KEY not in SCANNER.redact(around.format(RANDOM_KEY), "#")
+
+
 def test_the_allow_list_leaves_known_forms_alone():
     assert SecretScanner(allow_list=[".*"]).spans("token=my-example") == [("assign", 6, 16)]
 

@@ -62,6 +62,9 @@ CHARACTER_CLASSES = (
     CharacterClass(r"A-Za-z0-9+/_\-", 20, 3.8),
 )
 
+_PLACEHOLDER = "(?:example|placeholder|xxxxxx|abcdefgh|01234567)"
+_LONG_PART_WITHOUT_PLACEHOLDER = f"(?<![a-z0-9])(?![a-z0-9]*{_PLACEHOLDER})[a-z0-9]{{20}}"
+
 # Strings that look random and are harmless. Each pattern must match a whole candidate.
 ALLOW_LIST = (
     # Words and short numbers joined into a name or a path.
@@ -71,8 +74,8 @@ ALLOW_LIST = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     # Integrity hashes of scripts and packages.
     r"sha(?:1|256|384|512)-.*",
-    # Placeholders and spelled-out alphabets.
-    r"(?i:.*(?:example|placeholder|xxxxxx|abcdefgh|01234567).*)",
+    # Placeholders and spelled-out alphabets, unless another part of the path or name may be a key.
+    f"(?i:(?!.*{_LONG_PART_WITHOUT_PLACEHOLDER}).*{_PLACEHOLDER}.*)",
 )
 
 
