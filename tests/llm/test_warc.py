@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import time
 from datetime import UTC, datetime
 from itertools import accumulate
 from random import Random
@@ -104,6 +106,21 @@ def test_random_damage_loses_no_untouched_record_and_no_byte(pack):
         assert untouched <= blocks <= {prose(n) for n in range(12)}
 
 
+@pytest.mark.parametrize("false_start", [b"\x1f\x8b\x08", b"\x1f\x8b\x08\x08", b"WARC/1.0\r\nA: "])
+def test_a_flood_of_false_starts_is_one_gap_and_is_passed_quickly(false_start):
+    began = time.process_time()
+    first, gap, last = summary(record(0) + false_start * 100_000 + record(2))
+    assert (first, last) == (0, 2) and isinstance(gap, str)
+    assert time.process_time() - began < 15
+
+
+def test_a_member_with_a_file_name_and_a_field_that_ends_like_a_version_line_is_intact():
+    packed = io.BytesIO()
+    with gzip.GzipFile("crawl.warc", "wb", fileobj=packed) as member:
+        member.write(record(1).replace(b"two lines", b"WARC/1.0"))
+    assert summary(packed.getvalue()) == [1]
+
+
 def test_gaps_are_quarantined_with_their_bytes(spark, tmp_path):
     first = gzip.compress(record(1))
     (tmp_path / "damaged.warc.gz").write_bytes(first + b"\xffjunk" + gzip.compress(record(2)))

@@ -25,6 +25,10 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 16 << 10
 # No row in Spark can be larger, and a few crafted kilobytes could inflate to any size.
 _MAX_MEMBER_BYTES = 2 << 30
+# A false start must fail soon, or a file full of them would be read to its end from each one.
+_MAX_GZIP_TEXT_BYTES, _MAX_VERSIONS_IN_HEADER = 4096, 8
+# The flags of a gzip header's optional parts.
+_HAS_EXTRA, _HAS_NAME, _HAS_COMMENT = 4, 8, 16
 
 
 class Record(NamedTuple):
@@ -72,7 +76,19 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
+def _check_gzip_header(data: bytes, start: int) -> None:
+    flags, position = int.from_bytes(data[start + 3 : start + 4]), start + 10
+    if flags & _HAS_EXTRA:
+        position += 2 + int.from_bytes(data[position : position + 2], "little")
+    for text in _HAS_NAME, _HAS_COMMENT:
+        if flags & text:
+            position = data.find(b"\0", position, position + _MAX_GZIP_TEXT_BYTES) + 1
+            if not position:
+                raise _Damaged("unfinished gzip header")
+
+
 def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
+    _check_gzip_header(data, start)
     stream, parts, size, position = zlib.decompressobj(wbits=31), [], 0, start
     while not stream.eof:
         chunk = data[position : position + _INFLATE_STEP]
@@ -108,10 +124,12 @@ def _parse_record(data: bytes, start: int) -> Record:
 
 def _parse_fields(data: bytes, position: int) -> tuple[dict[str, str], int]:
     fields: dict[str, str] = {}
+    versions = 0
     while line := _FIELD.match(data, position):
         name, position = line[1].decode().lower(), line.end()
+        versions += bool(_VERSION_LINE.search(line[0]))
         # A header that was cut short runs into the next record's, whose fields then come twice.
-        if name in fields and name in _MANDATORY_FIELDS:
+        if (name in fields and name in _MANDATORY_FIELDS) or versions > _MAX_VERSIONS_IN_HEADER:
             raise _Damaged("malformed header")
         fields[name] = line[2].replace(b"\r\n", b"").strip().decode(errors="replace")
     if not data.startswith(b"\r\n", position):
