@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll import schemas
-from tillroll.session import HOT_KEY_ROWS, PAIR_TILE_SIZE
+from tillroll.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIZE
 from tillroll.sources import shop
 
 TABLE_SCHEMAS = {
@@ -28,6 +28,7 @@ TABLE_SCHEMAS = {
 
 # Tiny keys count as hot, tiny baskets as oversized and no table as small enough to broadcast.
 EVERYTHING_HOT = {
+    BROADCAST_BYTES: "-1",
     HOT_KEY_ROWS: "2",
     PAIR_TILE_SIZE: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

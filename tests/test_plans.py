@@ -15,8 +15,8 @@ from tillroll.plans.components import connected_components
 from tillroll.plans.itemsets import frequent_sets
 from tillroll.plans.ordered import running_sums, with_previous
 from tillroll.plans.pairs import Sets
-from tillroll.plans.skew import HotKeys
-from tillroll.session import PAIR_TILE_SIZE
+from tillroll.plans.skew import HotKeys, measured_join
+from tillroll.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIZE
 
 
 def memberships(spark, sets):
@@ -51,6 +51,46 @@ def test_a_salted_join_equals_a_plain_one(spark, everything_hot, how):
     assert hot and rows(hot.join(left, lookup, how)) == rows(left.join(lookup, "key", how))
 
 
+@pytest.fixture
+def guarded_joins(monkeypatch):
+    """The hot keys, the large side and the further keys of every join that looked for hot keys."""
+    seen, join = [], HotKeys.join
+
+    def noted_join(hot, table, lookup, how="inner", also=()):
+        seen.append((hot, table, also))
+        return join(hot, table, lookup, how, also)
+
+    monkeypatch.setattr(HotKeys, "join", noted_join)
+    return seen
+
+
+@pytest.mark.parametrize("limit", [240, 239])
+def test_hot_keys_are_sought_only_if_the_lookup_is_too_large(spark, guarded_joins, limit):
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        joined = measured_join(skewed_table(spark), spark.range(10).toDF("key"), ["key"])
+    assert joined.count() == 100_006 and bool(guarded_joins) == (limit < 240)
+
+
+def test_a_crowd_that_seeks_the_same_partners_is_spread_over_tasks(spark, guarded_joins):
+    crowd = spark.range(3000).selectExpr("id AS set_id", "explode(array(-2L, -1L, id)) AS member")
+    with settings(spark, {HOT_KEY_ROWS: "1000"}):
+        similarity.most_similar(crowd, 0.4, 3)
+    ((hot, sought, also),) = (each for each in guarded_joins if each[0].keys == ["b"])
+    assert hot and largest_share(hot.salted(sought), "b", *also, "_salt") < 0.25
+
+
+def test_a_giant_community_is_spread_over_tasks(spark, guarded_joins):
+    nodes = spark.range(6000).toDF("node")
+    seats = nodes.selectExpr("node DIV 2 AS set_id", "node", "1D AS tie", "1 AS seats")
+    with settings(spark, {HOT_KEY_ROWS: "1000"}):
+        level = communities._Level(seats, 6000)
+        labels = nodes.selectExpr("node", "if(node < 4000, 0, node) AS community")
+        level._wishes(level.divided(labels), seed=1)
+    ((hot, offers, _),) = (each for each in guarded_joins if each[0].keys == ["community"])
+    assert largest_share(offers, "community") > 0.5
+    assert largest_share(hot.salted(offers), "community", "_salt") < 0.3
+
+
 @pytest.mark.parametrize("limit", [2, 1])
 def test_wanted_keys_are_broadcast_only_up_to_a_limit(spark, monkeypatch, capsys, limit):
     monkeypatch.setattr(lookups, "_MAX_BROADCAST_KEYS", limit)

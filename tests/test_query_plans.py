@@ -33,11 +33,15 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
         assert "row_number(), 10, Partial" in plan_of(name)
 
 
-def test_the_sales_report_scans_the_store_twice(spark, data_root, capsys):
-    report = all_queries()["sales_report"](spark, str(data_root / "sf0.001"))
+@pytest.mark.parametrize("name", ["sales_report", "dashboard_chart_data"])
+def test_a_report_scans_the_store_twice(spark, data_root, capsys, name):
+    report = all_queries()[name](spark, str(data_root / "sf0.001"))
     report.collect()
     report.explain()
-    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 2
+    # A subquery prints its initial plan too, and each ends where its indentation does.
+    initial = r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1   .*\n)*"
+    executed = re.sub(initial, "", capsys.readouterr().out)
+    assert executed.count("FileScan") == 2, executed
 
 
 def test_filters_do_not_parse_payloads_again(plan_of):

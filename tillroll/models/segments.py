@@ -20,7 +20,7 @@ from tillroll.functions.columns import is_finite
 from tillroll.operators.lines import order_lines
 from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import checkpoint
-from tillroll.plans.skew import skew_join
+from tillroll.plans.skew import measured_join
 from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.literals import literal_rows
@@ -300,7 +300,7 @@ def segment_top_products(purchases: DataFrame, segments: DataFrame, n: int = 10)
     usable = purchases.where(is_finite(F.col("total_price")))
     lines = order_lines(usable, ["product_id", "item_count"], "user_id").dropna()
     sold = (
-        skew_join(lines, segments.select("user_id", "segment"), ["user_id"])
+        measured_join(lines, segments.select("user_id", "segment"), ["user_id"])
         .groupBy("segment", "product_id")
         .agg(F.expr("sum(item_count) AS total_sold"))
     )

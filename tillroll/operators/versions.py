@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.quality import is_valid
 from tillroll.plans.scratch import checkpoint, materialize
-from tillroll.plans.skew import skew_join
+from tillroll.plans.skew import measured_join, skew_join
 from tillroll.schemas import ORDER
 
 
@@ -57,7 +57,8 @@ def reconcile(parsed: DataFrame, purchases: DataFrame) -> DataFrame:
         parsed.select("msg_offset", "order_id", F.when(is_valid(), version).alias("version"))
     )
     valid = messages.where("version IS NOT NULL")
-    relevant = skew_join(purchases, valid.select("order_id").distinct(), ["order_id"], "left_semi")
+    sent_ids = valid.select("order_id").distinct()
+    relevant = measured_join(purchases, sent_ids, ["order_id"], "left_semi")
     held = checkpoint(relevant.select(version.alias("version")).distinct())
 
     known_ids = held.selectExpr("version.order_id", "true AS known").distinct()

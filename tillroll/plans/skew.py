@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import hot_key_rows, shuffle_partitions
+from tillroll.plans.scratch import materialize
+from tillroll.session import broadcast_bytes, hot_key_rows, shuffle_partitions
 
 _BUCKETS_PER_TASK = 16
 
@@ -83,3 +84,27 @@ def skew_join(
     They are found by reading `rows` once more, or `probe` if a cheaper table has the same keys.
     """
     return HotKeys.find(rows if probe is None else probe, keys).join(rows, lookup, how)
+
+
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`skew_join` for a flat lookup table that may be tiny beside `rows`.
+
+    The table is computed now and measured. If it is small enough to broadcast, no key can be hot,
+    and `rows` is neither searched for such keys nor shuffled.
+    """
+    lookup = materialize(lookup)
+    _, size = measure(lookup)
+    if size <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(rows, lookup, keys, how)
+
+
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows in a table without nested columns, and their bytes in memory."""
+    size = F.lit(16 + 8 * len(table.columns)).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+    return tuple(table.select(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first())

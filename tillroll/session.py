@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 PAIR_TILE_SIZE = "spark.tillroll.pairTileSize"
 
@@ -93,6 +94,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
+
+
 def hot_key_rows(spark: SparkSession, total_rows: int) -> float:
     """The rows above which a key is split: by default a task's fair share, if that is worth it."""
     configured = spark.conf.get(HOT_KEY_ROWS, None)
