@@ -1,7 +1,6 @@
 import pytest
 
 from tests.support import EVERYTHING_HOT, settings
-from tillroll.llm.joins import BROADCAST_BYTES
 
 
 @pytest.fixture(autouse=True)
@@ -13,8 +12,7 @@ def few_partitions(spark):
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, spark):
     """Run once as on small tables, and once with the plans that are meant for large ones."""
-    large = {**EVERYTHING_HOT, BROADCAST_BYTES: "-1"}
-    with settings(spark, large if request.param == "salted" else {}):
+    with settings(spark, EVERYTHING_HOT if request.param == "salted" else {}):
         yield
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows, settings
 from tillroll.llm import joins
+from tillroll.session import BROADCAST_BYTES
 
 SHUFFLED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -18,7 +19,7 @@ def lopsided(spark):
 def test_a_table_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how, sieve_words):
     monkeypatch.setattr(joins, "_SIEVE_WORDS", sieve_words)
     table = spark.range(100).selectExpr("id * 7 AS key", "string(id) AS value")
-    with settings(spark, {joins.BROADCAST_BYTES: "1000"}):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
         joined = joins.lookup_join(lopsided(spark), table, ["key"], how)
     assert_rows(joined, rows(lopsided(spark).join(table, "key", how)))
 

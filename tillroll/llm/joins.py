@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.scratch import materialize
-from tillroll.plans.skew import skew_join
-from tillroll.session import shuffle_partitions
-
-BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
+from tillroll.plans.skew import measure, skew_join
+from tillroll.session import broadcast_bytes, shuffle_partitions
 
 # A sieve has at most so many 64-bit words. With 16 keys to a word, one stranger in seven passes.
 _SIEVE_WORDS, _KEYS_PER_WORD = 1 << 21, 16
@@ -28,8 +26,8 @@ def lookup_join(
     it are shuffled. Beyond that all are. A shuffle salts hot keys. The keys' types must agree.
     """
     table = materialize(table)
-    length, size = _measure(table)
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(16 << 20))):
+    length, size = measure(table)
+    if size <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     if length > _SIEVE_WORDS * _KEYS_PER_WORD:
         return skew_join(rows, table, keys, how)
@@ -72,12 +70,3 @@ def _sieved(
     marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
-
-
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The number of rows, and their bytes in memory."""
-    size = F.lit(16 + 8 * len(table.columns)).cast("long")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return tuple(table.select(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first())
