@@ -14,7 +14,7 @@ import pytest
 from tests.llm.corpus import TABLES, duck, prose, with_clashing, write_corpus
 from tests.support import assert_rows, frame, rows
 from tillroll.llm import queries
-from tillroll.llm.warc import read_warc, write_warc
+from tillroll.llm.warc import read_warc, restore_pages, write_warc
 from tillroll.llm.warc_salvage import Gap, Record, salvage
 
 ODD_PAGES = [
@@ -71,6 +71,15 @@ def test_files_are_standard_gzipped_archives_of_bounded_size(spark, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path / "out")).select("page_id", "url", "payload"), stored)
 
 
+def test_revisits_get_their_html_back_unless_the_response_is_lost(spark, tmp_path, either_join):
+    pages = [(number, f"http://a/{number}", prose(number % 3)) for number in range(12)]
+    pages += [(None, "http://b/", prose(0)), (12, "http://c/", "")]
+    write_warc(frame(spark, pages, TABLES["pages"]), str(tmp_path / "out"))
+    entries = read_warc(spark, str(tmp_path / "out")).where("page_id IS DISTINCT FROM 1")
+    expected = [(n, url, None if html == prose(1) else html) for n, url, html in pages if n != 1]
+    assert_rows(restore_pages(entries), expected)
+
+
 def test_each_failed_check_costs_only_its_own_record():
     good, packed = record(1), gzip.compress(record(1))
     cases = {

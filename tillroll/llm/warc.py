@@ -99,6 +99,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(read, schema)
 
 
+def restore_pages(entries: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of every response and revisit among rows of `read_warc`.
+
+    A revisit gets the payload of any response with its digest, in whichever file. If all of those
+    were lost to damage, its html is null. Bytes that are not UTF-8 become replacement characters.
+    Gaps and records of other types give no row.
+    """
+    captures = materialize(
+        entries.where(F.col("record_type").isin(RESPONSE, REVISIT)).select(
+            "record_type", "page_id", "url", "payload_digest", "payload"
+        )
+    )
+    key = ["payload_digest"]
+    responses = captures.where(F.col("record_type") == RESPONSE)
+    revisits = captures.where(F.col("record_type") == REVISIT).drop("payload")
+    revisited = lookup_join(responses, revisits.select(*key).distinct(), key, "left_semi")
+    originals = revisited.select(*key, "payload").dropDuplicates(key)
+    restored = responses.unionByName(lookup_join(revisits, originals, key, "left"))
+    return restored.selectExpr("page_id", "url", "make_valid_utf8(string(payload)) AS html")
+
+
 def _unterminated_member(capture: Column, date: str) -> Column:
     """A record's gzip member but for its last byte, a zero, which the text writer appends.
 
