@@ -120,12 +120,25 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark):
 def test_the_query_lists_spans_and_digests_the_known_ones(spark, tmp_path):
     text = f"{RANDOM_KEY} secret: {'0a' * 16} AKIA{'B2' * 6}"
     folder = write_corpus(tmp_path, documents=[(1, text, None, None, None)])
-    known = "assign:40:72,hex:40:72,access:73:89"
+    known = "assign:32:72,hex:40:72,access:73:89"
     digest = hashlib.sha256(known.encode()).hexdigest()
     expected = 1, 1, 1, 1, digest, f"entropy:0:31,{known}"
     assert rows(queries.secret_spans(spark, folder)) == [expected]
 
 
+def test_the_query_counts_an_assignment_from_its_name(spark, tmp_path):
+    # In the last text the name's first letter also ends a hexadecimal run.
+    known = {
+        """😀 "Api_Key" : 'hunter2hunter2' token=short""": "assign:3:29",
+        f"token=AKIA{'B2' * 6}": "assign:0:22,access:6:22",
+        f"{'0' * 31}apikey=12345678": "hex:0:32,assign:31:46",
+    }
+    documents = [(number, text, None, None, None) for number, text in enumerate(known)]
+    found = queries.secret_spans(spark, write_corpus(tmp_path, documents=documents))
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in known.values()]
+    assert_rows(found.select("spans", "base_sha256"), expected)
+
+
 def test_ordinary_prose_gives_no_entropy_spans(spark, sample):
     found = queries.secret_spans(spark, sample)
     assert found.where("n_assign > 0").count() and not found.where("spans LIKE '%entropy%'").count()

@@ -81,11 +81,15 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What counts as a secret. The allow list suppresses only what entropy alone has found."""
+    """What counts as a secret. The allow list suppresses only what entropy alone has found.
+
+    With `whole_matches`, a known form's span also covers what announces it, such as `token=`.
+    """
 
     forms: Sequence[KnownForm] = KNOWN_FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """All secrets by start, then in the order of `forms`, with kind `entropy` last.
@@ -93,7 +97,7 @@ class SecretScanner:
         A random string that lies within a secret of a known form is not reported again.
         """
         known = [
-            Span(form.kind, *match.span(1))
+            Span(form.kind, *match.span(0 if self.whole_matches else 1))
             for form in self.forms
             for match in re.finditer(form.pattern, text)
             if len(match[1]) >= form.min_length
