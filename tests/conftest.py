@@ -9,12 +9,13 @@ from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tillroll-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

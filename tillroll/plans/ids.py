@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.ordered import running_sums
+from tillroll.plans.scratch import materialize
+from tillroll.plans.skew import skew_join
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,39 @@ class Codes:
         return F.xxhash64(F.lit(self.seed), column)
 
 
+@dataclass(frozen=True)
+class Dictionary:
+    """A short `_number` for each `_id`. The numbers sort as the ids do, and null stays null."""
+
+    entries: DataFrame
+    codes: Codes
+
+    @classmethod
+    def fit(cls, rows: DataFrame, column: str) -> Dictionary:
+        """Number the column's values, which may repeat."""
+        ids = rows.select(F.col(column).alias("_id")).distinct().orderBy("_id")
+        number = F.when(F.isnotnull("_id"), F.monotonically_increasing_id())
+        entries = materialize(ids.withColumn("_number", number))
+        return cls(entries, Codes.fit(entries, "_id"))
+
+    def encode(self, rows: DataFrame, column: str, probe: DataFrame | None = None) -> DataFrame:
+        """Turn a column of `codes` into numbers, so that no row is shuffled with its long id."""
+        lookup = self.entries.select(self.codes.of("_id"), "_number")
+        return _replaced(rows, column, lookup, rows if probe is None else probe)
+
+    def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Turn columns of numbers back into ids."""
+        decoded = rows = materialize(rows)
+        for column in columns:
+            decoded = _replaced(decoded, column, self.entries.select("_number", "_id"), rows)
+        return decoded
+
+
+def _replaced(rows: DataFrame, column: str, lookup: DataFrame, probe: DataFrame) -> DataFrame:
+    keyed, probe = (table.withColumnRenamed(column, "_old") for table in (rows, probe))
+    return skew_join(keyed, lookup.toDF("_old", column), ["_old"], probe=probe).select(rows.columns)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in an order that leaves no ties."""
     return running_sums(rows, order, {name: F.lit(1)}, by=None)

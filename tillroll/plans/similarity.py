@@ -2,8 +2,8 @@
 
 Members are ordered from rare to common. Two similar sets must meet early in that order, so only
 each set's rare members are joined, and a member that nearly every set holds pairs nobody. Sizes,
-positions, a bitmap and the number of meetings rule out most pairs; the rest are counted exactly.
-No set is ever gathered into one row.
+positions, bitmaps and the number of meetings rule out most pairs; the rest are counted exactly.
+No set is ever gathered into one row, and short numbers stand in for all ids until the end.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.ids import Dictionary
 from tillroll.plans.ordered import running_sums
 from tillroll.plans.ranking import top_per_group
-from tillroll.plans.scratch import checkpoint
+from tillroll.plans.scratch import materialize
 from tillroll.plans.skew import HotKeys, skew_join
 
 _RARE_UP_TO = 50
 _KEPT_PER_SLACK = 16
 _MOST_OF_A_KIND = 200
+# Chance meetings at popular members outgrow the input, and a bitmap lets up to a tenth of them by.
+_BITMAPS = ("bitmap1", "bitmap2", "bitmap3")
 
 
 def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -32,7 +35,7 @@ def similar_pairs(rows: DataFrame, threshold: float, min_size: int) -> DataFrame
     candidates = index.candidates(
         index.short_prefixes(), index.prefixes, "(a_size, a) < (b_size, b)"
     )
-    return index.verified(candidates).selectExpr(
+    return index.set_ids.decode(index.verified(candidates), "a", "b").selectExpr(
         "least(a, b) AS a", "greatest(a, b) AS b", "shared", "similarity"
     )
 
@@ -46,7 +49,7 @@ def most_similar(rows: DataFrame, threshold: float, min_size: int) -> DataFrame:
     index = _PrefixIndex(rows, threshold, min_size)
     candidates = index.candidates(index.prefixes, index.representatives(), "a != b")
     best = top_per_group(index.verified(candidates), ["a"], [F.desc("similarity"), "b"], 1)
-    return best.drop("rank")
+    return index.set_ids.decode(best.drop("rank"), "a", "b")
 
 
 def _octave(size: str) -> str:
@@ -67,19 +70,28 @@ class _PrefixIndex:
             raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
         self.ratio = Fraction(str(threshold)).limit_denominator(10**6)
         part, whole = self.ratio.as_integer_ratio()
-        self.members = checkpoint(rows.select("set_id", "member").distinct())
+        self.set_ids, member_ids = Dictionary.fit(rows, "set_id"), Dictionary.fit(rows, "member")
+        coded = rows.select(
+            self.set_ids.codes.of("set_id").alias("set_id"),
+            member_ids.codes.of("member").alias("member"),
+        )
+        encoded = member_ids.encode(self.set_ids.encode(coded, "set_id"), "member", probe=coded)
+        self.members = materialize(encoded.distinct())
         self.hot_sets = HotKeys.find(self.members, ["set_id"])
 
         frequencies = self.members.groupBy("member").agg(F.expr("count(*) AS frequency"))
         summaries = self.members.groupBy("set_id").agg(
             F.expr("count(*) AS size"),
             F.expr(f"count(*) * {part} DIV {4 * whole} AS slack"),
-            F.expr("bit_xor(shiftleft(1L, hash(member) & 63)) AS bitmap"),
             F.expr("bit_xor(xxhash64(member)) AS fingerprint"),
+            *(
+                F.expr(f"bit_xor(shiftleft(1L, hash('{bitmap}', member) & 63)) AS {bitmap}")
+                for bitmap in _BITMAPS
+            ),
         )
+        self.summaries = materialize(summaries.where(F.col("size") >= min_size))
         described = self.hot_sets.join(
-            skew_join(self.members, frequencies, ["member"]),
-            summaries.where(F.col("size") >= min_size),
+            skew_join(self.members, frequencies, ["member"]), self.summaries
         )
         from_common_end = {
             "rest": F.lit(1),
@@ -90,7 +102,7 @@ class _PrefixIndex:
             described, [F.desc("frequency"), "member"], from_common_end, self.hot_sets
         )
         self.smallest_partner = f"greatest({min_size}, (size * {part} + {whole - 1}) DIV {whole})"
-        self.prefixes = checkpoint(
+        self.prefixes = materialize(
             placed.where(self._suffices("rest + slack", "size", self.smallest_partner))
         )
 
@@ -112,11 +124,14 @@ class _PrefixIndex:
         slack is at stake, the more sets of a kind are kept, unless they are equal in full.
         """
         part, whole = self.ratio.as_integer_ratio()
-        unequal = top_per_group(self.prefixes, ["member", "size", "fingerprint"], ["set_id"], 2)
+        prefixes = self.prefixes.drop(*_BITMAPS)
+        unequal = top_per_group(prefixes, ["member", "size", "fingerprint"], ["set_id"], 2)
         kind = ["member", "size", "rest_low", "rest_high"]
         ranked = top_per_group(unequal.drop("rank"), kind, ["set_id"], _MOST_OF_A_KIND)
-        kept = checkpoint(ranked.where(f"rank <= 2 + {_KEPT_PER_SLACK} * slack"))
+        kept = ranked.where(f"rank <= 2 + {_KEPT_PER_SLACK} * slack")
+        kept = materialize(kept.select("set_id", "member", "frequency", "rest"))
         ends = kept.groupBy("set_id").agg(F.expr("min(rest) AS last_rest"))
+        ends = ends.join(self.summaries, "set_id")
         sizes = f"(size + {self.smallest_partner})"
         least_overlap = f"({sizes} * {part} + {part + whole - 1}) DIV {part + whole}"
         slack = F.expr(f"greatest(0, {least_overlap} - last_rest)")
@@ -125,11 +140,12 @@ class _PrefixIndex:
     def candidates(self, seekers: DataFrame, partners: DataFrame, eligible: str) -> DataFrame:
         """The pairs of a seeker `a` and a partner `b` that no filter rules out."""
         slack = "least(a_slack, b_slack)"
+        differences = ", ".join(f"bit_count(a_{bitmap} ^ b_{bitmap})" for bitmap in _BITMAPS)
         most_overlap = f"""least(
             a_size,
             b_size,
             least(a_rest, b_rest) + {slack},
-            (a_size + b_size - bit_count(a_bitmap ^ b_bitmap)) DIV 2)"""
+            (a_size + b_size - greatest({differences})) DIV 2)"""
         meetings = skew_join(
             self._side(seekers, "a", "b"),
             self._side(partners, "b", "a"),
@@ -154,14 +170,14 @@ class _PrefixIndex:
         return prefixes.selectExpr(
             "member",
             f"set_id AS {own}",
-            *(f"{fact} AS {own}_{fact}" for fact in ("size", "slack", "bitmap", "rest")),
+            *(f"{fact} AS {own}_{fact}" for fact in ("size", "slack", "rest", *_BITMAPS)),
             f"{_octave('size')} AS {own}_octave",
             f"explode({octaves}) AS {other}_octave",
         )
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar, with their exact overlap."""
-        candidates = checkpoint(candidates)
+        candidates = materialize(candidates)
         sought = self.hot_sets.under("a").join(self.members.toDF("a", "member"), candidates)
         # A crowd of alike sets all seek the same few representatives.
         favourites = HotKeys.find(candidates, ["b"])
