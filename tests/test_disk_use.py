@@ -7,7 +7,10 @@ from pathlib import Path
 from threading import Event
 from urllib.parse import urlparse
 
-from tests.support import assert_rows, rows
+import pytest
+
+from tests.support import assert_rows, rows, stored_events
+from tillroll.models.embeddings import product_embeddings
 from tillroll.plans import similarity
 from tillroll.plans.scratch import shared_folder
 
@@ -45,6 +48,16 @@ def writing_under(spark, megabytes):
     assert 0 < total / 1e6 < megabytes
 
 
+def test_no_vector_is_shuffled_for_a_small_context(spark):
+    line = "named_struct('product_id', string(pmod(xxhash64(id, n), 100)))"
+    orders = spark.range(100_000).selectExpr(
+        "string(id) AS order_id", f"transform(sequence(1, 3), n -> {line}) AS products"
+    )
+    with writing_under(spark, megabytes=20):
+        found = rows(product_embeddings(stored_events(spark), orders))
+    assert [sum(x * x for x in vector) for *_, vector in found] == pytest.approx([1] * 100)
+
+
 def test_long_ids_are_not_shuffled_with_every_membership(spark):
     def long_id(number):
         return f"concat(sha2(string({number}), 512), sha2(string({number}), 384))"

@@ -2,20 +2,32 @@
 
 This is iterated random projection, as in FastRP (Chen et al., 2019). Every product starts from a
 random vector and repeatedly takes the weighted mean of its neighbours', so products with the same
-surroundings converge. A context's vectors are summed once, and each member gets the mean of the
-others from that sum, so the work is linear however large a context is.
+surroundings converge.
+
+In every context, a member gets the mean of the others. For small contexts those weights are added
+up once per pair of products. A large context's vectors are summed, and each member gets its mean
+from that sum, so the work is linear however large a context is. The result is the same either way.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import products_by
 from tillroll.plans.ids import Codes
-from tillroll.plans.scratch import checkpoint, materialize
+from tillroll.plans.links import bundled, unbundled
+from tillroll.plans.pairs import Sets, both_ways, pairs
+from tillroll.plans.scratch import materialize
 from tillroll.plans.skew import HotKeys
+from tillroll.session import shuffle_partitions
 
 # The weight of a product's own vector beside all of its neighbours'.
 _INERTIA = 0.5
+# Up to this size, a member's links to the rest of its context take fewer bytes than one vector.
+_PAIRED_UP_TO = 16
+# A task holds the sums for one lane of products: at most so many numbers, or 256 MB.
+_SUMS_PER_TASK = 32 << 20
 
 
 def product_embeddings(
@@ -30,42 +42,102 @@ def product_embeddings(
     The inner product of two embeddings says how related the products are.
     """
     browsed = events.select("session_id", "attributes.product_id").dropna()
-    appearances = checkpoint(
-        browsed.selectExpr("xxhash64('session', session_id) AS set_id", "product_id")
-        .union(products_by(purchases, F.expr("xxhash64('basket', order_id) AS set_id")))
-        .distinct()
-    )
-    products = checkpoint(appearances.groupBy("product_id").agg(F.expr("count(*) AS contexts")))
-    code = Codes.fit(products, "product_id").of("product_id")
-    large = HotKeys.find(appearances, ["set_id"])
-    ties = appearances.groupBy("set_id").agg(F.expr("try_divide(1, count(*) - 1) AS tie")).dropna()
-    members = materialize(large.join(appearances.select("set_id", code.alias("a")), ties))
-    hubs = HotKeys.find(members, ["a"])
-
-    nodes = materialize(
-        members.select("a", "tie")
-        .union(products.select(code, F.lit(0.0)))
-        .groupBy("a")
-        .agg(F.expr("count(*) AS degree"), F.expr("sum(tie) AS own_share"))
-    )
+    appearances = browsed.selectExpr("xxhash64('session', session_id) AS set_id", "product_id")
+    bought = products_by(purchases, F.expr("xxhash64('basket', order_id) AS set_id"))
+    appearances = appearances.union(bought)
+    products = materialize(appearances.select("product_id").distinct())
+    codes = Codes.fit(products, "product_id")
+    code = codes.of("product_id")
+    sets = Sets.gather(appearances.select("set_id", code.alias("member")))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    lanes = max(math.isqrt(cores), math.ceil(codes.size * dimensions / _SUMS_PER_TASK))
+    network = _Network(sets, lanes, math.ceil(cores / lanes))
+
     axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = nodes.selectExpr("*", *(f"signum(xxhash64(a, {seed}, '{x}')) AS {x}" for x in axes))
+    signs = (f"signum(xxhash64(source, {seed}, '{x}')) AS {x}" for x in axes)
+    vectors = network.nodes.selectExpr("*", *signs)
     length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
-    sums = [F.expr(f"sum(weight * {x}) AS {x}") for x in axes]
+    # Popular products are damped, or everything would drift towards them.
+    scale = f"try_divide(1, {length} * sqrt(degree)) AS scale"
     for _ in range(iterations):
-        # Popular products are damped, or everything would drift towards them.
-        sent = vectors.withColumn("scale", F.expr(f"try_divide(1, {length} * sqrt(degree))"))
-        given = hubs.join(members, sent).withColumn("weight", F.expr("tie * scale"))
-        received = large.join(members, given.groupBy("set_id").agg(*sums))
-        # The contexts' sums include the product's own vector, which is taken out again here.
-        own = sent.withColumn("weight", F.expr(f"({_INERTIA} * degree - own_share) * scale"))
-        vectors = materialize(
-            received.selectExpr("a", *axes, "1D AS weight")
-            .unionByName(own, allowMissingColumns=True)
-            .groupBy("a")
-            .agg(F.expr("max(degree) AS degree"), F.expr("max(own_share) AS own_share"), *sums)
-        )
+        received = network.received(vectors.selectExpr("source", scale, *axes), axes)
+        vectors = materialize(received.join(network.nodes, "source"))
     unit = vectors.selectExpr("*", f"{length} AS length").selectExpr(
-        "a", f"transform(array({', '.join(axes)}), x -> nvl(try_divide(x, length), 0)) AS embedding"
+        "source",
+        "contexts",
+        f"transform(array({', '.join(axes)}), x -> nvl(try_divide(x, length), 0)) AS embedding",
     )
-    return products.withColumn("a", code).join(unit, "a").drop("a")
+    return products.withColumn("source", code).join(unit, "source").drop("source")
+
+
+class _Network:
+    """The links between products, in tiles of one lane of targets and one slice of sources.
+
+    A task takes one tile. So a vector is shuffled at most once per lane and a sum once per slice,
+    however many contexts a product is in.
+    """
+
+    def __init__(self, sets: Sets, lanes: int, slices: int) -> None:
+        self._lanes, self._slices = lanes, slices
+        ordinary, is_small = materialize(sets.ordinary), F.size("members") <= _PAIRED_UP_TO
+        small = ordinary.where(is_small)
+        small = small.selectExpr("try_divide(1, size(members) - 1) AS tie", "members")
+        large = Sets(ordinary.where(~is_small), sets.oversized)
+        crowded = HotKeys.find(large.members(), ["set_id"])
+        ties = large.sizes().selectExpr("set_id", "try_divide(1, size - 1) AS tie")
+        pooled = materialize(crowded.join(large.members(), ties))
+
+        self.nodes = materialize(
+            small.selectExpr("explode(members) AS source", "tie", "0D AS own_share")
+            .union(pooled.selectExpr("member", "tie", "nvl(tie, 0)"))
+            .groupBy("source")
+            .agg(
+                F.expr("count(*) AS contexts"),
+                F.expr("count(tie) + 1 AS degree"),
+                F.expr("sum(own_share) AS own_share"),
+            )
+        )
+        # The large contexts' sums include the product's own vector, which is taken out again here.
+        own = self.nodes.selectExpr("source", "source", f"{_INERTIA} * degree - own_share")
+        paired = pairs(Sets(small.toDF("set_id", "members"), None)).toDF("tie", "a", "b")
+        paired = materialize(paired.groupBy("a", "b").agg(F.expr("sum(tie) AS weight")))
+        direct = self._bundled(both_ways(paired).union(own))
+        pooled = pooled.dropna()
+        inward = self._bundled(pooled.select("member", "set_id", "tie"), to_context=True)
+        self._from_products = direct.union(inward)
+        self._from_contexts = self._bundled(pooled.selectExpr("set_id", "member", "1D"))
+
+    def received(self, sent: DataFrame, axes: list[str]) -> DataFrame:
+        """Each product's weighted sum of the vectors `sent`, each of those times its `scale`."""
+
+        def summed(bundles: DataFrame) -> DataFrame:
+            sums = (F.expr(f"sum(weight * scale * {x}) AS {x}") for x in axes)
+            return unbundled(bundles).groupBy(F.expr("target AS source")).agg(*sums)
+
+        carried = self._carried(self._from_products, sent)
+        pools = summed(carried.where("to_context")).withColumn("scale", F.lit(1.0))
+        returned = self._carried(self._from_contexts, pools)
+        return summed(carried.unionByName(returned).where("NOT to_context"))
+
+    def _bundled(self, links: DataFrame, to_context: bool = False) -> DataFrame:
+        links = links.toDF("source", "target", "weight")
+        hubs, tasks = HotKeys.find(links, ["source"]), shuffle_partitions(links.sparkSession)
+        bundles = materialize(bundled(links, hubs, tasks, self._lanes))
+        return bundles.withColumn("to_context", F.lit(to_context))
+
+    def _carried(self, bundles: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Bundles meet their source's vector within their tile. A join would shuffle both twice."""
+        copies = vectors.select(
+            "source",
+            F.expr(f"explode(sequence(0, {self._lanes - 1})) AS lane"),
+            F.struct(*vectors.drop("source").columns).alias("vector"),
+        )
+        tile = F.col("lane") * self._slices + F.pmod(F.hash("source"), F.lit(self._slices))
+        vector = F.first("vector", ignorenulls=True).over(Window.partitionBy("source", "tile"))
+        return (
+            bundles.unionByName(copies, allowMissingColumns=True)
+            .withColumn("tile", tile)
+            .repartitionById(self._lanes * self._slices, "tile")
+            .withColumn("vector", vector)
+            .select("to_context", "targets", "weights", "vector.*")
+        )
