@@ -12,6 +12,7 @@ import pytest
 from tests.support import assert_rows, rows, stored_events
 from tillroll.models.embeddings import product_embeddings
 from tillroll.plans import similarity
+from tillroll.plans.communities import louvain
 from tillroll.plans.scratch import shared_folder
 
 
@@ -48,6 +49,16 @@ def writing_under(spark, megabytes):
     assert 0 < total / 1e6 < megabytes
 
 
+def test_sweeps_do_not_shuffle_every_basket_again(spark):
+    # Each basket holds five of the ten products of one of four themes.
+    node = "explode(transform(sequence(0, 4), n -> id % 4 * 10 + (id DIV 4 + n) % 10)) AS node"
+    members = spark.range(100_000).selectExpr("xxhash64(id) AS set_id", node)
+    with writing_under(spark, megabytes=30):
+        found = rows(louvain(members).select("node", "community"))
+    assert len(found) == 40 and len({community for _, community in found}) == 4
+    assert all(node // 10 == community // 10 for node, community in found)
+
+
 def test_no_vector_is_shuffled_for_a_small_context(spark):
     line = "named_struct('product_id', string(pmod(xxhash64(id, n), 100)))"
     orders = spark.range(100_000).selectExpr(

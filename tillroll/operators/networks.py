@@ -10,7 +10,7 @@ from tillroll.plans.communities import louvain
 from tillroll.plans.components import connected_components
 from tillroll.plans.ids import Codes
 from tillroll.plans.pagerank import pagerank
-from tillroll.plans.scratch import checkpoint
+from tillroll.plans.scratch import checkpoint, materialize
 from tillroll.plans.skew import skew_join
 
 
@@ -58,12 +58,12 @@ def product_communities(purchases: DataFrame, seed: int = 42) -> DataFrame:
     Ties are weighted so that a bulk order counts no more for a product than a small one. A product
     that shares no basket is a community of its own.
     """
-    members = checkpoint(basket_members(purchases).distinct())
+    members = basket_members(purchases)
     products = checkpoint(members.select("member").distinct())
     codes = Codes.fit(products, "member")
     orders = Codes.fit(members.select("set_id").distinct(), "set_id")
     coded = members.select(orders.of("set_id").alias("set_id"), codes.of("member").alias("node"))
-    labels = louvain(coded, seed=seed)
+    labels = louvain(materialize(coded.distinct()), seed=seed)
     placed = checkpoint(
         products.withColumn("node", codes.of("member"))
         .join(labels, "node", "left")

@@ -1,20 +1,20 @@
 """Communities of high modularity, by the Louvain method with simultaneous moves.
 
-In the graph, every two members of a set are tied with the weight 1 / (size - 1). The ties are never
-listed: a node's weight to a community, and the modularity, follow from how many members each
-community has in each set. Nodes move for as long as that raises modularity. Then every community
-becomes one node, and so on until a whole level gains next to nothing.
+In the graph, every two members of a set are tied with the weight 1 / (size - 1). The ties of small
+sets are added up once. Those of large sets are never listed: there a node's weight to a community
+follows from how many members that community has in the set. Nodes move for as long as that raises
+modularity. Then every community becomes one node, and so on until a level gains next to nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.links import bundled, unbundled
+from tillroll.plans.pairs import both_ways
 from tillroll.plans.ranking import top_per_group
 from tillroll.plans.scratch import materialize, materialize_counting
 from tillroll.plans.skew import HotKeys, skew_join
@@ -23,8 +23,10 @@ from tillroll.session import hot_key_rows
 # If all nodes moved at once, neighbours would swap places for ever.
 _MOVING_SHARE = 0.7
 # In one sweep a set proposes so many of its communities: the largest, with equals taking turns.
+# A set with no more nodes than that proposes all of them, so its ties can stand in for it.
 _PROPOSALS = 16
 _ROUNDING = 1e-12
+_OFFERS_PER_TASK = 1_000_000
 
 
 def louvain(members: DataFrame, tolerance: float = 2e-3, seed: int = 42) -> DataFrame:
@@ -36,88 +38,194 @@ def louvain(members: DataFrame, tolerance: float = 2e-3, seed: int = 42) -> Data
     seats, total, _ = materialize_counting(
         skew_join(members, sizes, ["set_id"]).withColumn("seats", F.lit(1))
     )
-    membership, seeds = seats.selectExpr("node", "node AS community").distinct(), count(seed)
-    while total:
-        level = _Level(seats, total)
-        start = level.divided(seats.selectExpr("node", "node AS community").distinct())
-        end = level.improved(start, tolerance, seeds)
-        merged = skew_join(membership, end.labels.toDF("community", "merged"), ["community"])
+    if not total:
+        return seats.selectExpr("node", "node AS community")
+    level = _Level(seats, total)
+    membership = level.singletons()
+    while True:
+        start = level.divided(level.singletons(), seed)
+        end, seed = level.improved(start, tolerance, seed)
+        level.release()
+        renamed = end.labels.selectExpr("node AS community", "community AS merged")
+        merged = skew_join(membership, renamed, ["community"])
         membership = materialize(merged.selectExpr("node", "merged AS community"))
         if end.modularity - start.modularity < tolerance:
-            break
-        seats = end.held.withColumnsRenamed({"community": "node", "held": "seats"})
-    return membership
+            return membership
+        level = level.merged(end.labels)
 
 
 @dataclass(frozen=True)
 class _Division:
-    """Each node's community, and how many members of each set a community has `held`."""
+    """Each node's `degree`, `community` and that one's `volume`, and its wishes under `seed`."""
 
     labels: DataFrame
-    held: DataFrame
+    wishes: DataFrame
+    seed: int
     modularity: float
 
 
-class _Level:
-    """A graph in which a `node` stands for `seats` members of a set, `total` in all."""
+@dataclass(frozen=True)
+class _Merger:
+    """What a level hands on: each new node's `degree`, and ties of `a`, `b` and `weight`."""
+
+    degrees: DataFrame
+    ties: DataFrame
 
-    def __init__(self, seats: DataFrame, total: int) -> None:
-        self._seats, self._total = seats, total
-        self._hubs, self._large_sets = self._hot(seats, "node"), self._hot(seats, "set_id")
 
-    def divided(self, labels: DataFrame) -> _Division:
-        placed = self._hubs.join(self._seats, labels).groupBy("set_id", "community", "tie")
-        held = materialize(placed.agg(F.expr("sum(seats) AS held")))
-        inside = F.expr("sum(tie * held * (held - 1))") / self._total
-        terms = held.groupBy("community").agg(inside - (F.sum("held") / self._total) ** 2)
-        return _Division(labels, held, terms.select(F.sum(terms[1])).first()[0])
+class _Level:
+    """A graph in which a `node` stands for `seats` members of a set, `total` in all."""
 
-    def improved(self, division: _Division, tolerance: float, seeds: Iterator[int]) -> _Division:
+    def __init__(self, seats: DataFrame, total: int, merger: _Merger | None = None) -> None:
+        self._total = total
+        degrees = seats.groupBy("node").agg(F.expr("sum(seats) AS degree"))
+        self._degrees = materialize(merger.degrees if merger else degrees)
+
+        large = materialize(seats.groupBy("set_id").count().where(F.col("count") > _PROPOSALS))
+        sized = self._hot(seats, "set_id").join(seats, large, "left")
+        self._seats, self._seated, _ = materialize_counting(sized.dropna().drop("count"))
+        self._large_sets = self._hot(self._seats, "set_id")
+        self._regulars = self._hot(self._seats, "node")
+
+        ties = _listed_ties(sized.where("count IS NULL"))
+        ties = ties.union(merger.ties) if merger else ties
+        ties = materialize(ties.groupBy("a", "b").agg(F.expr("sum(weight) AS weight")))
+        links = both_ways(ties.where("a != b")).toDF("source", "target", "weight")
+        self._ties, self._hubs = ties, self._hot(links, "source")
+
+        listed = ties.selectExpr("if(a = b, 2 * weight, 0) AS inner", "2 AS offers")
+        counted = self._seats.selectExpr("tie * seats * (seats - 1)", f"{_PROPOSALS}")
+        self._inner, offers = listed.union(counted).select(F.sum("inner"), F.sum("offers")).first()
+        cores = seats.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, offers // _OFFERS_PER_TASK)
+        # Cached bundles keep their partitioning, so a sweep brings only the labels to them.
+        self._bundles = bundled(links, self._hubs, self._tasks).drop("lane").persist()
+        self._bundles.count()
+
+    def release(self) -> None:
+        self._bundles.unpersist()
+
+    def singletons(self) -> DataFrame:
+        return self._degrees.selectExpr("node", "node AS community")
+
+    def divided(self, labels: DataFrame, seed: int = 0) -> _Division:
+        return self._judged(labels.join(self._degrees, "node"), seed)
+
+    def improved(self, division: _Division, tolerance: float, seed: int) -> tuple[_Division, int]:
+        """The division after all sweeps that pay, and the first seed that none has used."""
         share = _MOVING_SHARE
         while True:
-            seed = next(seeds)
-            wishes = materialize(self._wishes(division, seed))
-            if share * 2 * wishes.select(F.sum("gain")).first()[0] / self._total < tolerance:
-                return division
+            wishes = self._wishes(division, seed)
             moves = f"pmod(xxhash64(node, '{seed}'), 1000000) < {share * 1_000_000}"
-            swept = self.divided(wishes.selectExpr("node", f"if({moves}, best, own) AS community"))
+            seed += 1
+            if share * 2 * wishes.select(F.sum("gain")).first()[0] / self._total < tolerance:
+                return division, seed
+            moved = wishes.selectExpr("node", "degree", f"if({moves}, best, own) AS community")
+            swept = self._judged(moved, seed)
             gain = swept.modularity - division.modularity
             if gain < -_ROUNDING:
                 share /= 2
             elif gain > _ROUNDING:
                 division = swept
                 if gain < tolerance:
-                    return division
+                    return division, seed
+
+    def merged(self, labels: DataFrame) -> _Level:
+        """The next level, whose nodes are these communities."""
+        ties = self._ties
+        for end in ("a", "b"):
+            homes = labels.selectExpr(f"node AS {end}", "community")
+            ties = self._hubs.under(end).join(ties, homes)
+            ties = ties.drop(end).withColumnRenamed("community", end)
+        merger = _Merger(
+            labels.selectExpr("community AS node", "volume AS degree").distinct(),
+            ties.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "weight"),
+        )
+        held = _held(self._regulars.join(self._seats, labels))
+        seats = held.selectExpr("set_id", "community AS node", "tie", "held AS seats")
+        return _Level(materialize(seats), self._total, merger)
+
+    def _judged(self, labels: DataFrame, seed: int) -> _Division:
+        """One pass over the graph gives both a division's modularity and its next wishes."""
+        volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+        labels = materialize(self._hot(labels, "community").join(labels, volumes))
+        wishes = self._chosen(labels, seed)
+        excess = F.expr(f"sum(at_home - degree / {self._total} * own_volume)")
+        modularity = (self._inner + wishes.select(excess).first()[0]) / self._total
+        return _Division(labels, wishes, seed, modularity)
 
     def _wishes(self, division: _Division, seed: int) -> DataFrame:
         """Each node's `own` community, the `best` one proposed, and the least it would gain."""
-        held = division.held.drop("tie")
-        placed = self._hubs.join(self._seats, division.labels)
+        is_known = seed == division.seed or not self._seated
+        return division.wishes if is_known else self._chosen(division.labels, seed)
+
+    def _chosen(self, labels: DataFrame, seed: int) -> DataFrame:
+        """A node's offers are shuffled once, to one task. Only those for hubs are spread out."""
+        offers, hubs = self._offers(labels, seed), self._regulars | self._hubs
+        plain = offers.where(~hubs.matches()).repartition(self._tasks, "node")
+        wishes = self._best(plain, labels, HotKeys(["node"]))
+        if hubs:
+            is_hub = hubs.matches()
+            wishes = wishes.union(self._best(offers.where(is_hub), labels.where(is_hub), hubs))
+        return materialize(wishes)
+
+    def _offers(self, labels: DataFrame, seed: int) -> DataFrame:
+        """Parts of each `node`'s `weight` to a `community`; its own is always among them."""
+        senders = self._hubs.replicated(labels.withColumnRenamed("node", "source"))
+        sent = unbundled(self._bundles.join(senders, ["source", "_salt"]))
+        offer = "node", "community", "volume"
+        offers = sent.withColumnRenamed("target", "node").select(*offer, "weight")
+        offers = offers.union(labels.selectExpr(*offer, "0D"))
+        if not self._seated:
+            return offers
+        placed = materialize(self._regulars.join(self._seats, labels.drop("degree")))
+        held, placed = _held(placed).drop("tie"), placed.drop("volume")
         turn = [F.desc("held"), F.xxhash64("set_id", "community", F.lit(seed))]
         proposals = top_per_group(held, ["set_id"], turn, _PROPOSALS)
         # A node's own community is measured without the node itself.
         at_home = self._large_sets.join(placed, held, also=["community"]).selectExpr(
-            "node", "community", "tie * seats * (held - seats) AS weight", "seats AS degree"
+            *offer, "tie * seats * (held - seats)"
         )
         elsewhere = (
             self._large_sets.join(placed.withColumnRenamed("community", "own"), proposals)
             .where("community != own")
-            .selectExpr("node", "community", "tie * seats * held", "NULL")
+            .selectExpr(*offer, "tie * seats * held")
         )
-        ties = at_home.union(elsewhere).groupBy("node", "community")
-        offers = ties.agg(F.expr("sum(weight) AS weight"), F.expr("sum(degree) AS own_degree"))
-        degrees = self._seats.groupBy("node").agg(F.expr("sum(seats) AS degree"))
-        volumes = held.groupBy("community").agg(F.expr("sum(held) AS volume"))
-        offers = self._hot(held, "community").join(self._hubs.join(offers, degrees), volumes)
-        worth = f"weight - degree / {self._total} * (volume - nvl(own_degree, 0))"
+        return offers.union(at_home).union(elsewhere)
+
+    def _best(self, offers: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+        offers = offers.groupBy("node", "community", "volume").agg(F.expr("sum(weight) AS weight"))
+        offers = hubs.join(offers, labels.selectExpr("node", "degree", "community AS own"))
+        worth = f"weight - degree / {self._total} * (volume - if(community = own, degree, 0))"
         # Far smaller than any real gain and far larger than rounding: it settles ties, for staying.
-        nudge = "1e-9 * nvl2(own_degree, 2, hash(community) / 2147483648)"
-        return offers.groupBy("node").agg(
-            F.expr("max_by(community, own_degree) AS own"),
+        nudge = "1e-9 * if(community = own, 2, hash(community) / 2147483648)"
+        at_home = "FILTER (WHERE community = own)"
+        return offers.groupBy("node", "degree", "own").agg(
             F.expr(f"max_by(community, {worth} + {nudge}) AS best"),
-            F.expr(f"max({worth}) - max_by({worth}, own_degree) AS gain"),
+            F.expr(f"max({worth}) - max({worth}) {at_home} AS gain"),
+            F.expr(f"max(weight) {at_home} AS at_home"),
+            F.expr(f"max(volume) {at_home} AS own_volume"),
         )
 
     def _hot(self, rows: DataFrame, key: str) -> HotKeys:
         fits_one_task = self._total <= hot_key_rows(rows.sparkSession, self._total)
         return HotKeys([key]) if fits_one_task else HotKeys.find(rows, [key])
+
+
+def _held(placed: DataFrame) -> DataFrame:
+    """How many members of each set a community has `held`."""
+    shares = placed.groupBy("set_id", "tie", "community", "volume")
+    return shares.agg(F.expr("sum(seats) AS held"))
+
+
+def _listed_ties(seats: DataFrame) -> DataFrame:
+    """The `weight` that each set puts between two nodes `a` < `b`, or within one, `a` = `b`."""
+    nodes = F.expr("sort_array(collect_list(struct(node, seats))) AS nodes")
+    pairs = "if(a.node = b.node, a.seats * (a.seats - 1D) / 2, double(a.seats) * b.seats)"
+    return (
+        seats.groupBy("set_id", "tie")
+        .agg(nodes)
+        .selectExpr("tie", "nodes", "posexplode(nodes) AS (at, a)")
+        .selectExpr("tie", "a", "explode(slice(nodes, at + 1, size(nodes))) AS b")
+        .selectExpr("a.node AS a", "b.node AS b", f"tie * {pairs} AS weight")
+        .where("weight > 0")
+    )
