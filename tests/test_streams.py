@@ -4,7 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 from functools import partial
-from itertools import count
+from itertools import combinations, count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,6 +39,7 @@ from tillroll.sources import files, shop, stores
 from tillroll.streaming.events import EventCounter
 from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.orders import OrderIngest
+from tillroll.streaming.sales import LivePairCounts
 
 STREAMS = [
     "append_raw_events",
@@ -340,3 +341,52 @@ def test_lanes_follow_the_first_session_and_then_stay(spark, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         assert stream_lanes(spark, str(tmp_path)) == 13
     assert stream_lanes(spark, str(tmp_path)) == 13
+
+
+def joined_rows(query):
+    """The rows that a stream's join holds when it ends, each of which was shuffled to it."""
+    query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    (join,) = (state for state in operators if state.operatorName == "symmetricHashJoin")
+    return join.numRowsTotal
+
+
+def test_a_product_is_sent_to_half_of_its_baskets_square(spark, tmp_path):
+    products = sorted(map(str, range(30)))
+    sent = numbered([order_doc(Products=[line_doc(product) for product in products])])
+    stream = shop.order_topic(write_shop(tmp_path / "data", purchase_messages=sent)).stream(spark)
+    job, checkpoint = LivePairCounts(str(tmp_path / "out")), str(tmp_path / "checkpoint")
+    lanes = stream_lanes(spark, checkpoint, 4)
+    assert joined_rows(job.start(stream, checkpoint)) == len(products) * (lanes + 1)
+    assert_rows(job.read(spark), [(a, b, 1) for a, b in combinations(products, 2)])
+
+
+def test_a_mirrored_join_still_splits_a_huge_key(spark):
+    sides = (spark.range(400).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    apart = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**apart, "spark.sql.shuffle.partitions": "64"}):
+        joined = laned_join(*sides, ["key"], ("a", "b"), 4, mirrored=True)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 399 // 2 and max(sizes) < sum(sizes) / 3
+
+
+def test_streamed_pairs_of_odd_and_repeated_messages(spark, tmp_path):
+    def sent(order_id, *products):
+        return order_doc(OrderId=order_id, Products=[None, *map(line_doc, products)])
+
+    # The last two payloads are broken on purpose, made up for the test.
+    payloads = [
+        *[sent("", "a", "a", None, "", "A")] * 2,
+        sent("", "é"),
+        sent("o", "A", "a"),
+        sent(None, "a", "b"),
+        sent("alone", "a"),
+        order_doc(Products=[]),
+        order_doc(Products=None),
+        None,
+        '{"OrderId":',
+    ]
+    data_dir = write_shop(tmp_path, purchase_messages=numbered(payloads))
+    expected = {**dict.fromkeys(combinations(["", "A", "a", "é"], 2), 1), ("A", "a"): 2}
+    counts = live.stream_pair_counts(spark, data_dir)
+    assert_rows(counts, [(*pair, baskets) for pair, baskets in expected.items()])

@@ -22,18 +22,30 @@ def stream_lanes(spark: SparkSession, checkpoint: str, wanted: int | None = None
 
 
 def laned_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str], lanes: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: tuple[str, str],
+    lanes: int,
+    mirrored: bool = False,
 ) -> DataFrame:
     """An inner join in which each key is a square of `lanes` by `lanes` cells.
 
     A left row takes one line of the square, by the hash of its `spread_by` column, and a right row
     one column. Any two meet in exactly one cell, and a cell gets one lane's share of each side.
+
+    Sides that are `mirrored` hold the same rows, so the cells below the diagonal would only repeat
+    those above it. They stay empty: two different `spread_by` values meet once, either way round.
     """
 
     def lane(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(lanes)).cast("int")
 
-    every_lane = F.explode(F.lit(list(range(lanes))))
-    lines = left.withColumn("_line", lane(spread_by[0])).withColumn("_column", every_lane)
-    columns = right.withColumn("_column", lane(spread_by[1])).withColumn("_line", every_lane)
-    return lines.join(columns, [*keys, "_line", "_column"]).drop("_line", "_column")
+    across = F.sequence("_line" if mirrored else F.lit(0), F.lit(lanes - 1))
+    down = F.sequence(F.lit(0), "_column" if mirrored else F.lit(lanes - 1))
+    lines = left.withColumn("_line", lane(spread_by[0])).withColumn("_column", F.explode(across))
+    columns = right.withColumn("_column", lane(spread_by[1])).withColumn("_line", F.explode(down))
+    met = lines.join(columns, [*keys, "_line", "_column"])
+    if mirrored:
+        met = met.where(f"_line < _column OR {spread_by[0]} < {spread_by[1]}")
+    return met.drop("_line", "_column")

@@ -110,7 +110,7 @@ class LivePairCounts(LiveTable):
         items = self._changes(messages)
         sides = (items.toDF("order_id", name) for name in self.KEYS)
         lanes = stream_lanes(messages.sparkSession, checkpoint)
-        pairs = laned_join(*sides, ["order_id"], self.KEYS, lanes).where("product_a < product_b")
+        pairs = laned_join(*sides, ["order_id"], self.KEYS, lanes, mirrored=True)
         return for_each_batch(pairs.select(*self.KEYS), self._apply, checkpoint, every, "append")
 
     def _changes(self, messages: DataFrame) -> DataFrame:
@@ -118,4 +118,8 @@ class LivePairCounts(LiveTable):
         return first_seen(lines, ["order_id", "product_id"]).drop("msg_offset")
 
     def _apply(self, pairs: DataFrame, tag: str) -> None:
-        self.table.upsert(pairs.groupBy(*self.KEYS).agg(F.expr("count(*) AS pair_count")), tag)
+        # A pair comes either way round. The union gives each way tasks of its own, which halves the
+        # pairs of a huge basket that one task counts.
+        turned = pairs.select("product_b", "product_a")
+        ordered = pairs.union(turned).where("product_a < product_b")
+        self.table.upsert(ordered.groupBy(*self.KEYS).agg(F.expr("count(*) AS pair_count")), tag)
