@@ -36,6 +36,7 @@ from tillroll.queries import events, intake, live
 from tillroll.queries.catalog import all_queries
 from tillroll.queries.equivalents import equivalent_sql
 from tillroll.sources import files, shop, stores
+from tillroll.streaming.activity import BasketToOrder
 from tillroll.streaming.events import EventCounter
 from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.orders import OrderIngest
@@ -390,3 +391,52 @@ def test_streamed_pairs_of_odd_and_repeated_messages(spark, tmp_path):
     expected = {**dict.fromkeys(combinations(["", "A", "a", "é"], 2), 1), ("A", "a"): 2}
     counts = live.stream_pair_counts(spark, data_dir)
     assert_rows(counts, [(*pair, baskets) for pair, baskets in expected.items()])
+
+
+def added_at(time, product="p", **changes):
+    return event_doc(product, EventName="AddedBasket", TimeStamp=time, **changes)
+
+
+def test_most_basket_additions_wait_in_one_slot(spark, tmp_path):
+    added = [added_at(f"2025-06-01T{hour:02d}:30:00") for hour in range(24)]
+    data_dir = write_shop(tmp_path / "data", event_messages=numbered(added))
+    streams = (topic(data_dir).stream(spark) for topic in (shop.event_topic, shop.order_topic))
+    job = BasketToOrder(str(tmp_path / "out"), lanes=2)
+    waiting = joined_rows(job.start(*streams, str(tmp_path / "checkpoint")))
+    assert 1 <= waiting / len(added) / job.lanes <= 1.25
+
+
+def test_basket_matches_at_slot_borders_and_among_odd_messages(spark, tmp_path):
+    # Every full hour around the epoch, and a microsecond to either side of it.
+    times = [
+        at("1970-01-01 00:00") + timedelta(hours=hour, microseconds=step)
+        for hour in range(-5, 6)
+        for step in (-1, 0, 1)
+    ]
+    times.append(times[0])
+    texts = [time.isoformat() for time in times]
+    lines = [line_doc(), line_doc(), line_doc(None), None]
+    added = [added_at(text) for text in [*texts, None, "soon"]]
+    added += [added_at(texts[0], None), added_at(texts[0], SessionId=None), None]
+    ordered = [order_doc(TimeStamp=text, Products=lines) for text in [*texts, None, "soon"]]
+    ordered += [{**ordered[0], "SessionId": None}, {**ordered[0], "Products": []}, None]
+    data_dir = write_shop(
+        tmp_path, event_messages=numbered(added), purchase_messages=numbered(ordered)
+    )
+    expected = [
+        (event_offset, order_offset, "o", "p", (bought - seen).total_seconds())
+        for event_offset, seen in enumerate(times, 1)
+        for order_offset, bought in enumerate(times, 1)
+        if seen <= bought <= seen + timedelta(hours=1)
+    ]
+    assert_rows(live.stream_basket_to_order(spark, data_dir), expected)
+
+
+def test_a_checkpoint_with_slots_of_one_window_keeps_them(spark, tmp_path, monkeypatch):
+    added = numbered([added_at("2025-06-01T11:30:00")])
+    data_dir, output = write_shop(tmp_path / "data", event_messages=added), str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(BasketToOrder, "_slot_length", lambda job, *_: job.within)
+        live.stream_basket_to_order(spark, data_dir, output)
+    add_file(data_dir, shop.PURCHASE_MESSAGES, numbered([order_doc()]))
+    assert rows(live.stream_basket_to_order(spark, data_dir, output)) == [(1, 1, "o", "p", 1800.0)]

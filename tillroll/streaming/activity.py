@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.times import HOUR, seconds_between, slot_number
+from tillroll.functions.times import HOUR, micros, seconds_between, slot_number
 from tillroll.operators.decoding import parse_events, parse_message_times
 from tillroll.operators.journeys import IS_ADD, timed_events
 from tillroll.operators.quality import topic_health
+from tillroll.sources import files
 from tillroll.sources.tables import AppendTable
 from tillroll.streaming.lanes import laned_join, stream_lanes
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.orders import valid_orders
 from tillroll.streaming.runner import append_to_folder
 
+# Longer slots copy fewer additions, but compare more rows of a session that stays busy for hours.
+_WINDOWS_PER_SLOT = 4
+
 
 class LiveTopicHealth(LiveTable):
     """Unparseable, undated, late and future-dated messages per topic and hour of arrival.
@@ -86,9 +90,10 @@ class BasketToOrder:
     """Matches each basket addition with the orders of that product, in that session, soon after.
 
     Both sides wait in stream state, so either may arrive first. They meet by session, product and
-    time slot, which spreads out a crawler's session. A flood of copies of one addition or one order
-    is split into `lanes`, by default as many as suit the session that first runs the job. `within`
-    may not change once a checkpoint exists.
+    time slot, which spreads out a crawler's session. A slot is several times as long as the window
+    `within`, so most additions wait in one slot only. A flood of copies of one addition or one
+    order is split into `lanes`, by default as many as suit the session that first runs the job.
+    `within` may not change once a checkpoint exists.
     """
 
     SCHEMA = """event_offset bigint, order_offset bigint, order_id string, product_id string,
@@ -107,7 +112,8 @@ class BasketToOrder:
         every: timedelta | None = None,
     ) -> StreamingQuery:
         """Match a stream of event messages with a stream of order messages."""
-        sides = self._additions(event_messages), self._ordered(order_messages)
+        length = self._slot_length(event_messages.sparkSession, checkpoint)
+        sides = self._additions(event_messages, length), self._ordered(order_messages, length)
         keys, offsets = ["session_id", "product_id", "slot"], ("event_offset", "order_offset")
         lanes = stream_lanes(event_messages.sparkSession, checkpoint, self.lanes)
         matches = (
@@ -122,20 +128,28 @@ class BasketToOrder:
         """The matches found so far."""
         return self.table.read(spark)
 
-    def _additions(self, messages: DataFrame) -> DataFrame:
-        """Each addition in its own slot and in the next, where its order may fall."""
+    def _slot_length(self, spark: SparkSession, checkpoint: str) -> timedelta:
+        """The slot length that the checkpoint's state is laid out for, which its first run sets."""
+        # A checkpoint that was started without this note has slots of one window.
+        windows = 1 if files.exists(spark, f"{checkpoint}/offsets") else _WINDOWS_PER_SLOT
+        noted = files.first_note(spark, f"{checkpoint}/windows-per-slot", str(windows))
+        return int(noted) * self.within
+
+    def _additions(self, messages: DataFrame, slot_length: timedelta) -> DataFrame:
+        """Each addition in its own slot, and in the next if its order may fall there."""
         adds = parse_events(messages).where(IS_ADD).withColumnRenamed("msg_offset", "event_offset")
-        slot = slot_number("seen_at", self.within)
+        deadline = F.timestamp_micros(F.unix_micros("seen_at") + micros(self.within))
+        slots = F.sequence(slot_number("seen_at", slot_length), slot_number(deadline, slot_length))
         timed = timed_events(adds, "event_offset", "session_id", "attributes.product_id")
-        return timed.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        return timed.withColumn("slot", F.explode(slots))
 
-    def _ordered(self, messages: DataFrame) -> DataFrame:
+    def _ordered(self, messages: DataFrame, slot_length: timedelta) -> DataFrame:
         """Each distinct product of each order."""
         return valid_orders(messages).select(
             F.expr("msg_offset AS order_offset"),
             "order_id",
             "session_id",
             "order_time",
-            slot_number("order_time", self.within).alias("slot"),
+            slot_number("order_time", slot_length).alias("slot"),
             F.expr("explode(array_distinct(products.product_id)) AS product_id"),
         )
